@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmart.plans import customers, quality, snapshots, star_reports
 from revmart.plans.star import StarModel
-from revmart.sources.tables import RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
+from revmart.sources.tables import CUSTOMER_UPDATES, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
 
 
 def star_model(
@@ -69,3 +70,114 @@ def mart_arr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_model(spark, source_dir).mart_revenue_summary
+
+
+# Reports over the star tables.
+
+def dim_subscriptions_with_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = star_model(spark, source_dir)
+    return star_reports.dim_subscriptions_with_country(m.dim_subscriptions, m.dim_customers)
+
+
+def scd1_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension after applying the change feed (type 1)."""
+    m = star_model(spark, source_dir)
+    return customers.scd1_merge(m.dim_customers, read_table(spark, source_dir, CUSTOMER_UPDATES))
+
+
+def arr_year_end(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
+    return snapshots.arr_year_end(star_model(spark, source_dir).dim_subscriptions, first_year, last_year)
+
+
+def mart_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.mart_mrr(star_model(spark, source_dir).fct_subscription_events)
+
+
+def mrr_month_end(
+    spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
+) -> DataFrame:
+    return snapshots.mrr_month_end(star_model(spark, source_dir).dim_subscriptions, first_month, last_month)
+
+
+def mrr_bridge_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.mrr_bridge_monthly(star_model(spark, source_dir).fct_subscription_events)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, last_month: str = "2025-12") -> DataFrame:
+    return snapshots.cohort_retention(star_model(spark, source_dir).dim_subscriptions, last_month)
+
+
+def trial_conversion_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.trial_conversion_monthly(star_model(spark, source_dir).fct_subscription_events)
+
+
+def churn_rate_monthly(
+    spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
+) -> DataFrame:
+    return snapshots.churn_rate_monthly(star_model(spark, source_dir).dim_subscriptions, first_month, last_month)
+
+
+def customer_arr_rollup(spark: SparkSession, source_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    return snapshots.customer_arr_rollup(star_model(spark, source_dir).dim_subscriptions, as_of)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sixteen star assertions over freshly built tables."""
+    return quality.quality_report(star_model(spark, source_dir).tables())
+
+
+def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_contract(star_model(spark, source_dir).tables())
+
+
+def cancelled_without_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.cancelled_without_date(star_model(spark, source_dir).stg_billing_subscriptions)
+
+
+def check_arr_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = star_model(spark, source_dir)
+    return star_reports.check_arr_amount(m.fct_subscription_events, m.stg_billing_subscriptions)
+
+
+def reconcile_arr(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
+    m = star_model(spark, source_dir)
+    year_end = snapshots.arr_year_end(m.dim_subscriptions, first_year, last_year)
+    return snapshots.reconcile_arr(m.mart_arr, year_end, first_year, last_year)
+
+
+def fact_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = star_model(spark, source_dir)
+    return star_reports.fact_orphan_references(m.fct_subscription_events, m.dim_customers, m.dim_plans)
+
+
+def invalid_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.invalid_price_rows(read_table(spark, source_dir, RAW_SUBSCRIPTIONS))
+
+
+def raw_subscriptions_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.raw_text_profile(read_table(spark, source_dir, RAW_SUBSCRIPTIONS))
+
+
+def mart_arr_yearly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.mart_arr_yearly_rollup(star_model(spark, source_dir).mart_arr)
+
+
+def dimension_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = star_model(spark, source_dir)
+    return star_reports.dimension_duplicate_keys({
+        "dim_subscriptions": (m.dim_subscriptions, "subscription_id"),
+        "dim_customers": (m.dim_customers, "customer_id"),
+        "dim_plans": (m.dim_plans, "plan_id"),
+    })
+
+
+def summary_grain_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.summary_grain_conflicts(star_model(spark, source_dir).mart_revenue_summary)
+
+
+def approx_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.approx_revenue_summary(star_model(spark, source_dir).fct_subscription_events)
+
+
+def arr_percentiles_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star_reports.arr_percentiles_by_plan(star_model(spark, source_dir).dim_subscriptions)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmart.jobs import vault_store
 from revmart.plans import vault, vault_replay, vault_reports
+from revmart.sources import storage
 from revmart.sources.tables import SUBSCRIPTION_LOADS, read_table
 
 
@@ -100,3 +102,19 @@ def vault_churned_arr_still_counted(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_subscriptions_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return vault_reports.approx_subscriptions_by_country_month(landing(spark, source_dir))
+
+
+def vault_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the stored vault job once over the whole landing table; returns its mart.
+
+    The warehouse is a fresh folder under the cluster's shared checkpoint
+    folder, so every run starts from empty vault tables.
+    """
+    run = storage.new_run_dir(spark, "vault_build")
+    return vault_store.run_vault_load(spark, landing(spark, source_dir), f"{run}/warehouse", "load-1")
+
+
+def vault_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops the stored vault job at each step, resumes it, and compares the tables."""
+    run = storage.new_run_dir(spark, "vault_resume")
+    return vault_store.resume_after_stop(spark, landing(spark, source_dir), run)

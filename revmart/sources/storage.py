@@ -10,8 +10,10 @@ changing its result.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,13 @@ def shared_root(spark: SparkSession) -> str:
     read them after another one is lost.  The setting is read from the
     session; a job never invents a machine-local folder.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session (tests, a laptop) has no cluster folder;
+        # only there do we pick our own, and only when none is set.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revmart-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
@@ -126,9 +134,20 @@ def write_csv_text(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def for_partitioned_write(df: DataFrame, partition_by: Iterable[str]) -> DataFrame:
+    """Groups rows by the partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution coalesce small partitions and
+    split a hot one, so each folder gets a few well-sized files instead of
+    one small file per task, and no single task writes a huge month.
+    """
+    cols = list(partition_by)
+    return df.hint("rebalance", *cols) if cols else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Rebuilds a table from a query, replacing earlier contents."""
-    writer = df.write.mode("overwrite")
+    writer = for_partitioned_write(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -173,6 +192,7 @@ def insert_missing(
     source: DataFrame,
     keys: list[str],
     partition_by: Iterable[str] = (),
+    target_schema: T.StructType | None = None,
 ) -> None:
     """Insert-only merge: appends source rows whose key the target lacks.
 
@@ -180,16 +200,41 @@ def insert_missing(
     rows are appended on every run.  Repeating a run after it committed adds
     nothing else; a run that failed before its commit left no files.
     """
-    target = spark.read.parquet(target_path).select(*keys).where(
+    target = read_stored(spark, target_path, target_schema).select(*keys).where(
         F.lit(True) if not keys else F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
     )
-    new_rows = source.join(target, keys, "left_anti")
+    new_rows = for_partitioned_write(source.join(target, keys, "left_anti"), partition_by)
     writer = new_rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target_path)
 
 
+def append_once(
+    spark: SparkSession,
+    target_path: str,
+    rows: DataFrame,
+    batch_col: str,
+    batch_id: str,
+    partition_by: Iterable[str] = (),
+    target_schema: T.StructType | None = None,
+) -> bool:
+    """Appends rows tagged with batch_id unless that batch is already stored.
+
+    An append commits all its files or none, so checking for the tag makes
+    the step safe to repeat after a failure at any point.  Returns True when
+    rows were written.
+    """
+    stored = read_stored(spark, target_path, target_schema)
+    if not stored.where(F.col(batch_col) == F.lit(batch_id)).limit(1).isEmpty():
+        return False
+    writer = for_partitioned_write(rows.withColumn(batch_col, F.lit(batch_id)), partition_by).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target_path)
+    return True
+
+
 def upsert_partitions(
     spark: SparkSession,
     target_path: str,
@@ -197,6 +242,8 @@ def upsert_partitions(
     keys: list[str],
     partition_col: str,
     staging_path: str,
+    null_safe: bool = False,
+    target_schema: T.StructType | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> None:
     """Replaces target rows that match source keys and inserts the rest.
@@ -204,17 +251,24 @@ def upsert_partitions(
     Only the partitions the source touches are rewritten: their unmatched
     target rows plus the source rows are staged to staging_path first (so
     the rewrite never reads files it is replacing), then swapped in with a
-    dynamic partition overwrite.  Keys are matched with SQL equality.  The
-    partition value must be a function of the key, so a row never moves.
+    dynamic partition overwrite.  Keys match with SQL equality (NULL never
+    matches) or, with null_safe, NULL equal to NULL.  The partition value
+    must be a function of the key, so a row never moves between partitions.
     """
     touched = broadcast_if_small(source.select(partition_col).distinct(), max_broadcast_rows)
-    target = spark.read.parquet(target_path)
-    kept = target.join(touched, partition_col, "left_semi").join(
-        source.select(*keys).where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))),
-        keys, "left_anti",
-    )
+    target = read_stored(spark, target_path, target_schema)
+    in_touched = target.join(touched, partition_col, "left_semi")
+    src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    if null_safe:
+        cond = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys])
+    else:
+        cond = reduce(lambda a, b: a & b, [in_touched[k] == src_keys[f"_k_{k}"] for k in keys])
+    kept = in_touched.join(src_keys, cond, "left_anti")
     merged = kept.unionByName(source.select(*target.columns))
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    for_partitioned_write(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(
+        staging_path
+    )
+    staged = read_stored(spark, staging_path, target.schema)
+    (for_partitioned_write(staged, [partition_col]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target_path))

@@ -10,7 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmart.jobs import star_build
 from revmart.plans import customers, quality, snapshots, star_reports
+from revmart.sources import storage
 from revmart.plans.star import StarModel
 from revmart.sources.tables import CUSTOMER_UPDATES, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
 
@@ -181,3 +183,9 @@ def approx_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arr_percentiles_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_reports.arr_percentiles_by_plan(star_model(spark, source_dir).dim_subscriptions)
+
+
+def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer text exported as headed CSV in the export dialect and read back."""
+    work = storage.new_run_dir(spark, "csv_round_trip")
+    return star_build.csv_round_trip(spark, read_table(spark, source_dir, RAW_CUSTOMERS), work)

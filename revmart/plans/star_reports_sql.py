@@ -311,3 +311,8 @@ for _n, _alias, _k in (("fk_customer", "dc", "customer_id"), ("fk_plan", "dp", "
 CHECK_CONTRACT_SQL = _STAR_TABLES + "SELECT check_name, violations, violations = 0 AS passed FROM (\n" + \
     "\nUNION ALL\n".join(f"SELECT '{k}' AS check_name, CAST(({v}) AS BIGINT) AS violations"
                          for k, v in _CONTRACT_PARTS.items()) + "\n)"
+
+# Customer text survives a CSV export and read-back unchanged.
+CSV_ROUND_TRIP_SQL = """
+SELECT customer_id, customer_name, country_code, customer_segment, industry, created_at FROM raw_customers
+"""

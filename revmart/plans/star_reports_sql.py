@@ -316,3 +316,11 @@ CHECK_CONTRACT_SQL = _STAR_TABLES + "SELECT check_name, violations, violations =
 CSV_ROUND_TRIP_SQL = """
 SELECT customer_id, customer_name, country_code, customer_segment, industry, created_at FROM raw_customers
 """
+
+# Annual prices of annual dimension rows per plan, sorted, to rank the percentile estimates.
+ANNUAL_PRICES_BY_PLAN_SQL = f"""
+SELECT plan_id, list(annual_price_usd ORDER BY annual_price_usd) AS prices
+FROM ({DIM_SUBSCRIPTIONS_SQL})
+WHERE billing_cycle = 'annual' AND annual_price_usd IS NOT NULL
+GROUP BY plan_id
+"""

@@ -245,3 +245,11 @@ FROM f WHERE is_churn = false AND arr_amount IS NOT NULL
   AND subscription_id IN (SELECT subscription_id FROM f WHERE event_type = 'cancelled')
 GROUP BY subscription_id
 """
+
+# Exact distinct subscriptions per load month and country, to bound the estimate.
+SUBSCRIPTIONS_BY_COUNTRY_MONTH_EXACT_SQL = """
+SELECT strftime(load_dts, '%Y-%m') AS month_key, country_code,
+       CAST(count(DISTINCT subscription_id) AS BIGINT) AS subscriptions
+FROM raw_subscription_loads WHERE subscription_id IS NOT NULL AND load_dts IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -69,22 +69,17 @@ def parse_int(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Trimmed YYYY-MM-DD text that names a real date; other text is NULL."""
     t = trim_ws(c)
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE), t.try_cast("date"))
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Trimmed YYYY-MM-DD HH:MM:SS text that names a real time, as timestamp_ntz."""
-    t = trim_ws(c)
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(t, pos, n).try_cast("int")
+    """Trimmed YYYY-MM-DD HH:MM:SS text that names a real time, as timestamp_ntz.
 
-    hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
-    valid = t.rlike(ISO_DATETIME) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second),
-    )
+    The shape is checked first, so the cast cannot accept other layouts; it
+    rejects impossible dates and times such as 24:00:00 or February 30.
+    """
+    t = trim_ws(c)
+    return F.when(t.rlike(ISO_DATETIME), t.try_cast("timestamp_ntz"))
 
 
 def money(c: Column | str) -> Column:

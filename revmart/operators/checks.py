@@ -53,6 +53,24 @@ def orphans(
     return child.join(broadcast_if_small(parent_keys, max_broadcast_rows), key, "left_anti")
 
 
+def with_reference_flags(
+    child: DataFrame,
+    references: dict[str, tuple[DataFrame, str]],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Adds one boolean column per reference: true when the key has a parent row.
+
+    Parents are reduced to their distinct non-NULL keys, so the left joins
+    never multiply child rows, and several reference checks plus row checks
+    can then run as one aggregation over a single pass of the child.
+    """
+    out = child
+    for flag, (parent, key) in references.items():
+        keys = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+        out = out.join(broadcast_if_small(keys, max_broadcast_rows), key, "left")
+    return out.withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in references})
+
+
 def count_rows(name: str, violating: DataFrame) -> DataFrame:
     """(check_name, violations) for a DataFrame of violating rows."""
     return violating.agg(F.count(F.lit(1)).alias("violations")).select(

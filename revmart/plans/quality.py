@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmart.operators.checks import count_rows, orphans, repeated_key_count, report, row_checks
+from revmart.operators.checks import repeated_key_count, report, row_checks, with_reference_flags
 
 ACCEPTED_CYCLES = ["monthly", "annual"]
 ACCEPTED_STATUSES = ["active", "cancelled"]
@@ -38,9 +38,14 @@ def quality_report(t: Mapping[str, DataFrame]) -> DataFrame:
         }),
         repeated_key_count("dim_sub_id_unique", dsub, ["subscription_id"]),
         row_checks(dsub, {"dim_sub_id_not_null": F.col("subscription_id").isNull()}),
-        row_checks(fct, {
+        row_checks(with_reference_flags(
+            fct.select("customer_id", "plan_id", "billing_cycle", "arr_amount", "country_code"),
+            {"has_customer": (dcust, "customer_id"), "has_plan": (dplan, "plan_id")},
+        ), {
             "fct_monthly_arr_null": (cycle == "monthly") & F.col("arr_amount").isNotNull(),
             "fct_country_not_null": F.col("country_code").isNull(),
+            "fct_customer_exists": ~F.col("has_customer"),
+            "fct_plan_exists": ~F.col("has_plan"),
         }),
         repeated_key_count("dim_cust_id_unique", dcust, ["customer_id"]),
         row_checks(dcust, {
@@ -49,8 +54,6 @@ def quality_report(t: Mapping[str, DataFrame]) -> DataFrame:
         }),
         repeated_key_count("dim_plan_id_unique", dplan, ["plan_id"]),
         row_checks(dplan, {"dim_plan_tier_not_null": F.col("plan_tier").isNull()}),
-        count_rows("fct_customer_exists", orphans(fct.select("customer_id"), dcust, "customer_id")),
-        count_rows("fct_plan_exists", orphans(fct.select("plan_id"), dplan, "plan_id")),
         repeated_key_count("summary_grain_unique", summary, SUMMARY_GRAIN),
     ]
     return report(parts)
@@ -70,7 +73,8 @@ def check_contract(t: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for table, key in CONTRACT_KEYS.items():
         parts.append(repeated_key_count(f"{table}.pk_unique", t[table], [key]))
-        parts.append(row_checks(t[table], {f"{table}.pk_not_null": F.col(key).isNull()}))
+        if table != "fct_subscription_events":
+            parts.append(row_checks(t[table], {f"{table}.pk_not_null": F.col(key).isNull()}))
     stg = t["stg_billing_subscriptions"]
     parts.append(row_checks(stg, {
         "stg_billing_subscriptions.status_values":
@@ -78,11 +82,16 @@ def check_contract(t: Mapping[str, DataFrame]) -> DataFrame:
         "stg_billing_subscriptions.cycle_values":
             F.col("billing_cycle").isNotNull() & ~F.col("billing_cycle").isin(*ACCEPTED_CYCLES),
     }))
-    fct = t["fct_subscription_events"]
-    for name, parent, key in (
-        ("fk_customer", t["dim_customers"], "customer_id"),
-        ("fk_plan", t["dim_plans"], "plan_id"),
-        ("fk_subscription", t["dim_subscriptions"], "subscription_id"),
-    ):
-        parts.append(count_rows(f"fct_subscription_events.{name}", orphans(fct.select(key), parent, key)))
+    fct = t["fct_subscription_events"].select("event_id", "customer_id", "plan_id", "subscription_id")
+    flagged = with_reference_flags(fct, {
+        "has_customer": (t["dim_customers"], "customer_id"),
+        "has_plan": (t["dim_plans"], "plan_id"),
+        "has_subscription": (t["dim_subscriptions"], "subscription_id"),
+    })
+    parts.append(row_checks(flagged, {
+        "fct_subscription_events.pk_not_null": F.col("event_id").isNull(),
+        "fct_subscription_events.fk_customer": ~F.col("has_customer"),
+        "fct_subscription_events.fk_plan": ~F.col("has_plan"),
+        "fct_subscription_events.fk_subscription": ~F.col("has_subscription"),
+    }))
     return report(parts)

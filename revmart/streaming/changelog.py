@@ -88,13 +88,59 @@ def log_writer(out_dir: str, partition_by: Iterable[str] = ()) -> Callable[[Data
     return write
 
 
+def bases_path(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/bases"
+
+
+def _latest_base(spark: SparkSession, out_dir: str) -> int | None:
+    """Batch id up to which the newest base snapshot is complete, if any."""
+    done = [d for d in storage.list_dirs(spark, bases_path(out_dir)) if d.startswith("upto=")]
+    marked = [int(d.split("=", 1)[1]) for d in done
+              if storage.path_exists(spark, f"{bases_path(out_dir)}/{d}/_SUCCESS")]
+    return max(marked) if marked else None
+
+
 def read_log(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """All logged changes with their batch id (empty when nothing was logged)."""
+    """Logged changes still needed to rebuild the current table, with batch ids.
+
+    That is the newest complete base snapshot (its rows carry the batch id it
+    covers) plus every batch logged after it; older batches are not read.
+    """
     path = changes_path(out_dir)
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    if not storage.list_dirs(spark, path):
+    base_upto = _latest_base(spark, out_dir)
+    parts = []
+    if base_upto is not None:
+        base = spark.read.schema(schema).parquet(f"{bases_path(out_dir)}/upto={base_upto}")
+        parts.append(base.withColumn(BATCH_ID, F.lit(base_upto).cast("long")))
+    if storage.list_dirs(spark, path):
+        log = spark.read.schema(full).parquet(path)
+        parts.append(log if base_upto is None else log.where(F.col(BATCH_ID) > base_upto))
+    if not parts:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Writes the current table as a base snapshot so reads skip older batches.
+
+    The snapshot covers every batch logged so far; it is written to a new
+    folder and only counts once complete, so a failed compaction changes
+    nothing.  No logged batch is removed.  Returns the batch id covered.
+    """
+    path = changes_path(out_dir)
+    if not storage.list_dirs(spark, path):
+        return None
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    upto = spark.read.schema(full).parquet(path).agg(F.max(BATCH_ID)).first()[0]
+    if upto is None or upto == _latest_base(spark, out_dir):
+        return upto
+    current = latest_per_key(read_log(spark, out_dir, schema).where(F.col(BATCH_ID) <= upto), keys)
+    current.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{bases_path(out_dir)}/upto={upto}")
+    return upto
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -89,3 +89,17 @@ def test_satellite_dedup_and_totals_streams(spark, scratch, landing):
     expected = df.where(F.col("load_dts").isNotNull()).drop("ingested_at").distinct().groupBy(
         F.to_date("load_dts").alias("load_date")).agg(F.count(F.lit(1)).alias("records"))
     assert same(totals.select("load_date", "records"), expected)
+
+
+def test_compaction_keeps_the_current_table(spark, scratch, landing):
+    from revmart.streaming import changelog
+    df, path, chunks = landing
+    out = f"{scratch}/fact"
+    write_files(spark, path, chunks[:2])
+    vs.run_fact_stream(spark, path, out, 1)
+    assert changelog.compact(spark, out, vs.FACT_STATE_SCHEMA, vault.FACT_KEYS) is not None
+    write_files(spark, path, chunks[2:])
+    vs.run_fact_stream(spark, path, out, 1)
+    assert same(vs.read_fact(spark, out), vault.vault_fact(vault.vault_staging(df)))
+    changelog.compact(spark, out, vs.FACT_STATE_SCHEMA, vault.FACT_KEYS)
+    assert same(vs.read_fact(spark, out), vault.vault_fact(vault.vault_staging(df)))

@@ -189,3 +189,13 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer text exported as headed CSV in the export dialect and read back."""
     work = storage.new_run_dir(spark, "csv_round_trip")
     return star_build.csv_round_trip(spark, read_table(spark, source_dir, RAW_CUSTOMERS), work)
+
+
+def mrr_churn_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churned MRR per month, customer segment and plan tier."""
+    return star_reports.mrr_churn_by_segment(star_model(spark, source_dir).fct_subscription_events)
+
+
+def arr_waterfall_yearly(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
+    """Opening, new, churned and closing ARR per year."""
+    return snapshots.arr_waterfall_yearly(star_model(spark, source_dir).dim_subscriptions, first_year, last_year)

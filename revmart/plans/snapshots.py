@@ -174,3 +174,37 @@ def reconcile_arr(mart_arr: DataFrame, year_end: DataFrame, first_year: int = 20
     a = F.coalesce(F.col("active"), F.lit(0)).cast(SUM28)
     return j.select("year_key", b.alias("booked_arr_usd"), a.alias("active_arr_usd"),
                     (b - a).cast(SUM28).alias("difference_usd"))
+
+
+def arr_waterfall_yearly(dim: DataFrame, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
+    """Yearly ARR bridge of annual rows: opening, new, churned and closing ARR.
+
+    A row is in the closing ARR of year Y when it is active on 31 December of
+    Y.  It is new in the year its active range opens and churned in the year
+    it closes, so opening + new - churned = closing for every year, and the
+    opening of a year is the closing of the year before.
+    """
+    annual = dim.where(is_annual("billing_cycle") & F.col("annual_price_usd").isNotNull())
+    rows = _with_range(annual, YEAR)
+    live = rows.where(F.col("lo").isNotNull() & (F.col("hi").isNull() | (F.col("hi") > F.col("lo"))))
+    opened = live.select(F.col("lo").alias("idx"), F.col("annual_price_usd").alias("new_arr"),
+                         F.lit(0).cast(SUM28).alias("churned_arr"))
+    closed = live.where(F.col("hi").isNotNull()).select(
+        F.col("hi").alias("idx"), F.lit(0).cast(SUM28).alias("new_arr"), F.col("annual_price_usd").alias("churned_arr")
+    )
+    per_year = opened.unionByName(closed).groupBy("idx").agg(
+        F.sum("new_arr").cast(SUM28).alias("new_arr"), F.sum("churned_arr").cast(SUM28).alias("churned_arr")
+    )
+    deltas = per_year.select("idx", (F.col("new_arr") - F.col("churned_arr")).cast(SUM28).alias("net"))
+    zero = dim.sparkSession.range(1).select(F.lit(first_year - 1).alias("idx"), F.lit(0).cast(SUM28).alias("net"))
+    closing = expand_running(deltas.unionByName(zero), [], ["net"], first_year - 1, last_year)
+    this_year = closing.select("idx", F.col("net").alias("closing"))
+    last_year_end = closing.select((F.col("idx") + 1).alias("idx"), F.col("net").alias("opening"))
+    out = this_year.where(F.col("idx") >= first_year).join(last_year_end, "idx").join(per_year, "idx", "left")
+    return out.select(
+        F.col("idx").cast("int").alias("year_key"),
+        F.coalesce(F.col("opening"), F.lit(0)).cast(SUM28).alias("opening_arr_usd"),
+        F.coalesce(F.col("new_arr"), F.lit(0)).cast(SUM28).alias("new_arr_usd"),
+        F.coalesce(F.col("churned_arr"), F.lit(0)).cast(SUM28).alias("churned_arr_usd"),
+        F.coalesce(F.col("closing"), F.lit(0)).cast(SUM28).alias("closing_arr_usd"),
+    )

@@ -223,3 +223,14 @@ def arr_percentiles_by_plan(dim: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.percentile_approx("annual_price_usd", 0.5, accuracy).cast(MONEY).alias("p50_arr_usd"),
         F.percentile_approx("annual_price_usd", 0.9, accuracy).cast(MONEY).alias("p90_arr_usd"),
     )
+
+
+def mrr_churn_by_segment(fct: DataFrame) -> DataFrame:
+    """Churned MRR and ARR per month of cancellation, customer segment and plan tier."""
+    cancels = fct.where((F.col("event_type") == CANCELLATION) & F.col("event_date").isNotNull())
+    return cancels.groupBy(_month_key().alias("month_key"), "customer_segment", "plan_tier").agg(
+        F.count(F.lit(1)).alias("cancellations"),
+        F.count_distinct("subscription_id").alias("subscriptions"),
+        F.coalesce(-F.sum("mrr_delta"), F.lit(0)).cast(SUM28).alias("churned_mrr_usd"),
+        F.coalesce(F.sum("arr_amount"), F.lit(0)).cast(SUM28).alias("churned_arr_usd"),
+    )

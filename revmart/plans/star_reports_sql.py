@@ -324,3 +324,33 @@ FROM ({DIM_SUBSCRIPTIONS_SQL})
 WHERE billing_cycle = 'annual' AND annual_price_usd IS NOT NULL
 GROUP BY plan_id
 """
+
+MRR_CHURN_BY_SEGMENT_SQL = f"""
+SELECT strftime(event_date, '%Y-%m') AS month_key, customer_segment, plan_tier,
+       CAST(count(*) AS BIGINT) AS cancellations,
+       CAST(count(DISTINCT subscription_id) AS BIGINT) AS subscriptions,
+       coalesce(-sum(mrr_delta), 0)::DECIMAL(28,2) AS churned_mrr_usd,
+       coalesce(sum(arr_amount), 0)::DECIMAL(28,2) AS churned_arr_usd
+FROM ({FCT_SUBSCRIPTION_EVENTS_SQL})
+WHERE event_type = 'cancellation' AND event_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+ARR_WATERFALL_YEARLY_SQL = f"""
+WITH d AS (SELECT * FROM ({DIM_SUBSCRIPTIONS_SQL})
+           WHERE billing_cycle = 'annual' AND annual_price_usd IS NOT NULL AND start_date IS NOT NULL),
+yrs AS (SELECT y::INTEGER AS year_key, make_date(y::INTEGER, 12, 31) AS e, make_date(y::INTEGER - 1, 12, 31) AS p
+        FROM range(2021, 2026) t(y)),
+flags AS (SELECT yrs.year_key, d.annual_price_usd AS a,
+                 d.start_date <= yrs.p AND (d.cancelled_date IS NULL OR d.cancelled_date > yrs.p) AS was,
+                 d.start_date <= yrs.e AND (d.cancelled_date IS NULL OR d.cancelled_date > yrs.e) AS is_now,
+                 year(d.start_date) AS y0,
+                 CASE WHEN d.cancelled_date IS NOT NULL THEN year(d.cancelled_date) END AS y1
+          FROM yrs CROSS JOIN d)
+SELECT year_key,
+       coalesce(sum(CASE WHEN was THEN a END), 0)::DECIMAL(28,2) AS opening_arr_usd,
+       coalesce(sum(CASE WHEN y0 = year_key AND (y1 IS NULL OR y1 > y0) THEN a END), 0)::DECIMAL(28,2) AS new_arr_usd,
+       coalesce(sum(CASE WHEN y1 = year_key AND y1 > y0 THEN a END), 0)::DECIMAL(28,2) AS churned_arr_usd,
+       coalesce(sum(CASE WHEN is_now THEN a END), 0)::DECIMAL(28,2) AS closing_arr_usd
+FROM flags GROUP BY year_key
+"""

@@ -30,6 +30,8 @@ CASES = {
     "scd1_customer_merge": sql.SCD1_CUSTOMER_MERGE_SQL,
     "quality_report": sql.QUALITY_REPORT_SQL,
     "check_contract": sql.CHECK_CONTRACT_SQL,
+    "mrr_churn_by_segment": sql.MRR_CHURN_BY_SEGMENT_SQL,
+    "arr_waterfall_yearly": sql.ARR_WATERFALL_YEARLY_SQL,
 }
 
 

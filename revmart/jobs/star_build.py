@@ -12,6 +12,7 @@ line exits with status 1).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,23 +52,32 @@ def run_star_build(
         paths[name] = path
         return spark.read.parquet(path)
 
-    stg_s = store("stg_billing_subscriptions", star.stg_billing_subscriptions(raw_subs, loaded_at))
-    stg_c = store("stg_customers", star.stg_customers(raw_cust, loaded_at))
-    stg_p = store("stg_plans", star.stg_plans(raw_plan, loaded_at))
-    dim_s = store("dim_subscriptions", star.dim_subscriptions(stg_s))
-    dim_c = store("dim_customers", star.dim_customers(stg_c))
-    dim_p = store("dim_plans", star.dim_plans(stg_p))
-    fct = store("fct_subscription_events", star.fct_subscription_events(stg_s, dim_s, dim_c, dim_p))
-    mart = store("mart_arr", star.mart_arr(fct))
-    summary = store("mart_revenue_summary", star.mart_revenue_summary(fct))
-
-    stored = {
-        "stg_billing_subscriptions": stg_s, "stg_customers": stg_c, "stg_plans": stg_p,
-        "dim_subscriptions": dim_s, "dim_customers": dim_c, "dim_plans": dim_p,
-        "fct_subscription_events": fct, "mart_arr": mart, "mart_revenue_summary": summary,
-    }
-    for name, df in stored.items():
-        storage.export_csv(df, f"{export_dir.rstrip('/')}/{name}")
+    def store_all(pool: ThreadPoolExecutor, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Writes independent tables as concurrent Spark jobs."""
+        futures = {name: pool.submit(store, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        stored = store_all(pool, {
+            "stg_billing_subscriptions": star.stg_billing_subscriptions(raw_subs, loaded_at),
+            "stg_customers": star.stg_customers(raw_cust, loaded_at),
+            "stg_plans": star.stg_plans(raw_plan, loaded_at),
+        })
+        stored |= store_all(pool, {
+            "dim_subscriptions": star.dim_subscriptions(stored["stg_billing_subscriptions"]),
+            "dim_customers": star.dim_customers(stored["stg_customers"]),
+            "dim_plans": star.dim_plans(stored["stg_plans"]),
+        })
+        fct = store("fct_subscription_events", star.fct_subscription_events(
+            stored["stg_billing_subscriptions"], stored["dim_subscriptions"],
+            stored["dim_customers"], stored["dim_plans"],
+        ))
+        stored["fct_subscription_events"] = fct
+        stored |= store_all(pool, {"mart_arr": star.mart_arr(fct), "mart_revenue_summary": star.mart_revenue_summary(fct)})
+        exports = [pool.submit(storage.export_csv, df, f"{export_dir.rstrip('/')}/{name}")
+                   for name, df in stored.items()]
+        for f in exports:
+            f.result()
 
     report = store("quality_report", quality.quality_report(stored))
     passed = report.where("NOT passed").isEmpty()

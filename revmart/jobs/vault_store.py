@@ -145,8 +145,7 @@ def _load_fact(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     stg = spark.read.parquet(wh.staging)
     source = vault.vault_fact(stg).withColumn("event_month", _yyyymm(F.col("event_date")))
     storage.upsert_partitions(
-        spark, wh.fact, source, vault.FACT_KEYS, "event_month",
-        staging_path=wh.scratch(batch_id, "fact_months"), null_safe=True, target_schema=FACT_SCHEMA,
+        spark, wh.fact, source, vault.FACT_KEYS, "event_month", null_safe=True, target_schema=FACT_SCHEMA,
     )
 
 

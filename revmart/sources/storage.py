@@ -241,7 +241,6 @@ def upsert_partitions(
     source: DataFrame,
     keys: list[str],
     partition_col: str,
-    staging_path: str,
     null_safe: bool = False,
     target_schema: T.StructType | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -249,11 +248,14 @@ def upsert_partitions(
     """Replaces target rows that match source keys and inserts the rest.
 
     Only the partitions the source touches are rewritten: their unmatched
-    target rows plus the source rows are staged to staging_path first (so
-    the rewrite never reads files it is replacing), then swapped in with a
-    dynamic partition overwrite.  Keys match with SQL equality (NULL never
-    matches) or, with null_safe, NULL equal to NULL.  The partition value
-    must be a function of the key, so a row never moves between partitions.
+    target rows plus the source rows, written with a dynamic partition
+    overwrite.  Spark writes the new files to a job staging folder and swaps
+    the touched partitions in only when the job commits, after every read of
+    the old files has finished, so a failed run leaves the table as it was
+    and a rerun gives the same result.  Keys match with SQL equality (NULL
+    never matches) or, with null_safe, NULL equal to NULL.  The partition
+    value must be a function of the key, so a row never moves between
+    partitions.
     """
     touched = broadcast_if_small(source.select(partition_col).distinct(), max_broadcast_rows)
     target = read_stored(spark, target_path, target_schema)
@@ -265,10 +267,6 @@ def upsert_partitions(
         cond = reduce(lambda a, b: a & b, [in_touched[k] == src_keys[f"_k_{k}"] for k in keys])
     kept = in_touched.join(src_keys, cond, "left_anti")
     merged = kept.unionByName(source.select(*target.columns))
-    for_partitioned_write(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(
-        staging_path
-    )
-    staged = read_stored(spark, staging_path, target.schema)
-    (for_partitioned_write(staged, [partition_col]).write.mode("overwrite")
+    (for_partitioned_write(merged, [partition_col]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target_path))

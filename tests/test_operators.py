@@ -122,8 +122,8 @@ def test_merges_replay_and_month_scope(spark, scratch):
     schema = "k string, d string, v int, m int"
     storage.replace_table(spark.createDataFrame([("a", "1", 1, 1), ("b", "1", 1, 2)], schema), target, ["m"])
     batch = spark.createDataFrame([("a", "1", 5, 1), ("c", "1", 7, 1), (None, "1", 9, 1)], schema)
-    storage.upsert_partitions(spark, target, batch, ["k", "d"], "m", f"{scratch}/stage1")
-    storage.upsert_partitions(spark, target, batch, ["k", "d"], "m", f"{scratch}/stage2")
+    storage.upsert_partitions(spark, target, batch, ["k", "d"], "m")
+    storage.upsert_partitions(spark, target, batch, ["k", "d"], "m")
     rows = sorted((r.k or "", r.v, r.m) for r in spark.read.parquet(target).collect())
     # a replaced, c inserted once, NULL key never matches so it is inserted on each run, month 2 untouched
     assert rows == [("", 9, 1), ("", 9, 1), ("a", 5, 1), ("b", 1, 2), ("c", 7, 1)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.functions.parsing import (
@@ -136,21 +136,22 @@ def _subscription_fanout(dim_subs: DataFrame) -> DataFrame:
     number of dimension rows with its id and brings the dimension's country.
     For an id with a single dimension row and no country that join is a
     no-op, so only the other ids are kept: (subscription_id, dim_country,
-    copies).  The result is small (repeated ids only) and reads one or two
-    columns of the dimension.
+    copies).  The result is small (repeated ids only), reads one or two
+    columns of the dimension, and the per-id window sees one row per
+    (id, country), never a raw row.
     """
     groups = (
         dim_subs.where(F.col("subscription_id").isNotNull())
         .groupBy("subscription_id", F.col("country_code").alias("dim_country"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    per_id = (
-        groups.groupBy("subscription_id")
-        .agg(F.sum("copies").alias("id_rows"), F.count("dim_country").alias("with_country"))
+    per_id = Window.partitionBy("subscription_id")
+    return (
+        groups.withColumn("id_rows", F.sum("copies").over(per_id))
+        .withColumn("with_country", F.count("dim_country").over(per_id))
         .where((F.col("id_rows") > 1) | (F.col("with_country") > 0))
-        .select("subscription_id")
+        .select("subscription_id", "dim_country", "copies")
     )
-    return groups.join(per_id, "subscription_id", "left_semi")
 
 
 def fct_subscription_events(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from revmart.functions.parsing import money
 from revmart.functions.revenue import is_annual
 from revmart.operators.periods import MONTH, YEAR, expand_running, month_index_of_key, month_key, period_index
+from revmart.operators.sequences import with_previous, with_running_max_before
 from revmart.plans.vault import FACT_KEYS, fact_candidates
 
 SUM28 = "decimal(28,2)"
@@ -59,25 +60,28 @@ def vault_current_status(sat: DataFrame, hub: DataFrame) -> DataFrame:
 
 
 def satellite_changes_only(sat: DataFrame) -> DataFrame:
-    """History reduced to loads whose hash differs from the previous load."""
+    """History reduced to loads whose hash differs from the previous load.
+
+    The previous load comes from a range-partitioned ordered scan, so one
+    subscription with an enormous history is still split across tasks.
+    """
     triples = sat.where(F.col("load_dts").isNotNull()).select("subscription_hk", "load_dts", "hash_diff").distinct()
-    w = Window.partitionBy("subscription_hk").orderBy("load_dts", "hash_diff")
-    prev = F.lag("hash_diff").over(w)
-    first = F.row_number().over(w) == 1
-    return triples.withColumn("keep", first | ~prev.eqNullSafe(F.col("hash_diff"))).where("keep").drop("keep")
+    seq = with_previous(triples, ["subscription_hk"], ["load_dts", "hash_diff"], ["hash_diff"])
+    keep = ~F.col("has_prev") | ~F.col("prev_hash_diff").eqNullSafe(F.col("hash_diff"))
+    return seq.where(keep).select("subscription_hk", "load_dts", "hash_diff")
 
 
 def vault_out_of_order_rows(loads: DataFrame) -> DataFrame:
     """Landing rows that arrived after a newer state of the same id had landed.
 
-    Rows are first reduced to the newest load time per (id, arrival time),
-    so the running maximum runs over distinct arrival times only.
+    Rows are first reduced to the newest load time per (id, arrival time);
+    the running maximum over earlier arrivals is a range-partitioned ordered
+    scan, so a subscription with a huge number of loads is split across tasks.
     """
     rows = loads.where(F.col("subscription_id").isNotNull() & F.col("load_dts").isNotNull())
     per_arrival = rows.groupBy("subscription_id", "ingested_at").agg(F.max("load_dts").alias("m"))
-    w = Window.partitionBy("subscription_id").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_arrival.select("subscription_id", "ingested_at", F.max("m").over(w).alias("prior_max_load_dts"))
-    return rows.join(prior, ["subscription_id", "ingested_at"]).where(
+    prior = with_running_max_before(per_arrival, ["subscription_id"], ["ingested_at"], "m", "prior_max_load_dts")
+    return rows.join(prior.drop("m"), ["subscription_id", "ingested_at"]).where(
         F.col("load_dts") < F.col("prior_max_load_dts")
     ).select("subscription_id", "load_dts", "ingested_at", "record_source", "prior_max_load_dts")
 

@@ -147,3 +147,23 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     back = csv_round_trip(spark, df, scratch)
     assert back.columns == df.columns
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_sequence_operators_split_a_hot_key(spark):
+    from revmart.operators.sequences import with_previous, with_running_max_before
+    rnd = random.Random(7)
+    rows = [("hot", i, rnd.randrange(5)) for i in range(400)]              # one key with most rows
+    rows += [(f"k{j}", i, rnd.randrange(5)) for j in range(30) for i in range(rnd.randrange(1, 6))]
+    rows += [(None, i, rnd.randrange(5)) for i in range(3)]                  # NULL key is a key too
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+
+    prev = {(r.k, r.t): (r.has_prev, r.prev_v) for r in with_previous(df, ["k"], ["t"], ["v"], 9).collect()}
+    run = {(r.k, r.t): r.m for r in with_running_max_before(df, ["k"], ["t"], "v", "m", 9).collect()}
+    by_key = {}
+    for k, t, v in rows:
+        by_key.setdefault(k, []).append((t, v))
+    for k, seq in by_key.items():
+        seq.sort()
+        for i, (t, v) in enumerate(seq):
+            assert prev[(k, t)] == ((True, seq[i - 1][1]) if i else (False, None))
+            assert run[(k, t)] == (max(x[1] for x in seq[:i]) if i else None)

@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmart.jobs import customers as customer_jobs
 from revmart.jobs import star_build
-from revmart.plans import customers, quality, snapshots, star_reports
+from revmart.plans import quality, snapshots, star_reports
 from revmart.sources import storage
 from revmart.plans.star import StarModel
 from revmart.sources.tables import CUSTOMER_UPDATES, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
@@ -82,9 +83,12 @@ def dim_subscriptions_with_country(spark: SparkSession, source_dir: str) -> Data
 
 
 def scd1_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension after applying the change feed (type 1)."""
+    """Customer dimension after applying the change feed (type 1), stored as a new version."""
     m = star_model(spark, source_dir)
-    return customers.scd1_merge(m.dim_customers, read_table(spark, source_dir, CUSTOMER_UPDATES))
+    base = f"{storage.new_run_dir(spark, 'dim_customers')}/versions"
+    return customer_jobs.apply_customer_changes(
+        spark, m.dim_customers, read_table(spark, source_dir, CUSTOMER_UPDATES), base
+    )
 
 
 def arr_year_end(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:

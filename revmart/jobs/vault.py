@@ -75,7 +75,9 @@ def vault_duplicate_merge_keys(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def vault_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vault_reports.vault_invalid_rows(landing(spark, source_dir))
+    """Quarantine of landing rows that break input rules, written beside the valid rows."""
+    run = storage.new_run_dir(spark, "vault_quarantine")
+    return vault_store.validate_landing(spark, landing(spark, source_dir), f"{run}/warehouse", "load-1")
 
 
 def vault_ingestion_profile(spark: SparkSession, source_dir: str) -> DataFrame:

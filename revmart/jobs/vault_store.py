@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revmart.plans import vault
+from revmart.plans import vault, vault_reports
 from revmart.sources import storage
 
 STEPS = ("staging", "hub", "satellite", "fact", "mart")
@@ -234,3 +234,18 @@ def resume_after_stop(spark: SparkSession, landing: DataFrame, work_dir: str) ->
     return spark.createDataFrame(
         rows, "stop_point string, table_name string, resumed_rows bigint, expected_rows bigint, identical boolean"
     )
+
+
+def validate_landing(spark: SparkSession, landing: DataFrame, warehouse: str, batch_id: str) -> DataFrame:
+    """Splits a landing batch into a quarantine table and the rows passed on.
+
+    Broken rows go to quarantine/batch=<id> with one row per broken rule;
+    rows that break none go to valid/batch=<id>, ready for staging.  Both are
+    replaced when the same batch runs again.  Returns the quarantine rows.
+    """
+    wh = VaultWarehouse(warehouse)
+    quarantine = f"{wh.root}/quarantine/batch={batch_id}"
+    valid = f"{wh.root}/valid/batch={batch_id}"
+    storage.replace_table(vault_reports.vault_invalid_rows(landing), quarantine)
+    storage.replace_table(vault_reports.vault_valid_rows(landing), valid)
+    return spark.read.parquet(quarantine)

@@ -90,10 +90,6 @@ class VaultWarehouse:
         return f"{self.root}/_scratch/{batch_id}/{name}"
 
 
-def _yyyymm(c) -> F.Column:
-    return (F.year(c) * F.lit(100) + F.month(c)).cast("int")
-
-
 def ensure_tables(spark: SparkSession, wh: VaultWarehouse) -> None:
     """Creates the namespaces and empty typed tables that are missing."""
     storage.ensure_table(spark, wh.hub, HUB_SCHEMA)
@@ -135,7 +131,7 @@ def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     known = stored.select("subscription_hk", "load_dts").where(F.col("load_dts").isNotNull())
     new_rows = vault.satellite_rows(stg).join(known, ["subscription_hk", "load_dts"], "left_anti")
     delta_path = wh.scratch(batch_id, "sat_delta")
-    storage.replace_table(new_rows.withColumn("load_month", _yyyymm(F.col("load_dts"))), delta_path)
+    storage.replace_table(new_rows.withColumn("load_month", storage.month_of("load_dts")), delta_path)
     delta = spark.read.parquet(delta_path)
     storage.append_once(spark, wh.sat, delta, BATCH_COL, batch_id, ["load_month"], target_schema=SAT_SCHEMA)
 
@@ -143,7 +139,7 @@ def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
 def _load_fact(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     """Upsert with NULL-equal keys, rewriting only the event months touched."""
     stg = spark.read.parquet(wh.staging)
-    source = vault.vault_fact(stg).withColumn("event_month", _yyyymm(F.col("event_date")))
+    source = vault.vault_fact(stg).withColumn("event_month", storage.month_of("event_date"))
     storage.upsert_partitions(
         spark, wh.fact, source, vault.FACT_KEYS, "event_month", null_safe=True, target_schema=FACT_SCHEMA,
     )

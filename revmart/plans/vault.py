@@ -118,11 +118,11 @@ def vault_fact(stg: DataFrame) -> DataFrame:
 
 
 def vault_mart_arr(fct: DataFrame) -> DataFrame:
-    """ARR by event year, plan and country over non-churn rows with ARR."""
+    """ARR by event year, plan and country over non-churn rows with ARR, sorted by the key."""
     rows = fct.where(F.col("arr_amount").isNotNull() & (F.col("is_churn") == F.lit(False)))
     return rows.groupBy(
         F.year("event_date").alias("year_key"), F.col("plan_code").alias("plan_key"), "country_code"
     ).agg(
         F.sum("arr_amount").cast(SUM28).alias("arr"),
         F.count_distinct("subscription_id").alias("active_annual_subscriptions"),
-    )
+    ).orderBy("year_key", "plan_key", "country_code")

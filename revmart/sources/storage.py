@@ -153,6 +153,27 @@ def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     writer.parquet(path)
 
 
+def reload_table(df: DataFrame, path: str, schema: T.StructType, partition_by: Iterable[str] = ()) -> None:
+    """Replaces all rows of a table while keeping its declared column types.
+
+    The new rows are cast to the table's schema by column name, so a reload
+    never changes the table definition.
+    """
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    replace_table(typed, path, partition_by)
+
+
+def month_of(c: "F.Column | str") -> F.Column:
+    """Calendar month of a date or timestamp as yyyymm (an integer partition value)."""
+    return (F.year(c) * F.lit(100) + F.month(c)).cast("int")
+
+
+def write_by_month(df: DataFrame, path: str, time_col: str, month_col: str, mode: str = "append") -> None:
+    """Stores rows in folders by the calendar month of time_col (NULL in its own folder)."""
+    out = df.withColumn(month_col, month_of(time_col))
+    for_partitioned_write(out, [month_col]).write.mode(mode).partitionBy(month_col).parquet(path)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Iterable[str] = ()) -> None:
     """Creates an empty typed table when none exists (namespaces are folders)."""
     if path_exists(spark, path):

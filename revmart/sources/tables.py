@@ -53,3 +53,8 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scans one Parquet landing table; filters and projections push down."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def landing_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Typed load records from literal rows (seeding a landing table by hand)."""
+    return spark.createDataFrame(rows, LOADS_SCHEMA)

@@ -96,7 +96,7 @@ def run_satellite_stream(
     )).alias("s")).select(
         "subscription_hk", "load_dts", "s.hash_diff", "s.status", "s.start_date", "s.cancelled_date",
         "s.mrr_amount", "s.billing_cycle", "s.annual_price_usd",
-        (F.year("load_dts") * 100 + F.month("load_dts")).cast("int").alias("load_month"),
+        storage.month_of("load_dts").alias("load_month"),
     )
     changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir, ["load_month"]))
 
@@ -127,7 +127,7 @@ def run_fact_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
     """Fact rows stored by event month; the newest load time wins whenever it arrives."""
     stream = _staged(changelog.landing_stream(spark, landing_dir, max_files_per_trigger))
     state = vault.latest_candidate(vault.fact_candidates(stream), vault.FACT_KEYS).withColumn(
-        "event_month", (F.year("event_date") * 100 + F.month("event_date")).cast("int")
+        "event_month", storage.month_of("event_date")
     )
     changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir, ["event_month"]))
 
@@ -207,10 +207,6 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def _load_month(c: str = "load_dts") -> F.Column:
-    return (F.year(c) * 100 + F.month(c)).cast("int")
-
-
 def run_load_day_totals_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ):
@@ -230,7 +226,7 @@ def run_load_day_totals_stream(
     ])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("load_month", _load_month())
+        new = batch.withColumn("load_month", storage.month_of("load_dts"))
         storage.for_partitioned_write(new, ["load_month"]).write.mode("overwrite").partitionBy(
             "load_month"
         ).parquet(f"{records_path}/{changelog.BATCH_ID}={batch_id}")

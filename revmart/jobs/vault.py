@@ -117,6 +117,6 @@ def vault_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vault_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stops the stored vault job at each step, resumes it, and compares the tables."""
+    """Stops the stored vault job at every step in turn, resumes it, and compares the tables."""
     run = storage.new_run_dir(spark, "vault_resume")
-    return vault_store.resume_after_stop(spark, landing(spark, source_dir), run)
+    return vault_store.resume_through_stops(spark, landing(spark, source_dir), run)

@@ -245,3 +245,33 @@ def validate_landing(spark: SparkSession, landing: DataFrame, warehouse: str, ba
     storage.replace_table(vault_reports.vault_invalid_rows(landing), quarantine)
     storage.replace_table(vault_reports.vault_valid_rows(landing), valid)
     return spark.read.parquet(quarantine)
+
+
+def resume_through_stops(spark: SparkSession, landing: DataFrame, work_dir: str) -> DataFrame:
+    """Stops one run at every stop point in turn, resuming each time, then compares.
+
+    Each rerun picks up after the previous stop and stops at the next point,
+    so every step is both interrupted and repeated once; the final tables must
+    equal those of one uninterrupted run.  Returns one row per table.
+    """
+    clean = VaultWarehouse(f"{work_dir}/uninterrupted")
+    run_vault_load(spark, landing, clean.root, "batch-1")
+    wh = VaultWarehouse(f"{work_dir}/stopped")
+    for step, phase in STOP_POINTS:
+        try:
+            run_vault_load(spark, landing, wh.root, "batch-1", stop_at=(step, phase))
+        except JobStopped:
+            pass
+    run_vault_load(spark, landing, wh.root, "batch-1")
+    readers = {"hub_subscription": read_hub, "sat_subscription_status": read_sat,
+               "fct_subscription_events": read_fact, "mart_arr": read_mart}
+    path = " > ".join(f"{s}:{p}" for s, p in STOP_POINTS)
+    rows = []
+    for table, reader in readers.items():
+        got, want = reader(spark, wh), reader(spark, clean)
+        extra = got.exceptAll(want).limit(1).count()
+        missing = want.exceptAll(got).limit(1).count()
+        rows.append((path, table, got.count(), want.count(), extra == 0 and missing == 0))
+    return spark.createDataFrame(
+        rows, "stop_point string, table_name string, resumed_rows bigint, expected_rows bigint, identical boolean"
+    )

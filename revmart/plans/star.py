@@ -14,6 +14,7 @@ subscription looks like a trial conversion and every one gets a cancellation.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -265,10 +266,16 @@ def mart_revenue_summary(fct: DataFrame) -> DataFrame:
 class StarModel:
     """The nine star tables over three raw DataFrames, built lazily.
 
-    Attributes are DataFrames sharing one plan; nothing runs until a caller
-    writes or collects one.
+    Attributes are DataFrames sharing one plan, each defined on first use,
+    so a report that needs only a dimension never plans (or size-checks)
+    the fact.  Nothing runs until a caller writes or collects a table.
     """
 
+    TABLES = (
+        "stg_billing_subscriptions", "stg_customers", "stg_plans", "dim_subscriptions",
+        "dim_customers", "dim_plans", "fct_subscription_events", "mart_arr", "mart_revenue_summary",
+    )
+
     def __init__(
         self,
         raw_subscriptions: DataFrame,
@@ -279,22 +286,47 @@ class StarModel:
     ) -> None:
         if loaded_at is None:
             loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        self.stg_billing_subscriptions = stg_billing_subscriptions(raw_subscriptions, loaded_at, blank_as_null)
-        self.stg_customers = stg_customers(raw_customers, loaded_at, blank_as_null)
-        self.stg_plans = stg_plans(raw_plans, loaded_at, blank_as_null)
-        self.dim_subscriptions = dim_subscriptions(self.stg_billing_subscriptions)
-        self.dim_customers = dim_customers(self.stg_customers)
-        self.dim_plans = dim_plans(self.stg_plans)
-        self.fct_subscription_events = fct_subscription_events(
+        self._raw = (raw_subscriptions, raw_customers, raw_plans)
+        self._loaded_at = loaded_at
+        self._blank_as_null = blank_as_null
+
+    @cached_property
+    def stg_billing_subscriptions(self) -> DataFrame:
+        return stg_billing_subscriptions(self._raw[0], self._loaded_at, self._blank_as_null)
+
+    @cached_property
+    def stg_customers(self) -> DataFrame:
+        return stg_customers(self._raw[1], self._loaded_at, self._blank_as_null)
+
+    @cached_property
+    def stg_plans(self) -> DataFrame:
+        return stg_plans(self._raw[2], self._loaded_at, self._blank_as_null)
+
+    @cached_property
+    def dim_subscriptions(self) -> DataFrame:
+        return dim_subscriptions(self.stg_billing_subscriptions)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return dim_customers(self.stg_customers)
+
+    @cached_property
+    def dim_plans(self) -> DataFrame:
+        return dim_plans(self.stg_plans)
+
+    @cached_property
+    def fct_subscription_events(self) -> DataFrame:
+        return fct_subscription_events(
             self.stg_billing_subscriptions, self.dim_subscriptions, self.dim_customers, self.dim_plans
         )
-        self.mart_arr = mart_arr(self.fct_subscription_events)
-        self.mart_revenue_summary = mart_revenue_summary(self.fct_subscription_events)
 
-    TABLES = (
-        "stg_billing_subscriptions", "stg_customers", "stg_plans", "dim_subscriptions",
-        "dim_customers", "dim_plans", "fct_subscription_events", "mart_arr", "mart_revenue_summary",
-    )
+    @cached_property
+    def mart_arr(self) -> DataFrame:
+        return mart_arr(self.fct_subscription_events)
+
+    @cached_property
+    def mart_revenue_summary(self) -> DataFrame:
+        return mart_revenue_summary(self.fct_subscription_events)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.TABLES}

@@ -120,3 +120,8 @@ def vault_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stops the stored vault job at every step in turn, resumes it, and compares the tables."""
     run = storage.new_run_dir(spark, "vault_resume")
     return vault_store.resume_through_stops(spark, landing(spark, source_dir), run)
+
+
+def vault_mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, expansion, contraction and churned MRR per month from the satellite history."""
+    return vault_reports.vault_mrr_movements(sat_subscription_status(spark, source_dir))

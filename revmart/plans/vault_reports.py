@@ -35,8 +35,8 @@ def _latest_state(sat: DataFrame, keys: list[str]) -> DataFrame:
     Ties go to the greatest hash_diff, then cancelled_date and start_date
     (NULL lowest).  Rows without a load time never count.
     """
-    order = ["load_dts", "hash_diff", "cancelled_date", "start_date"]
-    rest = [c for c in STATE_COLUMNS if c not in order]
+    order = [c for c in ("load_dts", "hash_diff", "cancelled_date", "start_date") if c not in keys]
+    rest = [c for c in STATE_COLUMNS if c not in order and c not in keys]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("s")
     return sat.where(F.col("load_dts").isNotNull()).groupBy(*keys).agg(best).select(
         *keys, *[F.col(f"s.{c}").alias(c) for c in order + rest]
@@ -278,3 +278,39 @@ def approx_subscriptions_by_country_month(loads: DataFrame, rsd: float = 0.01) -
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+def vault_mrr_movements(sat: DataFrame) -> DataFrame:
+    """Monthly MRR movements from consecutive satellite states of each subscription.
+
+    Each subscription is reduced to one state per load time (ties as in the
+    current-state pick), then every state is compared with the previous one:
+    becoming active books new MRR, leaving the active state books churned
+    MRR, and an MRR change while active books expansion or contraction.
+    Movements are summed by the month of the load time.
+    """
+    states = _latest_state(sat, ["subscription_hk", "load_dts"]).select(
+        "subscription_hk", "load_dts",
+        (F.col("status") == "active").alias("active"),
+        F.coalesce(F.col("mrr_amount"), F.lit(0)).cast(SUM28).alias("mrr"),
+    )
+    seq = with_previous(states, ["subscription_hk"], ["load_dts"], ["active", "mrr"])
+    was = F.coalesce(F.col("has_prev") & F.col("prev_active"), F.lit(False))
+    now = F.coalesce(F.col("active"), F.lit(False))
+    delta = F.col("mrr") - F.col("prev_mrr")
+    moves = seq.select(
+        F.date_format("load_dts", "yyyy-MM").alias("month_key"),
+        F.when(now & ~was, F.col("mrr")).alias("new_mrr"),
+        F.when(now & was & (delta > 0), delta).alias("expansion_mrr"),
+        F.when(now & was & (delta < 0), -delta).alias("contraction_mrr"),
+        F.when(~now & was, F.col("prev_mrr")).alias("churned_mrr"),
+    )
+    agg = moves.groupBy("month_key").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM28).alias(f"{c}_usd")
+          for c in ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")]
+    )
+    return agg.select(
+        "month_key", "new_mrr_usd", "expansion_mrr_usd", "contraction_mrr_usd", "churned_mrr_usd",
+        (F.col("new_mrr_usd") + F.col("expansion_mrr_usd") - F.col("contraction_mrr_usd")
+         - F.col("churned_mrr_usd")).cast(SUM28).alias("net_mrr_usd"),
+    )

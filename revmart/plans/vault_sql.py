@@ -253,3 +253,29 @@ SELECT strftime(load_dts, '%Y-%m') AS month_key, country_code,
 FROM raw_subscription_loads WHERE subscription_id IS NOT NULL AND load_dts IS NOT NULL
 GROUP BY 1, 2
 """
+
+VAULT_MRR_MOVEMENTS_SQL = f"""
+WITH s AS (SELECT * FROM ({SAT_SUBSCRIPTION_STATUS_SQL}) WHERE load_dts IS NOT NULL),
+st AS (SELECT subscription_hk, load_dts, coalesce(status = 'active', false) AS active,
+              coalesce(mrr_amount, 0) AS mrr
+       FROM (SELECT *, row_number() OVER (PARTITION BY subscription_hk, load_dts
+                 ORDER BY hash_diff DESC NULLS LAST, cancelled_date DESC NULLS LAST, start_date DESC NULLS LAST,
+                          status DESC NULLS LAST, mrr_amount DESC NULLS LAST, billing_cycle DESC NULLS LAST,
+                          annual_price_usd DESC NULLS LAST) AS rn FROM s) WHERE rn = 1),
+q AS (SELECT *, lag(active) OVER (PARTITION BY subscription_hk ORDER BY load_dts) AS prev_active,
+             lag(mrr) OVER (PARTITION BY subscription_hk ORDER BY load_dts) AS prev_mrr FROM st),
+m AS (SELECT strftime(load_dts, '%Y-%m') AS month_key,
+             CASE WHEN active AND NOT coalesce(prev_active, false) THEN mrr END AS new_mrr,
+             CASE WHEN active AND coalesce(prev_active, false) AND mrr > prev_mrr THEN mrr - prev_mrr END AS exp_mrr,
+             CASE WHEN active AND coalesce(prev_active, false) AND mrr < prev_mrr THEN prev_mrr - mrr END AS con_mrr,
+             CASE WHEN NOT active AND coalesce(prev_active, false) THEN prev_mrr END AS churn_mrr
+      FROM q)
+SELECT month_key,
+       coalesce(sum(new_mrr), 0)::DECIMAL(28,2) AS new_mrr_usd,
+       coalesce(sum(exp_mrr), 0)::DECIMAL(28,2) AS expansion_mrr_usd,
+       coalesce(sum(con_mrr), 0)::DECIMAL(28,2) AS contraction_mrr_usd,
+       coalesce(sum(churn_mrr), 0)::DECIMAL(28,2) AS churned_mrr_usd,
+       (coalesce(sum(new_mrr), 0) + coalesce(sum(exp_mrr), 0) - coalesce(sum(con_mrr), 0)
+        - coalesce(sum(churn_mrr), 0))::DECIMAL(28,2) AS net_mrr_usd
+FROM m GROUP BY month_key
+"""

@@ -28,6 +28,7 @@ CASES = {
     "vault_arr_year_end": sql.VAULT_ARR_YEAR_END_SQL,
     "vault_user_rollup": sql.VAULT_USER_ROLLUP_SQL,
     "vault_churned_arr_still_counted": sql.VAULT_CHURNED_ARR_STILL_COUNTED_SQL,
+    "vault_mrr_movements": sql.VAULT_MRR_MOVEMENTS_SQL,
 }
 
 

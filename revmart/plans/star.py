@@ -6,9 +6,9 @@ read, and filters reach the scan.
 
 Blank handling.  Exports write a missing value as ''.  By default ('blank as
 NULL') staging turns '' into NULL and parses dates strictly.  With
-``blank_as_null=False`` the job reproduces the historical output of the
-original tool, where '' counted as a present value: dates stay text, every
-subscription looks like a trial conversion and every one gets a cancellation.
+``blank_as_null=False`` the job reproduces the historical event fact in which
+'' counted as a present value: dates stay text, every subscription looks like
+a trial conversion and every one gets a cancellation.
 """
 
 from __future__ import annotations

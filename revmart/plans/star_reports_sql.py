@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star reports and snapshots.
+"""Expected-result SQL (DuckDB dialect) for the star reports and snapshots.
 
 Written the plain, brute-force way (period-end snapshots join every row to a
 calendar), independently of the Spark code, to test it on small tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star tables, used to test the builders.
+"""Expected-result SQL (DuckDB dialect) for the star tables, used to test the builders.
 
 Each constant reads the raw tables registered as views under their own names
 and states what one star table holds, written independently of the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vault tables and reports.
+"""Expected-result SQL (DuckDB dialect) for the vault tables and reports.
 
 Written with window functions and correlated subqueries, independently of
 the Spark code, to test it on small tables.  Money from the landing table's

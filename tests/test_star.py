@@ -1,4 +1,4 @@
-"""Star tables against independent reference SQL, on the shipped and odd tables."""
+"""Star tables against independent expected-result SQL, on the shipped and odd tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,has_loaded_at", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_star_table_matches_reference_sql(spark, request, which, name, sql, has_loaded_at):
+def test_star_table_matches_expected_sql(spark, request, which, name, sql, has_loaded_at):
     source = request.getfixturevalue(which)
     df = getattr(star_model(spark, source, loaded_at=LOADED_AT), name)
     if has_loaded_at:

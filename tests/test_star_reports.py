@@ -1,4 +1,4 @@
-"""Star reports and snapshots against brute-force reference SQL."""
+"""Star reports and snapshots against brute-force expected-result SQL."""
 
 from __future__ import annotations
 
@@ -37,6 +37,6 @@ CASES = {
 
 @pytest.mark.parametrize("name", list(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_report_matches_reference_sql(spark, request, which, name):
+def test_report_matches_expected_sql(spark, request, which, name):
     source = request.getfixturevalue(which)
     assert_matches_sql(getattr(jobs, name)(spark, source), source, CASES[name], name)

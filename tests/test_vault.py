@@ -1,4 +1,4 @@
-"""Vault tables and reports against reference SQL."""
+"""Vault tables and reports against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -34,6 +34,6 @@ CASES = {
 
 @pytest.mark.parametrize("name", list(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_vault_matches_reference_sql(spark, request, which, name):
+def test_vault_matches_expected_sql(spark, request, which, name):
     source = request.getfixturevalue(which)
     assert_matches_sql(getattr(jobs, name)(spark, source), source, CASES[name], name)

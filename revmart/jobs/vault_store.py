@@ -128,8 +128,9 @@ def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     """Insert-only on (hash key, load time); the batch tag makes a repeat a no-op."""
     stg = spark.read.parquet(wh.staging)
     stored = spark.read.schema(SAT_SCHEMA).parquet(wh.sat).where(F.col(BATCH_COL) != F.lit(batch_id))
-    known = stored.select("subscription_hk", "load_dts").where(F.col("load_dts").isNotNull())
-    new_rows = vault.satellite_rows(stg).join(known, ["subscription_hk", "load_dts"], "left_anti")
+    rows = vault.satellite_rows(stg)
+    known = storage.existing_keys(stored, rows, ["subscription_hk", "load_dts"])
+    new_rows = rows.join(known, ["subscription_hk", "load_dts"], "left_anti")
     delta_path = wh.scratch(batch_id, "sat_delta")
     storage.replace_table(new_rows.withColumn("load_month", storage.month_of("load_dts")), delta_path)
     delta = spark.read.parquet(delta_path)

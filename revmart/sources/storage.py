@@ -207,6 +207,20 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{versions[-1]}" if versions else None
 
 
+def existing_keys(
+    target: DataFrame, source: DataFrame, keys: list[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Keys of the source that the target already holds (SQL equality).
+
+    The source's distinct keys are broadcast when a bounded count proves
+    them small, so the target is only scanned (key columns) and filtered,
+    not shuffled; a large batch falls back to a shuffle join.
+    """
+    not_null = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    batch_keys = source.select(*keys).where(not_null).distinct()
+    return target.select(*keys).where(not_null).join(broadcast_if_small(batch_keys, max_broadcast_rows), keys, "left_semi")
+
+
 def insert_missing(
     spark: SparkSession,
     target_path: str,
@@ -221,10 +235,8 @@ def insert_missing(
     rows are appended on every run.  Repeating a run after it committed adds
     nothing else; a run that failed before its commit left no files.
     """
-    target = read_stored(spark, target_path, target_schema).select(*keys).where(
-        F.lit(True) if not keys else F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
-    )
-    new_rows = for_partitioned_write(source.join(target, keys, "left_anti"), partition_by)
+    target = read_stored(spark, target_path, target_schema)
+    new_rows = for_partitioned_write(source.join(existing_keys(target, source, keys), keys, "left_anti"), partition_by)
     writer = new_rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -256,6 +268,21 @@ def append_once(
     return True
 
 
+# Most partition values a batch may touch for the target to be pruned by a
+# literal list; month partitions of a few centuries stay far below it.
+MAX_PRUNING_VALUES = 10_000
+
+
+def touched_partitions(source: DataFrame, partition_col: str, limit: int = MAX_PRUNING_VALUES) -> list | None:
+    """Distinct partition values of a batch, or None when there are more than `limit`.
+
+    The list is small by construction (calendar months), so filtering the
+    target with it prunes partition folders before any file is opened.
+    """
+    rows = source.select(partition_col).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
 def upsert_partitions(
     spark: SparkSession,
     target_path: str,
@@ -268,9 +295,10 @@ def upsert_partitions(
 ) -> None:
     """Replaces target rows that match source keys and inserts the rest.
 
-    Only the partitions the source touches are rewritten: their unmatched
-    target rows plus the source rows, written with a dynamic partition
-    overwrite.  Spark writes the new files to a job staging folder and swaps
+    Only the partitions the source touches are read and rewritten: their
+    unmatched target rows plus the source rows, written with a dynamic
+    partition overwrite.  The touched values are listed first so the target
+    scan is pruned to those folders.  Spark writes the new files to a job staging folder and swaps
     the touched partitions in only when the job commits, after every read of
     the old files has finished, so a failed run leaves the table as it was
     and a rerun gives the same result.  Keys match with SQL equality (NULL
@@ -278,9 +306,17 @@ def upsert_partitions(
     value must be a function of the key, so a row never moves between
     partitions.
     """
-    touched = broadcast_if_small(source.select(partition_col).distinct(), max_broadcast_rows)
     target = read_stored(spark, target_path, target_schema)
-    in_touched = target.join(touched, partition_col, "left_semi")
+    values = touched_partitions(source, partition_col)
+    if values is None:
+        touched = broadcast_if_small(source.select(partition_col).distinct(), max_broadcast_rows)
+        in_touched = target.join(touched, partition_col, "left_semi")
+    else:
+        present = [v for v in values if v is not None]
+        cond = F.col(partition_col).isin(*present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(partition_col).isNull()
+        in_touched = target.where(cond)
     src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     if null_safe:
         cond = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys])

@@ -231,8 +231,11 @@ def run_load_day_totals_stream(
             "load_month"
         ).parquet(f"{records_path}/{changelog.BATCH_ID}={batch_id}")
         records = spark.read.schema(record_schema).parquet(records_path)
-        touched = broadcast_if_small(new.select("load_month").distinct())
-        month_rows = records.join(touched, "load_month", "left_semi")
+        months = storage.touched_partitions(new, "load_month")
+        if months is None:
+            month_rows = records.join(broadcast_if_small(new.select("load_month").distinct()), "load_month", "left_semi")
+        else:
+            month_rows = records.where(F.col("load_month").isin(*months))
         totals = month_rows.groupBy(F.to_date("load_dts").alias("load_date"), "load_month").agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct("subscription_id").alias("subscriptions"),

@@ -127,12 +127,16 @@ def _load_hub(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
 def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     """Insert-only on (hash key, load time); the batch tag makes a repeat a no-op."""
     stg = spark.read.parquet(wh.staging)
+    rows = vault.satellite_rows(stg).withColumn("load_month", storage.month_of("load_dts"))
     stored = spark.read.schema(SAT_SCHEMA).parquet(wh.sat).where(F.col(BATCH_COL) != F.lit(batch_id))
-    rows = vault.satellite_rows(stg)
+    months = storage.touched_partitions(rows.where(F.col("load_month").isNotNull()), "load_month")
+    if months is not None:
+        # a key holds its load time, so a stored match can only sit in one of the batch's load months
+        stored = stored.where(F.col("load_month").isin(*months))
     known = storage.existing_keys(stored, rows, ["subscription_hk", "load_dts"])
     new_rows = rows.join(known, ["subscription_hk", "load_dts"], "left_anti")
     delta_path = wh.scratch(batch_id, "sat_delta")
-    storage.replace_table(new_rows.withColumn("load_month", storage.month_of("load_dts")), delta_path)
+    storage.replace_table(new_rows, delta_path)
     delta = spark.read.parquet(delta_path)
     storage.append_once(spark, wh.sat, delta, BATCH_COL, batch_id, ["load_month"], target_schema=SAT_SCHEMA)
 

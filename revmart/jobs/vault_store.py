@@ -144,7 +144,9 @@ def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
 def _load_fact(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     """Upsert with NULL-equal keys, rewriting only the event months touched."""
     stg = spark.read.parquet(wh.staging)
-    source = vault.vault_fact(stg).withColumn("event_month", storage.month_of("event_date"))
+    candidates = wh.scratch(batch_id, "fact_candidates")
+    storage.replace_table(vault.vault_fact(stg).withColumn("event_month", storage.month_of("event_date")), candidates)
+    source = spark.read.parquet(candidates)
     storage.upsert_partitions(
         spark, wh.fact, source, vault.FACT_KEYS, "event_month", null_safe=True, target_schema=FACT_SCHEMA,
     )

@@ -298,13 +298,14 @@ def upsert_partitions(
     Only the partitions the source touches are read and rewritten: their
     unmatched target rows plus the source rows, written with a dynamic
     partition overwrite.  The touched values are listed first so the target
-    scan is pruned to those folders.  Spark writes the new files to a job staging folder and swaps
-    the touched partitions in only when the job commits, after every read of
-    the old files has finished, so a failed run leaves the table as it was
-    and a rerun gives the same result.  Keys match with SQL equality (NULL
-    never matches) or, with null_safe, NULL equal to NULL.  The partition
-    value must be a function of the key, so a row never moves between
-    partitions.
+    scan is pruned to those folders.  Spark writes the new files to a job
+    staging folder and swaps the touched partitions in only when the job
+    commits, after every read of the old files has finished, so a failed run
+    leaves the table as it was and a rerun gives the same result.  Keys match
+    with SQL equality (NULL never matches) or, with null_safe, NULL equal to
+    NULL.  The partition value must be a function of the key, so a row never
+    moves between partitions.  The source is read several times; pass a
+    stored table, not an expensive query.
     """
     target = read_stored(spark, target_path, target_schema)
     values = touched_partitions(source, partition_col)

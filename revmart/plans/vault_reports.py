@@ -220,22 +220,21 @@ def vault_arr_year_end(sat: DataFrame, first_year: int = 2021, last_year: int =
 
 
 def latest_landing_state(loads: DataFrame) -> DataFrame:
-    """Per subscription id, its newest landing row (money rounded to cents).
+    """Per subscription id, its newest landing row, money rounded to cents.
 
-    Newest means greatest load time, then arrival time, then MRR (NULL
-    lowest); the remaining columns only break exact ties deterministically.
+    Newest means greatest load time, then arrival time, then MRR as landed
+    (NULL lowest); the remaining columns only break exact ties
+    deterministically.
     """
-    rows = loads.where(F.col("subscription_id").isNotNull() & F.col("load_dts").isNotNull()).select(
-        "subscription_id", "load_dts", "ingested_at",
-        money(F.col("mrr_amount")).alias("mrr_amount"),
-        money(F.col("annual_price_usd")).alias("annual_price_usd"),
-        "status", "billing_cycle", "user_id", "plan_code", "country_code",
-    )
+    rows = loads.where(F.col("subscription_id").isNotNull() & F.col("load_dts").isNotNull())
     order = ["load_dts", "ingested_at", "mrr_amount", "annual_price_usd", "status", "billing_cycle",
              "user_id", "plan_code", "country_code"]
-    return rows.groupBy("subscription_id").agg(F.max(F.struct(*order)).alias("s")).select(
+    latest = rows.groupBy("subscription_id").agg(F.max(F.struct(*order)).alias("s")).select(
         "subscription_id", *[F.col(f"s.{c}").alias(c) for c in order]
     )
+    return latest.withColumns({
+        "mrr_amount": money(F.col("mrr_amount")), "annual_price_usd": money(F.col("annual_price_usd")),
+    })
 
 
 def user_rollup(latest: DataFrame) -> DataFrame:

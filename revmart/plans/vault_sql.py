@@ -227,7 +227,7 @@ VAULT_USER_ROLLUP_SQL = f"""
 WITH r AS (SELECT *, {_money('mrr_amount')} AS mrr_m, {_money('annual_price_usd')} AS annual_m
            FROM raw_subscription_loads WHERE subscription_id IS NOT NULL AND load_dts IS NOT NULL),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY subscription_id
-          ORDER BY load_dts DESC, ingested_at DESC, mrr_m DESC NULLS LAST, annual_m DESC NULLS LAST,
+          ORDER BY load_dts DESC, ingested_at DESC, mrr_amount DESC NULLS LAST, annual_price_usd DESC NULLS LAST,
                    status DESC NULLS LAST, billing_cycle DESC NULLS LAST, user_id DESC NULLS LAST,
                    plan_code DESC NULLS LAST, country_code DESC NULLS LAST) AS rn FROM r) WHERE rn = 1)
 SELECT user_id, CAST(count(*) AS BIGINT) AS subscriptions,

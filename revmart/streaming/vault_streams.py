@@ -300,7 +300,7 @@ ROLLUP_STATE_SCHEMA = T.StructType([
     T.StructField("subscription_id", T.StringType()),
     *[T.StructField(c, t) for c, t in (
         ("load_dts", T.TimestampNTZType()), ("ingested_at", T.TimestampNTZType()),
-        ("mrr_amount", T.DecimalType(18, 2)), ("annual_price_usd", T.DecimalType(18, 2)),
+        ("mrr_amount", T.DoubleType()), ("annual_price_usd", T.DoubleType()),
         ("status", T.StringType()), ("billing_cycle", T.StringType()), ("user_id", T.StringType()),
         ("plan_code", T.StringType()), ("country_code", T.StringType()),
     )],
@@ -310,7 +310,7 @@ ROLLUP_STATE_SCHEMA = T.StructType([
 def run_user_rollup_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ):
-    """Keeps every subscription's newest state (money in cents) for the account roll-up.
+    """Keeps every subscription's newest state for the account roll-up.
 
     The state is keyed by subscription, not by account, so the large
     reseller account is spread over many keys; the roll-up is an ordinary
@@ -321,11 +321,7 @@ def run_user_rollup_stream(
         F.col("subscription_id").isNotNull() & F.col("load_dts").isNotNull()
     )
     order = [f.name for f in ROLLUP_STATE_SCHEMA.fields if f.name != "subscription_id"]
-    rows = stream.select(
-        "subscription_id", "load_dts", "ingested_at",
-        money(F.col("mrr_amount")).alias("mrr_amount"), money(F.col("annual_price_usd")).alias("annual_price_usd"),
-        "status", "billing_cycle", "user_id", "plan_code", "country_code",
-    )
+    rows = stream.select("subscription_id", *[f.name for f in ROLLUP_STATE_SCHEMA.fields[1:]])
     state = rows.groupBy("subscription_id").agg(F.max(F.struct(*order)).alias("s")).select(
         "subscription_id", *[F.col(f"s.{c}").alias(c) for c in order]
     )
@@ -334,4 +330,6 @@ def run_user_rollup_stream(
 
 def read_user_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     cur = changelog.latest_per_key(changelog.read_log(spark, out_dir, ROLLUP_STATE_SCHEMA), ["subscription_id"])
-    return vault_reports.user_rollup(cur)
+    return vault_reports.user_rollup(cur.withColumns({
+        "mrr_amount": money(F.col("mrr_amount")), "annual_price_usd": money(F.col("annual_price_usd")),
+    }))

@@ -42,3 +42,13 @@ def test_vault_mart_pushes_filters_to_scan(spark, sf0001):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "IsNotNull(subscription_id)" in scan and "IsNotNull(start_date)" in scan
     assert "user_id" not in scan and "ingested_at" not in scan
+
+
+def test_fact_joins_each_dimension_once(spark, sf0001):
+    plan = physical_plan(star.fct_subscription_events(spark, sf0001))
+    joins = [line for line in plan.splitlines()
+             if ("BroadcastHashJoin" in line or "SortMergeJoin" in line or "ShuffledHashJoin" in line)
+             and "LeftOuter" in line]
+    assert len(joins) == 3, joins
+    assert plan.count("Generate inline") == 1
+    assert "Union" not in plan

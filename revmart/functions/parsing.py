@@ -85,3 +85,8 @@ def parse_timestamp(c: Column | str) -> Column:
 def money(c: Column | str) -> Column:
     """Rounds any numeric column half up to cents as decimal(18,2)."""
     return F.round(col_of(c).cast("decimal(38,10)"), 2).cast(MONEY)
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a timestamp_ntz, independent of time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col_of(c))

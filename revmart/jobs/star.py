@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revmart.jobs import customers as customer_jobs
 from revmart.jobs import star_build
-from revmart.plans import quality, snapshots, star_reports
+from revmart.plans import customers, quality, snapshots, star_reports
 from revmart.sources import storage
 from revmart.plans.star import StarModel
 from revmart.sources.tables import CUSTOMER_UPDATES, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
@@ -203,3 +203,9 @@ def mrr_churn_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 def arr_waterfall_yearly(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
     """Opening, new, churned and closing ARR per year."""
     return snapshots.arr_waterfall_yearly(star_model(spark, source_dir).dim_subscriptions, first_year, last_year)
+
+
+def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the customer dimension from the change feed."""
+    m = star_model(spark, source_dir)
+    return customers.scd2_history(m.dim_customers, read_table(spark, source_dir, CUSTOMER_UPDATES))

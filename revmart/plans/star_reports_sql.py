@@ -354,3 +354,29 @@ SELECT year_key,
        coalesce(sum(CASE WHEN is_now THEN a END), 0)::DECIMAL(28,2) AS closing_arr_usd
 FROM flags GROUP BY year_key
 """
+
+CUSTOMER_SCD2_HISTORY_SQL = f"""
+WITH dim AS (SELECT * FROM ({DIM_CUSTOMERS_SQL}) WHERE customer_id IS NOT NULL),
+initial AS (
+    SELECT customer_id, customer_name, country_code, customer_segment, industry, created_at AS valid_from,
+           0 AS kind, 'dimension' AS source
+    FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+              ORDER BY created_at DESC NULLS LAST, customer_name DESC NULLS LAST, country_code DESC NULLS LAST,
+                       customer_segment DESC NULLS LAST, industry DESC NULLS LAST) AS rn FROM dim)
+    WHERE rn = 1),
+changes AS (
+    SELECT customer_id, customer_name, country_code, customer_segment, industry, updated_at AS valid_from,
+           1 AS kind, change_source AS source
+    FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at
+              ORDER BY change_source DESC NULLS LAST, country_code DESC NULLS LAST,
+                       customer_segment DESC NULLS LAST, industry DESC NULLS LAST,
+                       customer_name DESC NULLS LAST) AS rn
+          FROM customer_updates WHERE updated_at IS NOT NULL)
+    WHERE rn = 1),
+v AS (SELECT * FROM initial UNION ALL SELECT * FROM changes)
+SELECT customer_id, customer_name, country_code, customer_segment, industry, valid_from,
+       lead(valid_from) OVER w AS valid_to,
+       lead(kind) OVER w IS NULL AS is_current, source
+FROM v
+WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from ASC NULLS FIRST, kind ASC)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revmart.functions.parsing import money
+from revmart.functions.parsing import epoch_micros, money
 from revmart.functions.revenue import hash_key
 from revmart.operators.joins import broadcast_if_small
 from revmart.plans import vault, vault_reports
@@ -31,11 +31,6 @@ def _staged(stream: DataFrame) -> DataFrame:
     )
 
 
-def _micros(ts: str) -> F.Column:
-    """Microseconds since 1970 of a timestamp_ntz, independent of time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})")
-
-
 # Hub: earliest load of every id, however late that load arrives.
 
 HUB_STATE_SCHEMA = T.StructType([
@@ -92,7 +87,7 @@ def run_satellite_stream(
     rows = vault.satellite_rows(stream, carry=["ingested_at"])
     payload = ["status", "mrr_amount", "billing_cycle", "annual_price_usd"]
     state = rows.groupBy("subscription_hk", "load_dts").agg(F.max(F.struct(
-        (-_micros("ingested_at")).alias("first_arrival"), "hash_diff", "cancelled_date", "start_date", *payload
+        (-epoch_micros("ingested_at")).alias("first_arrival"), "hash_diff", "cancelled_date", "start_date", *payload
     )).alias("s")).select(
         "subscription_hk", "load_dts", "s.hash_diff", "s.status", "s.start_date", "s.cancelled_date",
         "s.mrr_amount", "s.billing_cycle", "s.annual_price_usd",

@@ -32,6 +32,7 @@ CASES = {
     "check_contract": sql.CHECK_CONTRACT_SQL,
     "mrr_churn_by_segment": sql.MRR_CHURN_BY_SEGMENT_SQL,
     "arr_waterfall_yearly": sql.ARR_WATERFALL_YEARLY_SQL,
+    "customer_scd2_history": sql.CUSTOMER_SCD2_HISTORY_SQL,
 }
 
 

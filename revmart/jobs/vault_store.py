@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revmart.operators.joins import broadcast_if_small
+from revmart.operators.sequences import with_previous
 from revmart.plans import vault, vault_reports
 from revmart.sources import storage
 
@@ -124,8 +126,34 @@ def _load_hub(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     storage.insert_missing(spark, wh.hub, vault.hub_first_load(stg), ["subscription_hk"], target_schema=HUB_SCHEMA)
 
 
-def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
-    """Insert-only on (hash key, load time); the batch tag makes a repeat a no-op."""
+def _real_changes(history: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidates whose hash differs from the previous state of their hash key.
+
+    The previous state is taken over the stored history and the candidates
+    together, ordered by load time then hash, so a late row is compared with
+    the state just before it.  Each (hash key, load time, hash) is kept once;
+    rows without a load time cannot be placed and are kept as they are.
+    """
+    keys = ["subscription_hk", "load_dts", "hash_diff"]
+    timed = candidates.where(F.col("load_dts").isNotNull())
+    one_per_state = timed.groupBy(*keys).agg(
+        F.max(F.struct(*[c for c in timed.columns if c not in keys])).alias("r")
+    ).select(*keys, "r.*")
+    hks = broadcast_if_small(one_per_state.select("subscription_hk").distinct())
+    past = history.where(F.col("load_dts").isNotNull()).select(*keys).join(hks, "subscription_hk", "left_semi")
+    both = past.withColumn("_new", F.lit(False)).unionByName(one_per_state.select(*keys, F.lit(True).alias("_new")))
+    seq = with_previous(both, ["subscription_hk"], ["load_dts", "hash_diff"], ["hash_diff"])
+    changed = seq.where(F.col("_new") & (~F.col("has_prev") | ~F.col("prev_hash_diff").eqNullSafe(F.col("hash_diff"))))
+    kept = one_per_state.join(changed.select(*keys), keys, "left_semi")
+    return kept.select(*candidates.columns).unionByName(candidates.where(F.col("load_dts").isNull()))
+
+
+def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str, changes_only: bool = False) -> None:
+    """Insert-only on (hash key, load time); the batch tag makes a repeat a no-op.
+
+    With changes_only, a row is inserted only when its hash differs from the
+    previous state of its subscription (stored or in the batch).
+    """
     stg = spark.read.parquet(wh.staging)
     rows = vault.satellite_rows(stg).withColumn("load_month", storage.month_of("load_dts"))
     stored = spark.read.schema(SAT_SCHEMA).parquet(wh.sat).where(F.col(BATCH_COL) != F.lit(batch_id))
@@ -135,6 +163,9 @@ def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
         stored = stored.where(F.col("load_month").isin(*months))
     known = storage.existing_keys(stored, rows, ["subscription_hk", "load_dts"])
     new_rows = rows.join(known, ["subscription_hk", "load_dts"], "left_anti")
+    if changes_only:
+        history = spark.read.schema(SAT_SCHEMA).parquet(wh.sat).where(F.col(BATCH_COL) != F.lit(batch_id))
+        new_rows = _real_changes(history, new_rows)
     delta_path = wh.scratch(batch_id, "sat_delta")
     storage.replace_table(new_rows, delta_path)
     delta = spark.read.parquet(delta_path)
@@ -162,12 +193,14 @@ def run_vault_load(
     warehouse: str,
     batch_id: str,
     stop_at: tuple[str, str] | None = None,
+    sat_changes_only: bool = False,
 ) -> DataFrame:
     """Loads one landing batch into the stored vault and returns the ARR mart.
 
     stop_at=(step, phase) raises JobStopped after that step has written its
     output ('written') or also recorded its progress ('recorded'); running
-    again with the same batch_id resumes from there.
+    again with the same batch_id resumes from there.  sat_changes_only
+    stores a satellite row only when the subscription's state really changed.
     """
     wh = VaultWarehouse(warehouse)
     ensure_tables(spark, wh)
@@ -187,7 +220,7 @@ def run_vault_load(
         finish("staging")
 
     pending = [s for s in ("hub", "satellite") if not done(s)]
-    loaders = {"hub": _load_hub, "satellite": _load_sat}
+    loaders = {"hub": _load_hub, "satellite": lambda *a: _load_sat(*a, changes_only=sat_changes_only)}
     if pending:
         with ThreadPoolExecutor(max_workers=len(pending)) as pool:
             futures = {s: pool.submit(loaders[s], spark, wh, batch_id) for s in pending}

@@ -77,3 +77,21 @@ def test_star_build_writes_exports_and_rejects_empty_input(spark, scratch, sf000
     with pytest.raises(storage.EmptyInputError):
         run_star_build(spark, paths[RAW_SUBSCRIPTIONS], paths[RAW_CUSTOMERS], header_only,
                        f"{scratch}/wh2", f"{scratch}/csv2")
+
+
+def test_satellite_changes_only(spark, scratch):
+    # made-up loads: the same state re-sent at later times, then a real change, then a late older state
+    t = dt.datetime(2024, 3, 1, 8)
+    b1 = [load_row("SUB-1", "active", 99.0, t, t), load_row("SUB-1", "active", 99.0, t, t)]
+    b2 = [load_row("SUB-1", "active", 99.0, t + dt.timedelta(days=1), t + dt.timedelta(days=1)),
+          load_row("SUB-1", "cancelled", 0.0, t + dt.timedelta(days=2), t + dt.timedelta(days=2)),
+          load_row("SUB-1", "cancelled", 0.0, t - dt.timedelta(days=5), t + dt.timedelta(days=2))]
+    plain, changes = vs.VaultWarehouse(f"{scratch}/plain"), vs.VaultWarehouse(f"{scratch}/changes")
+    for batch_id, rows in (("b1", b1), ("b2", b2)):
+        df = spark.createDataFrame(rows, LOADS_SCHEMA)
+        vs.run_vault_load(spark, df, plain.root, batch_id)
+        vs.run_vault_load(spark, df, changes.root, batch_id, sat_changes_only=True)
+    assert vs.read_sat(spark, plain).count() == 5
+    kept = sorted((r.load_dts, r.status) for r in vs.read_sat(spark, changes).collect())
+    assert kept == [(t - dt.timedelta(days=5), "cancelled"), (t, "active"),
+                    (t + dt.timedelta(days=2), "cancelled")]

@@ -15,11 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revmart.sources import storage
+
 PART = "_seq_part"
 POS = "_seq_pos"
 
 
 def _laid_out(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    # the layout is checkpointed into the session's shared checkpoint folder
+    storage.shared_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     laid = sorted_df.withColumn(PART, F.spark_partition_id()).withColumn(POS, F.monotonically_increasing_id())

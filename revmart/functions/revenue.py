@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from revmart.functions.parsing import MONEY, col_of, is_blank, parse_money
 
 ANNUAL = "annual"
-MONTHLY = "monthly"
 
 # Event types of the star fact.
 NEW_SUBSCRIPTION = "new_subscription"

@@ -32,7 +32,6 @@ from revmart.operators.sequences import with_previous
 from revmart.plans import vault, vault_reports
 from revmart.sources import storage
 
-STEPS = ("staging", "hub", "satellite", "fact", "mart")
 BATCH_COL = "load_batch"
 
 HUB_SCHEMA = T.StructType([

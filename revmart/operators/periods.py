@@ -123,8 +123,3 @@ def expand_running(
         F.explode(F.sequence(F.col("idx"), F.col("next_idx") - F.lit(1))).alias("idx"),
         *value_cols,
     )
-
-
-def period_spine(spark, first: int, last: int) -> DataFrame:
-    """One row per period index in [first, last]; sized by the parameters."""
-    return spark.range(first, last + 1).select(F.col("id").cast("int").alias("idx"))

@@ -33,6 +33,7 @@ def _queries() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs one command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="revmart")
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -29,6 +29,7 @@ WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -50,6 +51,7 @@ def is_blank(c: Column | str) -> Column:
 
 
 def is_plain_decimal(c: Column | str) -> Column:
+    """True for trimmed text that is a plain decimal number."""
     return trim_ws(c).rlike(PLAIN_DECIMAL)
 
 

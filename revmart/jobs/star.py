@@ -35,30 +35,37 @@ def star_model(
 
 
 def stg_billing_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription exports staged into typed rows; a blank annual price falls back to monthly x 12."""
     return star_model(spark, source_dir).stg_billing_subscriptions
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer exports staged as given ('' as NULL) with a parsed creation time and the load time."""
     return star_model(spark, source_dir).stg_customers
 
 
 def stg_plans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan exports staged with parsed list prices and seat counts."""
     return star_model(spark, source_dir).stg_plans
 
 
 def dim_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription dimension: one row per staged row with its MRR and ARR."""
     return star_model(spark, source_dir).dim_subscriptions
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension, rebuilt in full (type 1) from staging."""
     return star_model(spark, source_dir).dim_customers
 
 
 def dim_plans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan dimension: tier, category and list prices."""
     return star_model(spark, source_dir).dim_plans
 
 
 def fct_subscription_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start and cancellation events with revenue, customer and plan attributes."""
     return star_model(spark, source_dir).fct_subscription_events
 
 
@@ -68,16 +75,19 @@ def fct_subscription_events_blank_as_text(spark: SparkSession, source_dir: str)
 
 
 def mart_arr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ARR booked by start year, plan and country."""
     return star_model(spark, source_dir).mart_arr
 
 
 def mart_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR and ARR booked per month by tier, category, country and segment."""
     return star_model(spark, source_dir).mart_revenue_summary
 
 
 # Reports over the star tables.
 
 def dim_subscriptions_with_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription dimension with each row's country taken from its customer."""
     m = star_model(spark, source_dir)
     return star_reports.dim_subscriptions_with_country(m.dim_subscriptions, m.dim_customers)
 
@@ -92,38 +102,46 @@ def scd1_customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arr_year_end(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
+    """ARR of annual subscriptions active on 31 December of each year, by plan."""
     return snapshots.arr_year_end(star_model(spark, source_dir).dim_subscriptions, first_year, last_year)
 
 
 def mart_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR booked per month, plan and country, with MRR x 12 beside booked ARR."""
     return star_reports.mart_mrr(star_model(spark, source_dir).fct_subscription_events)
 
 
 def mrr_month_end(
     spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
 ) -> DataFrame:
+    """Active subscriptions, MRR and ARR at each month end."""
     return snapshots.mrr_month_end(star_model(spark, source_dir).dim_subscriptions, first_month, last_month)
 
 
 def mrr_bridge_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, churned and net MRR per month."""
     return star_reports.mrr_bridge_monthly(star_model(spark, source_dir).fct_subscription_events)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str, last_month: str = "2025-12") -> DataFrame:
+    """Share of each monthly start cohort still active at every later month end."""
     return snapshots.cohort_retention(star_model(spark, source_dir).dim_subscriptions, last_month)
 
 
 def trial_conversion_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's starts that came through a trial."""
     return star_reports.trial_conversion_monthly(star_model(spark, source_dir).fct_subscription_events)
 
 
 def churn_rate_monthly(
     spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
 ) -> DataFrame:
+    """Share of subscriptions active at a month's start that are inactive at its end."""
     return snapshots.churn_rate_monthly(star_model(spark, source_dir).dim_subscriptions, first_month, last_month)
 
 
 def customer_arr_rollup(spark: SparkSession, source_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Per customer: subscriptions active on a date with their MRR and ARR."""
     return snapshots.customer_arr_rollup(star_model(spark, source_dir).dim_subscriptions, as_of)
 
 
@@ -133,42 +151,51 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary keys, value lists and the fact's references checked against the model."""
     return quality.check_contract(star_model(spark, source_dir).tables())
 
 
 def cancelled_without_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged subscriptions marked cancelled that carry no cancellation date."""
     return star_reports.cancelled_without_date(star_model(spark, source_dir).stg_billing_subscriptions)
 
 
 def check_arr_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annual events whose ARR differs from the staged annual price of the same subscription."""
     m = star_model(spark, source_dir)
     return star_reports.check_arr_amount(m.fct_subscription_events, m.stg_billing_subscriptions)
 
 
 def reconcile_arr(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
+    """ARR booked per year against ARR active at that year end."""
     m = star_model(spark, source_dir)
     year_end = snapshots.arr_year_end(m.dim_subscriptions, first_year, last_year)
     return snapshots.reconcile_arr(m.mart_arr, year_end, first_year, last_year)
 
 
 def fact_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact events whose customer or plan is missing from its dimension."""
     m = star_model(spark, source_dir)
     return star_reports.fact_orphan_references(m.fct_subscription_events, m.dim_customers, m.dim_plans)
 
 
 def invalid_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw price fields that hold text but not a plain decimal number."""
     return star_reports.invalid_price_rows(read_table(spark, source_dir, RAW_SUBSCRIPTIONS))
 
 
 def raw_subscriptions_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blanks, NULLs, distinct values and longest value of every raw subscription column."""
     return star_reports.raw_text_profile(read_table(spark, source_dir, RAW_SUBSCRIPTIONS))
 
 
 def mart_arr_yearly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ARR mart per year, with the average recomputed from sums."""
     return star_reports.mart_arr_yearly_rollup(star_model(spark, source_dir).mart_arr)
 
 
 def dimension_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated business keys in the three dimensions with row and version counts."""
     m = star_model(spark, source_dir)
     return star_reports.dimension_duplicate_keys({
         "dim_subscriptions": (m.dim_subscriptions, "subscription_id"),
@@ -178,14 +205,17 @@ def dimension_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def summary_grain_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue-summary cells that split into several rows on the five-column grain."""
     return star_reports.summary_grain_conflicts(star_model(spark, source_dir).mart_revenue_summary)
 
 
 def approx_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue summary with HyperLogLog++ subscription counts."""
     return star_reports.approx_revenue_summary(star_model(spark, source_dir).fct_subscription_events)
 
 
 def arr_percentiles_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of annual price per plan."""
     return star_reports.arr_percentiles_by_plan(star_model(spark, source_dir).dim_subscriptions)
 
 

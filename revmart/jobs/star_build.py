@@ -38,6 +38,7 @@ def run_star_build(
     export_dir: str,
     loaded_at: dt.datetime | str | None = None,
 ) -> StarBuild:
+    """Runs the whole CSV star job; see the module docstring."""
     if loaded_at is None:
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     raw_subs = storage.read_csv_text(spark, subscriptions_csv, RAW_SUBSCRIPTION_COLUMNS)

@@ -15,62 +15,76 @@ from revmart.sources.tables import SUBSCRIPTION_LOADS, read_table
 
 
 def landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landing table of subscription load records."""
     return read_table(spark, source_dir, SUBSCRIPTION_LOADS)
 
 
 def vault_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing rows with a subscription id, money in cents."""
     return vault.vault_staging(landing(spark, source_dir))
 
 
 def hub_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription hub: one row per business key with hash key, first load time and source."""
     return vault.hub_first_load(vault_staging(spark, source_dir))
 
 
 def sat_subscription_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status satellite: one row per staged row with hash key and hash diff."""
     return vault.satellite_rows(vault_staging(spark, source_dir))
 
 
 def vault_fct_subscription_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vault event fact: one status event per subscription, start date and event type."""
     return vault.vault_fact(vault_staging(spark, source_dir))
 
 
 def vault_mart_arr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ARR by event year, plan and country over non-churn annual events."""
     return vault.vault_mart_arr(vault_fct_subscription_events(spark, source_dir))
 
 
 def vault_replay_hub(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hub after loading the landing rows day by day in arrival order."""
     return vault_replay.replay_hub(landing(spark, source_dir))
 
 
 def vault_replay_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Satellite after loading the landing rows day by day in arrival order."""
     return vault_replay.replay_satellite(landing(spark, source_dir))
 
 
 def vault_replay_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact after upserting the landing rows day by day in arrival order."""
     return vault_replay.replay_fact(landing(spark, source_dir))
 
 
 def vault_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest satellite state of every subscription, with its business key."""
     return vault_reports.vault_current_status(
         sat_subscription_status(spark, source_dir), hub_subscription(spark, source_dir)
     )
 
 
 def vault_status_as_of(spark: SparkSession, source_dir: str, as_of: str = "2024-12-31 23:59:59") -> DataFrame:
+    """State of every subscription as of a point in time."""
     return vault_reports.vault_status_as_of(
         sat_subscription_status(spark, source_dir), hub_subscription(spark, source_dir), as_of
     )
 
 
 def satellite_changes_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Satellite history reduced to loads whose state really changed."""
     return vault_reports.satellite_changes_only(sat_subscription_status(spark, source_dir))
 
 
 def vault_out_of_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing rows that arrived after a newer state of the same subscription."""
     return vault_reports.vault_out_of_order_rows(landing(spark, source_dir))
 
 
 def vault_duplicate_merge_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact merge keys that several staged rows map to."""
     return vault_reports.vault_duplicate_merge_keys(vault_staging(spark, source_dir))
 
 
@@ -81,28 +95,34 @@ def vault_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vault_ingestion_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival day: rows, rows without id, subscriptions seen, new ones and late rows."""
     return vault_reports.vault_ingestion_profile(landing(spark, source_dir))
 
 
 def vault_mrr_month_end(
     spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
 ) -> DataFrame:
+    """Active subscriptions, MRR and ARR at each month end from satellite history."""
     return vault_reports.vault_mrr_month_end(sat_subscription_status(spark, source_dir), first_month, last_month)
 
 
 def vault_user_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per paying account: subscriptions, MRR and ARR at their latest state."""
     return vault_reports.vault_user_rollup(landing(spark, source_dir))
 
 
 def vault_arr_year_end(spark: SparkSession, source_dir: str, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
+    """Annual subscriptions active on 31 December and their ARR, from satellite history."""
     return vault_reports.vault_arr_year_end(sat_subscription_status(spark, source_dir), first_year, last_year)
 
 
 def vault_churned_arr_still_counted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions whose ARR the vault mart counts although they were cancelled."""
     return vault_reports.vault_churned_arr_still_counted(vault_fct_subscription_events(spark, source_dir))
 
 
 def approx_subscriptions_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct subscriptions per load month and country."""
     return vault_reports.approx_subscriptions_by_country_month(landing(spark, source_dir))
 
 

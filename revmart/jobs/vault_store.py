@@ -101,18 +101,22 @@ def ensure_tables(spark: SparkSession, wh: VaultWarehouse) -> None:
 
 
 def read_hub(spark: SparkSession, wh: VaultWarehouse) -> DataFrame:
+    """The stored hub."""
     return spark.read.schema(HUB_SCHEMA).parquet(wh.hub).select(*vault.HUB_COLUMNS)
 
 
 def read_sat(spark: SparkSession, wh: VaultWarehouse) -> DataFrame:
+    """The stored satellite (without bookkeeping columns)."""
     return spark.read.schema(SAT_SCHEMA).parquet(wh.sat).select(*vault.SAT_COLUMNS)
 
 
 def read_fact(spark: SparkSession, wh: VaultWarehouse) -> DataFrame:
+    """The stored event fact."""
     return spark.read.schema(FACT_SCHEMA).parquet(wh.fact).select(*vault.FACT_COLUMNS)
 
 
 def read_mart(spark: SparkSession, wh: VaultWarehouse) -> DataFrame:
+    """The stored ARR mart."""
     return spark.read.parquet(wh.mart).select(*vault.MART_COLUMNS)
 
 

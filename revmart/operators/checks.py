@@ -27,6 +27,7 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def null_rows(df: DataFrame, col: str) -> DataFrame:
+    """Rows where the column is NULL."""
     return df.where(F.col(col).isNull())
 
 

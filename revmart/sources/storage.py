@@ -58,6 +58,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -185,6 +186,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Reads a stored Parquet table, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -203,6 +205,7 @@ def write_version(df: DataFrame, base: str) -> str:
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest version folder under base, if any."""
     versions = [d for d in list_dirs(spark, base) if d.startswith("version=")]
     return f"{base.rstrip('/')}/{versions[-1]}" if versions else None
 

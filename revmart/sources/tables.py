@@ -47,6 +47,7 @@ LOADS_SCHEMA = T.StructType([
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a landing table inside a folder of landing tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -41,10 +41,12 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def changes_path(out_dir: str) -> str:
+    """Folder of the per-batch change log."""
     return f"{out_dir.rstrip('/')}/changes"
 
 
 def checkpoint_path(out_dir: str) -> str:
+    """Folder of the stream's checkpoint."""
     return f"{out_dir.rstrip('/')}/_checkpoint"
 
 
@@ -89,6 +91,7 @@ def log_writer(out_dir: str, partition_by: Iterable[str] = ()) -> Callable[[Data
 
 
 def bases_path(out_dir: str) -> str:
+    """Folder of the compacted base snapshots."""
     return f"{out_dir.rstrip('/')}/bases"
 
 

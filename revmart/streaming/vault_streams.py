@@ -42,6 +42,7 @@ HUB_STATE_SCHEMA = T.StructType([
 
 
 def run_hub_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None):
+    """Keeps the hub current: the earliest load of every id, however late it arrives."""
     stream = _staged(changelog.landing_stream(spark, landing_dir, max_files_per_trigger))
     state = stream.groupBy("subscription_id").agg(F.min(F.struct(
         F.col("load_dts").isNull().alias("no_load"), "load_dts", "record_source"
@@ -50,6 +51,7 @@ def run_hub_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_file
 
 
 def read_hub(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hub as the stream has built it so far."""
     cur = changelog.latest_per_key(changelog.read_log(spark, out_dir, HUB_STATE_SCHEMA), ["subscription_id"])
     return cur.select(
         hash_key("subscription_id").alias("subscription_hk"),
@@ -97,6 +99,7 @@ def run_satellite_stream(
 
 
 def read_satellite(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The satellite as the stream has built it so far."""
     log = changelog.read_log(spark, out_dir, SAT_STATE_SCHEMA)
     return changelog.latest_per_key(log, ["subscription_hk", "load_dts"]).select(*vault.SAT_COLUMNS)
 
@@ -128,6 +131,7 @@ def run_fact_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
 
 
 def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The event fact as the stream has built it so far."""
     log = changelog.read_log(spark, out_dir, FACT_STATE_SCHEMA)
     return changelog.latest_per_key(log, vault.FACT_KEYS).select(*vault.FACT_COLUMNS)
 
@@ -138,12 +142,14 @@ RECORD_COLUMNS = [f.name for f in LOADS_SCHEMA.fields if f.name != "ingested_at"
 
 
 def run_dedup_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None):
+    """Keeps the first arrival of every distinct landing record."""
     stream = changelog.landing_stream(spark, landing_dir, max_files_per_trigger)
     state = stream.groupBy(*RECORD_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
     changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir))
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """De-duplicated landing records with their first arrival time."""
     log = changelog.read_log(spark, out_dir, LOADS_SCHEMA)
     return log.groupBy(*RECORD_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
 
@@ -178,6 +184,7 @@ def run_quarantine_stream(
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows the quarantine stream has routed out, with reasons."""
     path = f"{out_dir.rstrip('/')}/quarantine"
     if not storage.list_dirs(spark, path):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
@@ -185,6 +192,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_valid(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows the quarantine stream has passed on."""
     path = f"{out_dir.rstrip('/')}/valid"
     if not storage.list_dirs(spark, path):
         return spark.createDataFrame([], LOADS_SCHEMA)
@@ -247,6 +255,7 @@ def run_load_day_totals_stream(
 
 
 def read_load_day_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Daily totals by load date as the stream has built them so far."""
     path = f"{out_dir.rstrip('/')}/totals"
     cols = ["load_date", "records", "subscriptions", "mrr_usd"]
     if not storage.list_dirs(spark, path):
@@ -286,6 +295,7 @@ def run_current_status_stream(
 
 
 def read_current_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest known state of every subscription."""
     cur = changelog.latest_per_key(changelog.read_log(spark, out_dir, CURRENT_SCHEMA), ["subscription_id"])
     return cur.select("subscription_id", "user_id", "plan_code", "status", "billing_cycle", "annual_price_usd",
                       "mrr_amount", "country_code", "load_dts")
@@ -324,6 +334,7 @@ def run_user_rollup_stream(
 
 
 def read_user_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-account subscriptions, MRR and ARR over current states."""
     cur = changelog.latest_per_key(changelog.read_log(spark, out_dir, ROLLUP_STATE_SCHEMA), ["subscription_id"])
     return vault_reports.user_rollup(cur.withColumns({
         "mrr_amount": money(F.col("mrr_amount")), "annual_price_usd": money(F.col("annual_price_usd")),

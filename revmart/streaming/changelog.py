@@ -56,12 +56,16 @@ def run_until_caught_up(
     write_batch: Callable[[DataFrame, int], None],
     output_mode: str = "update",
     continuous: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts the stream with its checkpoint under out_dir.
 
     By default it processes everything available now (in as many batches as
     the source allows) and stops; with continuous=True it keeps running and
-    the caller owns the returned query.
+    the caller owns the returned query.  state_partitions sets how many
+    partitions the stream's state is spread over; it is fixed when the
+    checkpoint is created (later values are ignored on restart), and applies
+    to this stream only, since a stream runs in its own copy of the session.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -70,7 +74,14 @@ def run_until_caught_up(
     )
     if not continuous:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
     if not continuous:
         query.awaitTermination()
     return query

@@ -41,13 +41,18 @@ HUB_STATE_SCHEMA = T.StructType([
 ])
 
 
-def run_hub_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None):
+def run_hub_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+):
     """Keeps the hub current: the earliest load of every id, however late it arrives."""
     stream = _staged(changelog.landing_stream(spark, landing_dir, max_files_per_trigger))
     state = stream.groupBy("subscription_id").agg(F.min(F.struct(
         F.col("load_dts").isNull().alias("no_load"), "load_dts", "record_source"
     )).alias("s")).select("subscription_id", "s.no_load", "s.load_dts", "s.record_source")
-    changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir))
+    changelog.run_until_caught_up(
+        state, out_dir, changelog.log_writer(out_dir), state_partitions=state_partitions
+    )
 
 
 def read_hub(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -76,7 +81,8 @@ SAT_STATE_SCHEMA = T.StructType([
 
 
 def run_satellite_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ):
     """Satellite rows stored by load month; a later re-send of a known key never wins.
 
@@ -95,7 +101,9 @@ def run_satellite_stream(
         "s.mrr_amount", "s.billing_cycle", "s.annual_price_usd",
         storage.month_of("load_dts").alias("load_month"),
     )
-    changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir, ["load_month"]))
+    changelog.run_until_caught_up(
+        state, out_dir, changelog.log_writer(out_dir, ["load_month"]), state_partitions=state_partitions
+    )
 
 
 def read_satellite(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -121,13 +129,18 @@ FACT_STATE_SCHEMA = T.StructType([
 ])
 
 
-def run_fact_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None):
+def run_fact_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+):
     """Fact rows stored by event month; the newest load time wins whenever it arrives."""
     stream = _staged(changelog.landing_stream(spark, landing_dir, max_files_per_trigger))
     state = vault.latest_candidate(vault.fact_candidates(stream), vault.FACT_KEYS).withColumn(
         "event_month", storage.month_of("event_date")
     )
-    changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir, ["event_month"]))
+    changelog.run_until_caught_up(
+        state, out_dir, changelog.log_writer(out_dir, ["event_month"]), state_partitions=state_partitions
+    )
 
 
 def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -141,11 +154,16 @@ def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
 RECORD_COLUMNS = [f.name for f in LOADS_SCHEMA.fields if f.name != "ingested_at"]
 
 
-def run_dedup_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None):
+def run_dedup_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+):
     """Keeps the first arrival of every distinct landing record."""
     stream = changelog.landing_stream(spark, landing_dir, max_files_per_trigger)
     state = stream.groupBy(*RECORD_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
-    changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir))
+    changelog.run_until_caught_up(
+        state, out_dir, changelog.log_writer(out_dir), state_partitions=state_partitions
+    )
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -166,7 +184,8 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def run_quarantine_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ):
     """Routes broken rows (with reasons) to quarantine and the rest to valid."""
     base = out_dir.rstrip("/")
@@ -180,7 +199,9 @@ def run_quarantine_stream(
         )
 
     stream = changelog.landing_stream(spark, landing_dir, max_files_per_trigger)
-    changelog.run_until_caught_up(stream, out_dir, route, output_mode="append")
+    changelog.run_until_caught_up(
+        stream, out_dir, route, output_mode="append", state_partitions=state_partitions
+    )
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -211,7 +232,8 @@ TOTALS_SCHEMA = T.StructType([
 
 
 def run_load_day_totals_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ):
     """Distinct records per load date, however late they arrive.
 
@@ -251,7 +273,9 @@ def run_load_day_totals_stream(
     stream = changelog.landing_stream(spark, landing_dir, max_files_per_trigger).where(
         F.col("load_dts").isNotNull()
     ).dropDuplicates(RECORD_COLUMNS)
-    changelog.run_until_caught_up(stream, out_dir, refresh, output_mode="append")
+    changelog.run_until_caught_up(
+        stream, out_dir, refresh, output_mode="append", state_partitions=state_partitions
+    )
 
 
 def read_load_day_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -282,7 +306,8 @@ CURRENT_ORDER = ["load_dts", "ingested_at", "mrr_amount", "user_id", "plan_code"
 
 
 def run_current_status_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ):
     """Newest state of every subscription: greatest load time, then arrival, then MRR."""
     stream = changelog.landing_stream(spark, landing_dir, max_files_per_trigger).where(
@@ -291,7 +316,9 @@ def run_current_status_stream(
     state = stream.groupBy("subscription_id").agg(F.max(F.struct(*CURRENT_ORDER)).alias("s")).select(
         "subscription_id", *[F.col(f"s.{c}").alias(c) for c in CURRENT_ORDER]
     )
-    changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir))
+    changelog.run_until_caught_up(
+        state, out_dir, changelog.log_writer(out_dir), state_partitions=state_partitions
+    )
 
 
 def read_current_status(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -313,7 +340,8 @@ ROLLUP_STATE_SCHEMA = T.StructType([
 
 
 def run_user_rollup_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ):
     """Keeps every subscription's newest state for the account roll-up.
 
@@ -330,7 +358,9 @@ def run_user_rollup_stream(
     state = rows.groupBy("subscription_id").agg(F.max(F.struct(*order)).alias("s")).select(
         "subscription_id", *[F.col(f"s.{c}").alias(c) for c in order]
     )
-    changelog.run_until_caught_up(state, out_dir, changelog.log_writer(out_dir))
+    changelog.run_until_caught_up(
+        state, out_dir, changelog.log_writer(out_dir), state_partitions=state_partitions
+    )
 
 
 def read_user_rollup(spark: SparkSession, out_dir: str) -> DataFrame:

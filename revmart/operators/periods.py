@@ -56,7 +56,7 @@ def active_range(start: Column, end: Column, period: str) -> tuple[Column, Colum
     return period_index(start, period), period_index(end, period)
 
 
-def _range_deltas(df: DataFrame, keys: list[str], lo: str, hi: str, measures: list[str]) -> DataFrame:
+def range_deltas(df: DataFrame, keys: list[str], lo: str, hi: str, measures: list[str]) -> DataFrame:
     """(keys, idx, measures...) with +measures at lo and -measures at hi."""
     opening = F.struct(F.col(lo).alias("idx"), *[F.col(m).alias(m) for m in measures])
     closing = F.when(
@@ -76,7 +76,7 @@ def coverage_transitions(df: DataFrame, keys: list[str], lo: str, hi: str) -> Da
     distinct periods it touches, not by its row count.
     """
     deltas = (
-        _range_deltas(df.withColumn("_one", F.lit(1)), keys, lo, hi, ["_one"])
+        range_deltas(df.withColumn("_one", F.lit(1)), keys, lo, hi, ["_one"])
         .groupBy(*keys, "idx")
         .agg(F.sum("_one").alias("d"))
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.functions.revenue import is_annual
@@ -25,6 +25,7 @@ from revmart.operators.periods import (
     expand_running,
     month_index_of_key,
     month_key,
+    range_deltas,
 )
 
 SUM28 = "decimal(28,2)"
@@ -36,44 +37,53 @@ def _with_range(dim: DataFrame, period: str) -> DataFrame:
     return dim.withColumn("lo", lo).withColumn("hi", hi)
 
 
-def _measure_deltas(rows: DataFrame, group_cols: list[str], measures: dict[str, str]) -> DataFrame:
-    """+measures where a row's active range opens, -measures where it closes."""
-    live = rows.where(F.col("lo").isNotNull() & (F.col("hi").isNull() | (F.col("hi") > F.col("lo"))))
-    opening = F.struct(F.col("lo").alias("idx"), *[F.col(src).alias(out) for out, src in measures.items()])
-    closing = F.when(
-        F.col("hi").isNotNull(),
-        F.struct(F.col("hi").alias("idx"), *[(-F.col(src)).alias(out) for out, src in measures.items()]),
-    )
-    return live.select(*group_cols, F.inline(F.filter(F.array(opening, closing), lambda e: e.isNotNull())))
+def _per_id_deltas(rows: DataFrame, group_cols: list[str], measures: dict[str, str]) -> DataFrame:
+    """Row-count and measure deltas summed per (group, id, period).
 
+    Both the money totals and the distinct-id transitions derive from this
+    one aggregate, so the dimension is scanned and shuffled once and the two
+    branches reuse the same exchange.  NULL ids form their own group, which
+    counts for the totals but not for distinct ids.
+    """
+    ev = range_deltas(rows.withColumn("_one", F.lit(1)), [*group_cols, ID], "lo", "hi", ["_one", *measures.values()])
+    return ev.groupBy(*group_cols, ID, "idx").agg(
+        F.sum("_one").alias("d"), *[F.sum(src).alias(out) for out, src in measures.items()]
+    )
 
-def _id_deltas(rows: DataFrame, group_cols: list[str], out: str) -> DataFrame:
-    """+1/-1 where a distinct non-NULL id starts or stops being active."""
-    steps = coverage_transitions(rows.where(F.col(ID).isNotNull()), [*group_cols, ID], "lo", "hi")
-    return steps.select(*group_cols, "idx", F.col("step").alias(out))
 
+def _totals_and_ids(per_id: DataFrame, group_cols: list[str], measures: list[str], ids_out: str) -> DataFrame:
+    """Per (group, period) deltas of row count, measures and distinct active ids.
 
-def _align(df: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
-    """Same column list for every delta kind, zeros where a kind has none."""
-    present = set(df.columns)
-    return df.select(
-        *group_cols, "idx",
-        *[(F.col(c) if c in present else F.lit(0)).cast(SUM28 if c.endswith("_usd") else "bigint").alias(c)
-          for c in cols],
+    One running sum per id (over its few period rows) gives the id's
+    coverage; the step where coverage turns positive or returns to zero is
+    the id's distinct-count delta.  Rows, money and steps are then summed
+    per period in a single aggregation, so the data passes through once.
+    """
+    w = Window.partitionBy(*group_cols, ID).orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cover = per_id.withColumn("c", F.sum("d").over(w))
+    prev = F.col("c") - F.col("d")
+    known = F.col(ID).isNotNull()
+    step = (F.when(known & (prev == 0) & (F.col("c") > 0), F.lit(1))
+            .when(known & (prev > 0) & (F.col("c") == 0), F.lit(-1)).otherwise(F.lit(0)))
+    return cover.withColumn("step", step).groupBy(*group_cols, "idx").agg(
+        F.sum("d").cast("bigint").alias("active_rows"),
+        *[F.sum(m).cast(SUM28).alias(m) for m in measures],
+        F.sum("step").cast("bigint").alias(ids_out),
     )
 
 
 def mrr_month_end(dim: DataFrame, first_month: str = "2021-01", last_month: str = "2025-12") -> DataFrame:
     """Active subscriptions, MRR and ARR at each month end, zeros included."""
     first, last = month_index_of_key(first_month), month_index_of_key(last_month)
-    rows = _with_range(dim, MONTH)
-    cols = ["active_subscriptions", "mrr_usd", "arr_usd"]
-    deltas = (
-        _align(_measure_deltas(rows, [], {"mrr_usd": "mrr_amount", "arr_usd": "annual_price_usd"}), [], cols)
-        .unionByName(_align(_id_deltas(rows, [], "active_subscriptions"), [], cols))
-        .unionByName(_align(dim.sparkSession.range(1).select(F.lit(first).alias("idx")), [], cols))
+    per_id = _per_id_deltas(_with_range(dim, MONTH), [], {"mrr_usd": "mrr_amount", "arr_usd": "annual_price_usd"})
+    deltas = _totals_and_ids(per_id, [], ["mrr_usd", "arr_usd"], "active_subscriptions")
+    zero = dim.sparkSession.range(1).select(
+        F.lit(first).alias("idx"), F.lit(0).cast("bigint").alias("active_rows"),
+        F.lit(0).cast(SUM28).alias("mrr_usd"), F.lit(0).cast(SUM28).alias("arr_usd"),
+        F.lit(0).cast("bigint").alias("active_subscriptions"),
     )
-    out = expand_running(deltas, [], cols, first, last)
+    cols = ["active_rows", "mrr_usd", "arr_usd", "active_subscriptions"]
+    out = expand_running(deltas.unionByName(zero), [], cols, first, last)
     return out.select(
         month_key(F.col("idx")).alias("month_key"),
         F.col("active_subscriptions").cast("bigint"),
@@ -85,12 +95,9 @@ def mrr_month_end(dim: DataFrame, first_month: str = "2021-01", last_month: str
 def arr_year_end(dim: DataFrame, first_year: int = 2021, last_year: int = 2025) -> DataFrame:
     """ARR of annual rows active on 31 December, by year and plan."""
     annual = dim.where(is_annual("billing_cycle") & F.col("annual_price_usd").isNotNull())
-    rows = _with_range(annual, YEAR).withColumn("one", F.lit(1))
-    cols = ["active_rows", "active_subscriptions", "total_arr_usd"]
-    deltas = _align(
-        _measure_deltas(rows, ["plan_id"], {"active_rows": "one", "total_arr_usd": "annual_price_usd"}),
-        ["plan_id"], cols,
-    ).unionByName(_align(_id_deltas(rows, ["plan_id"], "active_subscriptions"), ["plan_id"], cols))
+    per_id = _per_id_deltas(_with_range(annual, YEAR), ["plan_id"], {"total_arr_usd": "annual_price_usd"})
+    deltas = _totals_and_ids(per_id, ["plan_id"], ["total_arr_usd"], "active_subscriptions")
+    cols = ["active_rows", "total_arr_usd", "active_subscriptions"]
     out = expand_running(deltas, ["plan_id"], cols, first_year, last_year)
     return out.where(F.col("active_rows") > 0).select(
         F.col("idx").cast("int").alias("year_key"), "plan_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revmart.functions.parsing import MONEY, is_blank, is_plain_decimal
 from revmart.functions.revenue import CANCELLATION, START_EVENTS, TRIAL_CONVERSION, is_annual
-from revmart.operators.checks import orphans
+from revmart.operators.checks import with_reference_flags
 from revmart.operators.joins import left_join_dimension
 
 SUM28 = "decimal(28,2)"
@@ -58,26 +58,22 @@ def mrr_bridge_monthly(fct: DataFrame) -> DataFrame:
 def trial_conversion_monthly(fct: DataFrame) -> DataFrame:
     """Share of each month's distinct starting subscriptions that came through a trial.
 
-    Distinct ids are taken per (month, id) first, so two distinct counts need
-    no row expansion.
+    Rows are first reduced per (month, id), with NULL ids as their own
+    group so a month of only unidentified starts still appears, then
+    counted per month: two distinct counts from one pass, no row expansion.
     """
-    starts = fct.where(F.col("event_type").isin(*START_EVENTS) & F.col("event_date").isNotNull()
-                       & F.col("subscription_id").isNotNull())
+    starts = fct.where(F.col("event_type").isin(*START_EVENTS) & F.col("event_date").isNotNull())
     per_id = starts.groupBy(_month_key().alias("month_key"), "subscription_id").agg(
         F.max((F.col("event_type") == TRIAL_CONVERSION).cast("int")).alias("trial")
     )
-    months = fct.where(F.col("event_type").isin(*START_EVENTS) & F.col("event_date").isNotNull()).select(
-        _month_key().alias("month_key")
-    ).distinct()
+    known = F.col("subscription_id").isNotNull()
     agg = per_id.groupBy("month_key").agg(
-        F.count(F.lit(1)).alias("starts"), F.sum("trial").cast("bigint").alias("trial_conversions")
+        F.count_if(known).alias("starts"),
+        F.count_if(known & (F.col("trial") == 1)).alias("trial_conversions"),
     )
-    out = months.join(agg, "month_key", "left")
-    starts_n = F.coalesce(F.col("starts"), F.lit(0)).cast("bigint")
-    trials_n = F.coalesce(F.col("trial_conversions"), F.lit(0)).cast("bigint")
-    return out.select(
-        "month_key", starts_n.alias("starts"), trials_n.alias("trial_conversions"),
-        F.when(starts_n > 0, trials_n / starts_n).cast("double").alias("trial_share"),
+    return agg.select(
+        "month_key", "starts", "trial_conversions",
+        F.when(F.col("starts") > 0, F.col("trial_conversions") / F.col("starts")).cast("double").alias("trial_share"),
     )
 
 
@@ -121,12 +117,19 @@ def check_arr_amount(fct: DataFrame, stg: DataFrame) -> DataFrame:
 
 
 def fact_orphan_references(fct: DataFrame, dim_cust: DataFrame, dim_plan: DataFrame) -> DataFrame:
-    """One row per fact row and missing customer or plan reference."""
+    """One row per fact row and missing customer or plan reference.
+
+    Both references are flagged in one pass over the fact (left joins to the
+    distinct dimension keys), then each missing one becomes an output row.
+    """
     cols = ["event_id", "subscription_id", "customer_id", "plan_id"]
-    rows = fct.select(*cols)
-    missing_customer = orphans(rows, dim_cust, "customer_id").select(*cols, F.lit("customer").alias("missing_ref"))
-    missing_plan = orphans(rows, dim_plan, "plan_id").select(*cols, F.lit("plan").alias("missing_ref"))
-    return missing_customer.unionByName(missing_plan)
+    flagged = with_reference_flags(fct.select(*cols), {
+        "has_customer": (dim_cust, "customer_id"), "has_plan": (dim_plan, "plan_id"),
+    })
+    missing = F.filter(F.array(
+        F.when(~F.col("has_customer"), F.lit("customer")), F.when(~F.col("has_plan"), F.lit("plan")),
+    ), lambda m: m.isNotNull())
+    return flagged.select(*cols, F.explode(missing).alias("missing_ref"))
 
 
 PRICE_FIELDS = ["monthly_price_usd", "annual_price_usd"]

@@ -56,10 +56,23 @@ def is_plain_decimal(c: Column | str) -> Column:
 
 
 def parse_money(c: Column | str) -> Column:
-    """Trimmed plain decimal text rounded half up to cents; other text is NULL."""
+    """Trimmed plain decimal text rounded half up to cents; other text is NULL.
+
+    Rounding looks only at the digits, so it is exact however many decimals
+    the text carries: cents are the integer part and the first two decimals,
+    plus one when the third decimal is 5 or more (away from zero).
+    """
     t = trim_ws(c)
-    exact = t.try_cast("decimal(38,12)")
-    return F.when(t.rlike(PLAIN_DECIMAL), F.round(exact, 2).try_cast(MONEY))
+    negative = F.substring(t, 1, 1) == F.lit("-")
+    whole = F.regexp_extract(t, r"^-?([0-9]+)", 1)
+    fraction = F.rpad(F.regexp_extract(t, r"\.([0-9]+)$", 1), 3, "0")
+    cents = (
+        whole.try_cast("decimal(38,0)") * F.lit(100)
+        + F.substring(fraction, 1, 2).cast("int")
+        + F.when(F.substring(fraction, 3, 1) >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+    )
+    amount = (F.when(negative, -cents).otherwise(cents) / F.lit(100)).try_cast(MONEY)
+    return F.when(t.rlike(PLAIN_DECIMAL), amount)
 
 
 def parse_int(c: Column | str) -> Column:

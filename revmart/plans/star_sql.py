@@ -10,9 +10,17 @@ _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 
 def _money(txt: str) -> str:
+    """Plain decimal text to cents, rounding half away from zero on the third decimal digit."""
+    frac = f"rpad(regexp_extract({txt}, '\\.([0-9]+)$', 1), 3, '0')"
+    cents = (
+        f"(TRY_CAST(regexp_extract({txt}, '^-?([0-9]+)', 1) AS HUGEINT) * 100"
+        f" + CAST(substr({frac}, 1, 2) AS INTEGER)"
+        f" + CASE WHEN substr({frac}, 3, 1) >= '5' THEN 1 ELSE 0 END)"
+    )
     return (
         f"CASE WHEN regexp_full_match({txt}, '-?[0-9]+(\\.[0-9]+)?') "
-        f"THEN round(CAST({txt} AS DECIMAL(38,12)), 2)::DECIMAL(18,2) END"
+        f"THEN TRY_CAST((CASE WHEN {txt} LIKE '-%' THEN -1 ELSE 1 END) * {cents} * 0.01::DECIMAL(3,2) "
+        f"AS DECIMAL(18,2)) END"
     )
 
 

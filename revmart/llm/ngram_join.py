@@ -11,9 +11,9 @@ that falls short also gives the signatures with one shingle deleted, and if need
 
 The count of filled segments less the possible differences is also the least number of signatures that
 a set shares with any partner.  Most documents share fewer with all others together and are settled by
-one pass.  Only the rest are compared, by their full sets: first with the set of most shared signatures
-in each signature's group, which joins groups of copies with few comparisons, then across the groups
-still apart that share a signature.
+one pass.  Only the rest are compared, by their full sets: first with a few sets of each signature's
+group, which joins large groups of copies with few comparisons, then across the groups still apart that
+share signatures.
 
 Shingles count as equal when their 54-bit hashes do.  Equal sets are one node and are compared once.
 A null or blank text has no shingles and links with nothing.  Rows that repeat an id share its group.
@@ -40,6 +40,12 @@ BANDS = np.unique(np.ceil(2.5 ** np.arange(0, 40))).astype(np.int64)
 #: Shingles in an average segment for the largest sets that a band meets.
 FILL = 2.6
 LEAST_SEGMENTS = 64
+#: Stored size up to which the sets to compare are broadcast; larger ones are shuffled to their pairs.
+BROADCAST_BYTES = 32 << 20
+#: Sets from which on a signature counts as popular; such signatures are only used where they must be.
+POPULAR_SETS = 16
+#: Masks that put keys, which are hashes, into different orders.
+ORDERS = [int(x) >> 1 for x in mixed(np.arange(1, 8, dtype=np.uint64))]
 
 
 def _differences(size: np.ndarray) -> np.ndarray:
@@ -126,21 +132,23 @@ def _may_link(docs: DataFrame, text_col: str) -> DataFrame:
             once = first_of_equal(signature + mixed(key.view(np.uint64)))
             signature, key, least = signature[once], key[once], least[once]
             alone, first = first_of_equal(signature, both=True), first_of_equal(signature)
-            met, place, count = np.unique(key[~alone], return_index=True, return_counts=True)
-            yield _signed(signature[alone], key[alone], np.ones(alone.sum(), np.int32), least[alone])
-            yield _signed(signature[first & ~alone], np.zeros((first & ~alone).sum(), np.int64), None, None)
-            yield _signed(mixed(met.view(np.uint64)), met, -count.astype(np.int32), least[~alone][place])
+            own, place, owner = np.unique(key, return_index=True, return_inverse=True)
+            met = np.bincount(owner, ~alone).astype(np.int32)
+            group = first & ~alone
+            yield _signed(signature[alone], key[alone], np.ones(alone.sum(), np.int32), None)
+            yield _signed(signature[group], np.zeros(group.sum(), np.int64), np.zeros(group.sum(), np.int32), None)
+            yield _signed(mixed(own.view(np.uint64)), own, -1 - met, np.minimum(least[place], 2**31 - 1))
 
     def _signed(signature, key, count, least) -> pa.RecordBatch:
-        none = np.zeros(len(signature), np.int32)
-        least = none if least is None else np.minimum(least, 2**31 - 1).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(key), pa.array(none if count is None else count), pa.array(least)], ["signature", "key", "count", "least"])
+        least = np.zeros(len(key), np.int32) if least is None else least.astype(np.int32)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (signature.view(np.int64), key, count, least))], ["signature", "key", "count", "least"])
 
     rows = docs.select(text_col).mapInArrow(signed, "signature long, key long, count int, least int")
     group = "over (partition by signature)"
     shared = rows.selectExpr("key", "count", "least", f"min(key) {group} <> max(key) {group} as shared")
-    # Counts below zero were made in a batch and hold whatever other rows there are.
-    counted = shared.filter("count < 0 or count > 0 and shared").groupBy("key").agg(F.sum(F.abs("count")).alias("n"), F.max("least").alias("least"))
+    # Counts below zero sum up a set's batch, less one, and hold whatever other rows there are.
+    counted = shared.filter("count < 0 or count > 0 and shared").groupBy("key")
+    counted = counted.agg(F.sum(F.expr("if(count < 0, -1 - count, count)")).alias("n"), F.max("least").alias("least"))
     return counted.filter("n >= least").select("key", "n")
 
 
@@ -162,22 +170,40 @@ def _comparable(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str) ->
 
 
 def _members(comparable: DataFrame) -> DataFrame:
-    """signature, key and n of the comparable sets."""
+    """signature, key, n, size and least (signatures shared with any partner) of the comparable sets."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 rows = batch.slice(begin, 1000)
                 size = rows.column(2).value_lengths().to_numpy().astype(np.int64)
-                signature, owner, _ = signatures(rows.column(2).flatten().to_numpy().view(np.uint64), size)
-                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), rows.column(0).take(pa.array(owner)), rows.column(1).take(pa.array(owner))], ["signature", "key", "n"])
+                signature, owner, least = signatures(rows.column(2).flatten().to_numpy().view(np.uint64), size)
+                of_set = [rows.column(0).take(pa.array(owner)), rows.column(1).take(pa.array(owner)), pa.array(size[owner]), pa.array(least[owner])]
+                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), *of_set], ["signature", "key", "n", "size", "least"])
 
-    return comparable.select("key", "n", "shingles").mapInArrow(signed, "signature long, key long, n long")
+    return comparable.select("key", "n", "shingles").mapInArrow(signed, "signature long, key long, n long, size long, least long")
+
+
+def _telling(members: DataFrame) -> DataFrame:
+    """The members without signatures of one set, and without the popular signatures of the sets that
+    can spare them: those that share others with any partner even so.
+
+    needs is the least number of the remaining signatures that a set shares with a partner; full says
+    whether the set has kept all of its signatures.
+    """
+    sets = members.groupBy("signature").agg(F.count("*").alias("sets")).filter("sets > 1")
+    met = stored(members.join(sets, "signature"), "met-signatures")
+    popular = met.filter(F.col("sets") > POPULAR_SETS).groupBy("key").agg(F.count("*").alias("popular"))
+    met = met.join(popular, "key", "left").withColumn("needs", F.col("least") - F.coalesce("popular", F.lit(0)))
+    met = met.withColumn("full", F.col("popular").isNull() | (F.col("needs") < 1))
+    return met.filter((F.col("sets") <= POPULAR_SETS) | F.col("full")).select("signature", "key", "n", "size", "least", "needs", "full")
 
 
 def _linked(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
     """The pairs (a, b) of keys whose sets are similar."""
-    side = lambda name: comparable.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
+    size = int(comparable._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    sets = F.broadcast(comparable) if size <= BROADCAST_BYTES else comparable
+    side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * common >= SIMILAR * union).select("a", "b")
@@ -187,22 +213,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row per document: id, n_shingles and component_id, the smallest id that links reach."""
     sets = stored(shingle_sets(docs, id_col, text_col), "shingle-sets")
     comparable = _comparable(docs, sets, id_col, text_col)
-    members = stored(_members(comparable), "signature-members")
-
-    hubs = members.groupBy("signature").agg(F.max(F.struct("n", "key")).alias("hub"), F.min("key").alias("low"), F.max("key").alias("high"))
-    hubs = hubs.filter("low <> high").select("signature", F.col("hub.key").alias("b"))
-    to_hub = members.join(hubs, "signature").filter("key <> b").select(F.col("key").alias("a"), "b").distinct()
-    links = stored(_linked(to_hub, comparable), "links")
+    members = stored(_telling(stored(_members(comparable), "signature-members")), "telling-members")
+
+    # Each signature's group is compared with a few of its sets: the one that shares most signatures
+    # overall, and the first ones in some orders of the keys that are the same everywhere.
+    orders = [F.min(F.col("key").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in ORDERS]
+    group = members.groupBy("signature").agg(F.array(F.max(F.struct("n", "key"))["key"], *orders).alias("hubs"), F.min("key").alias("low"), F.max("key").alias("high"))
+    hubs = group.filter("low <> high").select("signature", F.explode(F.array_distinct("hubs")).alias("b"))
+    to_hub = members.join(hubs, "signature").filter("key <> b").withColumnRenamed("key", "a")
+    # A pair that is passed over here is met again below.
+    to_hub = to_hub.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("needs").alias("needs")).filter("common >= needs")
+    links = stored(_linked(to_hub.select("a", "b"), comparable), "links")
     grouped = connected_components(links)
 
-    # Signatures whose sets are still in several groups: compare across those groups.
-    placed = members.join(grouped.withColumnRenamed("node", "key"), "key", "left").select("signature", "key", F.coalesce("component", "key").alias("component"))
-    mixed_groups = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("signature")
-    apart = stored(placed.join(mixed_groups, "signature"), "signatures-apart")
-    left = apart.select("signature", F.col("key").alias("a"), F.col("component").alias("of_a"))
-    right = apart.select("signature", F.col("key").alias("b"), F.col("component").alias("of_b"))
-    across = left.join(right, "signature").filter("of_a < of_b").select("a", "b").distinct()
-    grouped = connected_components(links.unionByName(_linked(across, comparable)))
+    # Sets that share a signature but are still in different groups.  All signatures that such a pair
+    # has in common are counted here, so no similar pair is missed.
+    placed = members.join(grouped.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    several = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("signature")
+    apart = stored(placed.join(several, "signature"), "signatures-apart")
+    side = lambda name: apart.select("signature", F.col("key").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("size", "component", "least", "needs", "full")])
+    met = side("a").join(side("b"), "signature").filter("component_a < component_b")
+    met = met.filter(f"100 * size_a >= {SIMILAR} * size_b and 100 * size_b >= {SIMILAR} * size_a")
+    needed = F.expr("if(full_a and full_b, greatest(least_a, least_b), greatest(needs_a, needs_b))")
+    across = met.groupBy("a", "b", needed.alias("needed")).agg(F.count("*").alias("common")).filter("common >= needed")
+    grouped = connected_components(links.unionByName(_linked(across.select("a", "b"), comparable)))
 
     nodes = sets.filter("key is not null").groupBy("key").agg(F.min("id").alias("least_id"))
     nodes = nodes.join(grouped.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -201,7 +201,7 @@ def _telling(members: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
     """The pairs (a, b) of keys whose sets are similar."""
-    size = int(comparable._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(comparable._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     sets = F.broadcast(comparable) if size <= BROADCAST_BYTES else comparable
     side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+# The patterns end with \z, as $ would also match before a final line terminator.
 # A plain decimal number: optional minus sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # Calendar date and date-time shapes used by the exports.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 # Characters stripped by trim_ws: space, tab, line feed, carriage return,
@@ -60,14 +61,15 @@ def parse_money(c: Column | str) -> Column:
 
     Rounding looks only at the digits, so it is exact however many decimals
     the text carries: cents are the integer part and the first two decimals,
-    plus one when the third decimal is 5 or more (away from zero).
+    plus one when the third decimal is 5 or more (away from zero).  Amounts
+    too large for the money type are NULL.
     """
     t = trim_ws(c)
     negative = F.substring(t, 1, 1) == F.lit("-")
     whole = F.regexp_extract(t, r"^-?([0-9]+)", 1)
     fraction = F.rpad(F.regexp_extract(t, r"\.([0-9]+)$", 1), 3, "0")
     cents = (
-        whole.try_cast("decimal(38,0)") * F.lit(100)
+        whole.try_cast("decimal(17,0)") * F.lit(100)
         + F.substring(fraction, 1, 2).cast("int")
         + F.when(F.substring(fraction, 3, 1) >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
     )
@@ -98,8 +100,8 @@ def parse_timestamp(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """Rounds any numeric column half up to cents as decimal(18,2)."""
-    return F.round(col_of(c).cast("decimal(38,10)"), 2).cast(MONEY)
+    """Rounds any numeric column half up to cents as decimal(18,2); amounts out of range are NULL."""
+    return F.round(col_of(c).try_cast("decimal(38,10)"), 2).try_cast(MONEY)
 
 
 def epoch_micros(c: Column | str) -> Column:

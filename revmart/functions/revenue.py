@@ -29,7 +29,7 @@ def annual_price(raw_annual: Column | str, monthly: Column | str) -> Column:
     The fallback applies to every billing cycle; a stated 0 stays 0 and text
     that is not a number ('TBD', '1,200.00') stays NULL.
     """
-    fallback = (col_of(monthly) * F.lit(12)).cast(MONEY)
+    fallback = (col_of(monthly) * F.lit(12)).try_cast(MONEY)
     return F.when(is_blank(raw_annual), fallback).otherwise(parse_money(raw_annual))
 
 

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revmart.operators.joins import broadcast_if_small
 from revmart.operators.sequences import with_previous
 from revmart.plans import vault, vault_reports
 from revmart.sources import storage
@@ -142,7 +141,7 @@ def _real_changes(history: DataFrame, candidates: DataFrame) -> DataFrame:
     one_per_state = timed.groupBy(*keys).agg(
         F.max(F.struct(*[c for c in timed.columns if c not in keys])).alias("r")
     ).select(*keys, "r.*")
-    hks = broadcast_if_small(one_per_state.select("subscription_hk").distinct())
+    hks = one_per_state.select("subscription_hk").distinct()
     past = history.where(F.col("load_dts").isNotNull()).select(*keys).join(hks, "subscription_hk", "left_semi")
     both = past.withColumn("_new", F.lit(False)).unionByName(one_per_state.select(*keys, F.lit(True).alias("_new")))
     seq = with_previous(both, ["subscription_hk"], ["load_dts", "hash_diff"], ["hash_diff"])

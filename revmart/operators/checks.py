@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 REPORT_COLUMNS = ["check_name", "violations", "passed"]
 
@@ -47,17 +46,16 @@ def present_when(df: DataFrame, col: str, condition: Column) -> DataFrame:
 
 
 def orphans(
-    child: DataFrame, parent: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    child: DataFrame, parent: DataFrame, key: str
 ) -> DataFrame:
     """Child rows whose key is NULL or has no parent row (exact match)."""
     parent_keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    return child.join(broadcast_if_small(parent_keys, max_broadcast_rows), key, "left_anti")
+    return child.join(parent_keys, key, "left_anti")
 
 
 def with_reference_flags(
     child: DataFrame,
     references: dict[str, tuple[DataFrame, str]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds one boolean column per reference: true when the key has a parent row.
 
@@ -68,7 +66,7 @@ def with_reference_flags(
     out = child
     for flag, (parent, key) in references.items():
         keys = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-        out = out.join(broadcast_if_small(keys, max_broadcast_rows), key, "left")
+        out = out.join(keys, key, "left")
     return out.withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in references})
 
 

@@ -1,40 +1,19 @@
-"""Join helpers that keep broadcasts size-checked.
+"""Joins to dimensions.
 
-A dimension is broadcast only after a bounded count proves it small; beyond
-the bound the join is left to Spark, which plans a shuffle join and, with
-adaptive execution on, splits skewed partitions of the larger side at run
-time (a hot customer or account never lands whole in one task).
+No join is forced: Spark broadcasts a side whose known size is small and otherwise plans a shuffle
+join, whose skewed partitions adaptive execution splits at run time (a hot customer or account never
+lands whole in one task).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count we broadcast.  At a few hundred bytes per row this keeps
-# a broadcast well under the default 8 GB limit and typical executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when df has at most `limit` rows; stops counting past the limit."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks df for broadcast only when a bounded count proves it small."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def left_join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    keys: list[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def left_join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
     """Left equi-join; every matching dimension row yields an output row.
 
     NULL keys never match, so their rows keep NULL attributes.  Repeated
     dimension keys multiply rows, as a relational join does.
     """
-    return fact.join(broadcast_if_small(dim, max_broadcast_rows), keys, "left")
+    return fact.join(dim, keys, "left")

@@ -49,11 +49,12 @@ def scd2_history(dim: DataFrame, updates: DataFrame) -> DataFrame:
     """Type-2 history of every customer: one row per version with its validity.
 
     Versions of a customer (exact-text id, NULL ids left out) are its
-    dimension row, valid from its creation time (the newest such row when
-    the id repeats), and each change of the feed, valid from its update time
-    (one change per time, picked as the type-1 merge picks).  A version is
-    valid until the next one starts; the last is current.  Where a dimension
-    row and a change share a time, the change is the later version.  Finding
+    dimension row (the newest one when the id repeats), and each change of
+    the feed, valid from its update time (one change per time, picked as the
+    type-1 merge picks).  Changes overwrite the dimension, so its row comes
+    before all of them; it is valid from its creation time, or from NULL when
+    the first change is older than that.  A version is valid until the next
+    one starts; the last is current and equals the type-1 row.  Finding
     the next version is an ordered scan that splits a customer with a huge
     change history across tasks.
     """
@@ -71,9 +72,11 @@ def scd2_history(dim: DataFrame, updates: DataFrame) -> DataFrame:
         "_rev_from": F.coalesce(-epoch_micros("valid_from"), F.lit(2 ** 62).cast("long")),
         "_rev_kind": -F.col("kind"),
     })
-    seq = with_previous(versions, ["customer_id"], ["_rev_from", "_rev_kind"], ["valid_from"])
+    seq = with_previous(versions, ["customer_id"], ["_rev_kind", "_rev_from"], ["valid_from"])
     return seq.select(
-        "customer_id", *ATTRIBUTES, "valid_from",
+        "customer_id", *ATTRIBUTES,
+        F.when((F.col("kind") == 1) | ~F.col("has_prev") | (F.col("valid_from") <= F.col("prev_valid_from")), F.col("valid_from"))
+        .alias("valid_from"),
         F.when(F.col("has_prev"), F.col("prev_valid_from")).alias("valid_to"),
         (~F.col("has_prev")).alias("is_current"), "source",
     )

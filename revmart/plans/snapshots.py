@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.functions.revenue import is_annual
-from revmart.operators.joins import broadcast_if_small
 from revmart.operators.periods import (
     MONTH,
     YEAR,
@@ -122,7 +121,7 @@ def cohort_retention(dim: DataFrame, last_month: str = "2025-12") -> DataFrame:
         .unionByName(sizes.select("cohort", F.col("cohort").alias("idx"), F.lit(0).cast("bigint").alias("active")))
     )
     out = expand_running(deltas, ["cohort"], ["active"], -(10 ** 6), last, start_at=F.col("cohort"))
-    return out.join(broadcast_if_small(sizes), "cohort").select(
+    return out.join(sizes, "cohort").select(
         month_key(F.col("cohort")).alias("cohort_month"),
         month_key(F.col("idx")).alias("month_key"),
         F.col("cohort_size").cast("bigint"),

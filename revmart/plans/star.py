@@ -37,7 +37,7 @@ from revmart.functions.revenue import (
     is_annual,
     mrr,
 )
-from revmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, left_join_dimension
+from revmart.operators.joins import left_join_dimension
 
 DATE_COLUMNS = ["start_date", "cancelled_date", "trial_start_date", "trial_end_date"]
 
@@ -160,7 +160,6 @@ def fct_subscription_events(
     dim_subs: DataFrame,
     dim_cust: DataFrame,
     dim_plan: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Start and cancellation events enriched with customer and plan attributes.
 
@@ -169,8 +168,7 @@ def fct_subscription_events(
     and joined once, and each joined row emits one or two events through a
     generator instead of a union of two join trees.
     """
-    fanout = broadcast_if_small(_subscription_fanout(dim_subs), max_broadcast_rows)
-    rows = stg.join(fanout, "subscription_id", "left").select(
+    rows = stg.join(_subscription_fanout(dim_subs), "subscription_id", "left").select(
         *stg.columns,
         F.col("dim_country"),
         F.coalesce(F.col("copies"), F.lit(1)).alias("copies"),
@@ -178,10 +176,10 @@ def fct_subscription_events(
     rows = left_join_dimension(
         rows,
         dim_cust.select("customer_id", F.col("country_code").alias("customer_country"), "customer_segment"),
-        ["customer_id"], max_broadcast_rows,
+        ["customer_id"],
     )
     rows = left_join_dimension(
-        rows, dim_plan.select("plan_id", "plan_tier", "plan_category"), ["plan_id"], max_broadcast_rows,
+        rows, dim_plan.select("plan_id", "plan_tier", "plan_category"), ["plan_id"],
     )
 
     sid = F.col("subscription_id")

@@ -153,7 +153,8 @@ def raw_text_profile(raw: DataFrame) -> DataFrame:
 
     Columns are unpivoted to (column_name, value) and counted per value first,
     so the distinct count is a plain count of groups and a frequent value
-    (such as a blank) is collapsed map-side.
+    (such as a blank) is collapsed map-side.  An empty table still gives a
+    row for each column.
     """
     names = raw.columns
     cells = raw.select(F.inline(F.array(*[
@@ -168,7 +169,8 @@ def raw_text_profile(raw: DataFrame) -> DataFrame:
         F.count("value").cast("bigint").alias("distinct_values"),
         F.max(F.char_length("value")).cast("int").alias("max_length"),
     )
-    return prof
+    columns = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    return columns.join(prof, "column_name", "left").na.fill(0, ["total_rows", "blank_rows", "null_rows", "distinct_values"])
 
 
 def dimension_duplicate_keys(dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -374,9 +374,11 @@ changes AS (
           FROM customer_updates WHERE updated_at IS NOT NULL)
     WHERE rn = 1),
 v AS (SELECT * FROM initial UNION ALL SELECT * FROM changes)
-SELECT customer_id, customer_name, country_code, customer_segment, industry, valid_from,
+SELECT customer_id, customer_name, country_code, customer_segment, industry,
+       CASE WHEN kind = 1 OR lead(kind) OVER w IS NULL OR valid_from <= lead(valid_from) OVER w
+            THEN valid_from END AS valid_from,
        lead(valid_from) OVER w AS valid_to,
        lead(kind) OVER w IS NULL AS is_current, source
 FROM v
-WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from ASC NULLS FIRST, kind ASC)
+WINDOW w AS (PARTITION BY customer_id ORDER BY kind ASC, valid_from ASC NULLS FIRST)
 """

@@ -275,10 +275,6 @@ def approx_subscriptions_by_country_month(loads: DataFrame, rsd: float = 0.01) -
     )
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    """Stacks DataFrames with the same columns by name."""
-    return reduce(DataFrame.unionByName, parts)
-
 
 def vault_mrr_movements(sat: DataFrame) -> DataFrame:
     """Monthly MRR movements from consecutive satellite states of each subscription.

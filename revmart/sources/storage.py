@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-
 
 class EmptyInputError(ValueError):
     """An input file held a header but no data rows."""
@@ -205,23 +203,28 @@ def write_version(df: DataFrame, base: str) -> str:
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest version folder under base, if any."""
-    versions = [d for d in list_dirs(spark, base) if d.startswith("version=")]
-    return f"{base.rstrip('/')}/{versions[-1]}" if versions else None
+    """Path of the newest complete version folder under base, if any.
+
+    A version whose write never finished has no _SUCCESS marker and is passed over.
+    """
+    for name in reversed(list_dirs(spark, base)):
+        path = f"{base.rstrip('/')}/{name}"
+        if name.startswith("version=") and path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def existing_keys(
-    target: DataFrame, source: DataFrame, keys: list[str], max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    target: DataFrame, source: DataFrame, keys: list[str]
 ) -> DataFrame:
     """Keys of the source that the target already holds (SQL equality).
 
-    The source's distinct keys are broadcast when a bounded count proves
-    them small, so the target is only scanned (key columns) and filtered,
-    not shuffled; a large batch falls back to a shuffle join.
+    Where Spark knows the source's distinct keys to be few it broadcasts them,
+    and the target is only scanned (key columns) and filtered.
     """
     not_null = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
     batch_keys = source.select(*keys).where(not_null).distinct()
-    return target.select(*keys).where(not_null).join(broadcast_if_small(batch_keys, max_broadcast_rows), keys, "left_semi")
+    return target.select(*keys).where(not_null).join(batch_keys, keys, "left_semi")
 
 
 def insert_missing(
@@ -294,7 +297,6 @@ def upsert_partitions(
     partition_col: str,
     null_safe: bool = False,
     target_schema: T.StructType | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> None:
     """Replaces target rows that match source keys and inserts the rest.
 
@@ -313,7 +315,7 @@ def upsert_partitions(
     target = read_stored(spark, target_path, target_schema)
     values = touched_partitions(source, partition_col)
     if values is None:
-        touched = broadcast_if_small(source.select(partition_col).distinct(), max_broadcast_rows)
+        touched = source.select(partition_col).distinct()
         in_touched = target.join(touched, partition_col, "left_semi")
     else:
         present = [v for v in values if v is not None]

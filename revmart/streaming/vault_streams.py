@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from revmart.functions.parsing import epoch_micros, money
 from revmart.functions.revenue import hash_key
-from revmart.operators.joins import broadcast_if_small
 from revmart.plans import vault, vault_reports
 from revmart.sources import storage
 from revmart.sources.tables import LOADS_SCHEMA
@@ -258,7 +257,7 @@ def run_load_day_totals_stream(
         records = spark.read.schema(record_schema).parquet(records_path)
         months = storage.touched_partitions(new, "load_month")
         if months is None:
-            month_rows = records.join(broadcast_if_small(new.select("load_month").distinct()), "load_month", "left_semi")
+            month_rows = records.join(new.select("load_month").distinct(), "load_month", "left_semi")
         else:
             month_rows = records.where(F.col("load_month").isin(*months))
         totals = month_rows.groupBy(F.to_date("load_dts").alias("load_date"), "load_month").agg(

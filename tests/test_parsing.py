@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from revmart.functions.parsing import parse_date, parse_int, parse_money, parse_timestamp
+from revmart.functions.parsing import money, parse_date, parse_int, parse_money, parse_timestamp
 from revmart.functions.revenue import annual_price, arr, hash_diff, mrr, vault_event_type
 from revmart.plans import star
 
@@ -94,3 +94,19 @@ def test_blank_as_text_staging_keeps_text(spark):
     row = star.stg_billing_subscriptions(raw, "2025-01-01 00:00:00", blank_as_null=False).first()
     assert row.subscription_id == "" and row.monthly_price_usd == Decimal("0.00")
     assert row.annual_price_usd == Decimal("0.00") and row.cancelled_date == ""
+
+
+def test_money_text_of_any_length_never_fails(spark):
+    texts = [sign + "9" * n + tail for n in range(14, 61) for sign in ("", "-") for tail in ("", ".004", ".5")]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_money("t").alias("m")).collect()
+    for t, m in rows:
+        assert (m is None) == (len(t.lstrip("-").split(".")[0]) > 16), t
+    assert one(spark, parse_money, "0" * 40 + "7.5") == Decimal("7.50")
+    assert one(spark, parse_money, "49.00\n") == Decimal("49.00")
+    assert one(spark, parse_money, "49.00\u0085") is None and one(spark, parse_money, "49.00\u2028") is None
+
+
+def test_amounts_out_of_range_are_null(spark):
+    row = spark.sql("SELECT 1e17D AS a, 1e300D AS b, 12.345D AS c").select(*[money(c).alias(c) for c in "abc"]).first()
+    assert row.a is None and row.b is None and row.c == Decimal("12.35")
+    assert one(spark, lambda v: annual_price(F.lit(""), v), Decimal("9999999999999999.00"), "v decimal(18,2)") is None

@@ -90,7 +90,7 @@ def test_hot_customer_partition_is_split_at_run_time(spark):
                                       ", ".join(f"{c} string" for c in PLAN_COLUMNS))
         m = star_plans.StarModel(raw, customers, plans, "2025-01-01 00:00:00")
         fact = star_plans.fct_subscription_events(
-            m.stg_billing_subscriptions, m.dim_subscriptions, m.dim_customers, m.dim_plans, max_broadcast_rows=0
+            m.stg_billing_subscriptions, m.dim_subscriptions, m.dim_customers, m.dim_plans
         )
         assert len(fact.collect()) == 30000
         final = fact._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,7 @@
 Subpackages:
 
 * functions - Column expressions: strict text parsers, money rounding, revenue rules, hash keys.
-* operators - reusable DataFrame operators: size-checked broadcast joins, data-quality checks,
+* operators - reusable DataFrame operators: dimension joins, data-quality checks,
   period-end snapshots by deltas, skew-safe ordered scans.
 * sources   - landing-table schemas, CSV text I/O, stored tables and merges.
 * plans     - the star and vault models and their reports, with expected-result SQL beside them.

@@ -13,7 +13,7 @@ The count of filled segments less the possible differences is also the least num
 a set shares with any partner.  Most documents share fewer with all others together and are settled by
 one pass.  Only the rest are compared, by their full sets: first with a few sets of each signature's
 group, which joins large groups of copies with few comparisons, then across the groups still apart that
-share signatures.
+share signatures, where two sets must also have one of their rarest shingles in common.
 
 Shingles count as equal when their 54-bit hashes do.  Equal sets are one node and are compared once.
 A null or blank text has no shingles and links with nothing.  Rows that repeat an id share its group.
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.llm.blocks import first_of_equal, mixed, text_blocks
@@ -44,6 +44,8 @@ LEAST_SEGMENTS = 64
 BROADCAST_BYTES = 32 << 20
 #: Sets from which on a signature counts as popular; such signatures are only used where they must be.
 POPULAR_SETS = 16
+#: Size classes for each factor of e in size; a set is only paired with classes that can hold partners.
+SIZE_CLASSES = 16
 #: Masks that put keys, which are hashes, into different orders.
 ORDERS = [int(x) >> 1 for x in mixed(np.arange(1, 8, dtype=np.uint64))]
 
@@ -188,15 +190,13 @@ def _telling(members: DataFrame) -> DataFrame:
     """The members without signatures of one set, and without the popular signatures of the sets that
     can spare them: those that share others with any partner even so.
 
-    needs is the least number of the remaining signatures that a set shares with a partner; full says
-    whether the set has kept all of its signatures.
+    needs is the least number of the remaining signatures that a set shares with a partner.
     """
     sets = members.groupBy("signature").agg(F.count("*").alias("sets")).filter("sets > 1")
     met = stored(members.join(sets, "signature"), "met-signatures")
     popular = met.filter(F.col("sets") > POPULAR_SETS).groupBy("key").agg(F.count("*").alias("popular"))
     met = met.join(popular, "key", "left").withColumn("needs", F.col("least") - F.coalesce("popular", F.lit(0)))
-    met = met.withColumn("full", F.col("popular").isNull() | (F.col("needs") < 1))
-    return met.filter((F.col("sets") <= POPULAR_SETS) | F.col("full")).select("signature", "key", "n", "size", "least", "needs", "full")
+    return met.filter((F.col("sets") <= POPULAR_SETS) | (F.col("needs") < 1)).select("signature", "key", "n", "size", "needs")
 
 
 def _linked(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
@@ -209,6 +209,44 @@ def _linked(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * common >= SIMILAR * union).select("a", "b")
 
 
+def _sets_apart(members: DataFrame, grouped: DataFrame, comparable: DataFrame) -> DataFrame:
+    """key, component, size and shingles of the sets that share enough signatures with other groups."""
+    placed = members.join(grouped.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    placed = stored(placed.select("signature", "key", "component", "size", "needs"), "placed-signatures")
+    several = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    met = placed.join(several.select("signature"), "signature").groupBy("key", "component", "size", "needs").agg(F.count("*").alias("met"))
+    return stored(met.filter("met >= needs").select("key", "component", "size").join(comparable.select("key", "shingles"), "key"), "sets-apart")
+
+
+def _pairs_apart(apart: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets in different groups that may be similar.
+
+    Every set's shingles are put in one order: first those that a single group holds, then by
+    rising number of sets.  The first shingle that two similar sets have in common is followed by all
+    others that they share, so it stands early in both.  A copy whose own edits fill these early
+    places meets no other copy at all, however many there are.
+    """
+    shingles = apart.select("key", "component", "size", F.explode("shingles").alias("shingle"))
+    known = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+    known = known.filter("low <> high").select("shingle", "sets")
+    # rest counts a set's shingles from this one on: the most that it can share with a set it first meets here.
+    rest = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("sets"), F.desc("shingle")))
+    early = shingles.join(known, "shingle").withColumn("rest", rest.cast("long")).filter(f"100 * rest >= {SIMILAR} * size")
+    early = stored(early.select("shingle", "key", "component", "size", "rest"), "early-shingles")
+
+    # Of two groups that meet in a shingle one isn't the largest there, so the largest isn't paired with itself.
+    held = early.groupBy("shingle", "component").agg(F.count("*").alias("sets")).groupBy("shingle")
+    held = held.agg(F.max(F.struct("sets", "component"))["component"].alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
+    size_class = lambda size: F.floor(F.log(size) * SIZE_CLASSES)
+    fewest, most = F.expr(f"({SIMILAR} * size + 99) div 100"), F.expr(f"{100 + SIMILAR} * rest div {SIMILAR} - size")
+    reached = F.explode(F.sequence(size_class(fewest), size_class(most))).alias("size_class")
+    minor = early.join(held, "shingle").filter("component <> largest")
+    minor = minor.select("shingle", reached, F.col("key").alias("a"), F.col("component").alias("component_a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"))
+    met = minor.join(early.withColumn("size_class", size_class(F.col("size"))), ["shingle", "size_class"])
+    met = met.filter(f"component <> component_a and {100 + SIMILAR} * least(rest, rest_a) >= {SIMILAR} * (size + size_a)")
+    return met.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles and component_id, the smallest id that links reach."""
     sets = stored(shingle_sets(docs, id_col, text_col), "shingle-sets")
@@ -226,17 +264,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = stored(_linked(to_hub.select("a", "b"), comparable), "links")
     grouped = connected_components(links)
 
-    # Sets that share a signature but are still in different groups.  All signatures that such a pair
-    # has in common are counted here, so no similar pair is missed.
-    placed = members.join(grouped.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    several = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("signature")
-    apart = stored(placed.join(several, "signature"), "signatures-apart")
-    side = lambda name: apart.select("signature", F.col("key").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("size", "component", "least", "needs", "full")])
-    met = side("a").join(side("b"), "signature").filter("component_a < component_b")
-    met = met.filter(f"100 * size_a >= {SIMILAR} * size_b and 100 * size_b >= {SIMILAR} * size_a")
-    needed = F.expr("if(full_a and full_b, greatest(least_a, least_b), greatest(needs_a, needs_b))")
-    across = met.groupBy("a", "b", needed.alias("needed")).agg(F.count("*").alias("common")).filter("common >= needed")
-    grouped = connected_components(links.unionByName(_linked(across.select("a", "b"), comparable)))
+    apart = _sets_apart(members, grouped, comparable)
+    grouped = connected_components(links.unionByName(_linked(_pairs_apart(apart), comparable)))
 
     nodes = sets.filter("key is not null").groupBy("key").agg(F.min("id").alias("least_id"))
     nodes = nodes.join(grouped.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -11,8 +11,8 @@ that falls short also gives the signatures with one shingle deleted, and if need
 
 The count of filled segments less the possible differences is also the least number of signatures that
 a set shares with any partner.  Most documents share fewer with all others together and are settled by
-one pass.  Only the rest are compared, by their full sets: first with a few sets of each signature's
-group, which joins large groups of copies with few comparisons, then across the groups still apart that
+one pass.  Only the rest are compared, by their full sets: first with a few sets of their signatures'
+groups, which joins large groups of copies with few comparisons, then across the groups still apart that
 share signatures, where two sets must also have one of their rarest shingles in common.
 
 Shingles count as equal when their 54-bit hashes do.  Equal sets are one node and are compared once.
@@ -40,14 +40,12 @@ BANDS = np.unique(np.ceil(2.5 ** np.arange(0, 40))).astype(np.int64)
 #: Shingles in an average segment for the largest sets that a band meets.
 FILL = 2.6
 LEAST_SEGMENTS = 64
-#: Stored size up to which the sets to compare are broadcast; larger ones are shuffled to their pairs.
-BROADCAST_BYTES = 32 << 20
 #: Sets from which on a signature counts as popular; such signatures are only used where they must be.
 POPULAR_SETS = 16
 #: Size classes for each factor of e in size; a set is only paired with classes that can hold partners.
 SIZE_CLASSES = 16
 #: Masks that put keys, which are hashes, into different orders.
-ORDERS = [int(x) >> 1 for x in mixed(np.arange(1, 8, dtype=np.uint64))]
+ORDERS = [int(x) >> 1 for x in mixed(np.arange(1, 3, dtype=np.uint64))]
 
 
 def _differences(size: np.ndarray) -> np.ndarray:
@@ -199,11 +197,26 @@ def _telling(members: DataFrame) -> DataFrame:
     return met.filter((F.col("sets") <= POPULAR_SETS) | (F.col("needs") < 1)).select("signature", "key", "n", "size", "needs")
 
 
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a set and a hub, at most two for each set, which join large groups of copies.
+
+    Hubs of a signature are the set that shares most signatures overall and the first ones in some
+    orders of the keys that are the same everywhere.  A set is compared with the hub that shares most
+    overall, which is the same for most of a large group, and with the one nearest to it.
+    """
+    orders = [F.min(F.struct(F.col("key").bitwiseXOR(F.lit(mask)), "n", "key")) for mask in ORDERS]
+    hubs = F.array(*[F.struct(x["n"].alias("n"), x["key"].alias("key")) for x in (F.max(F.struct("n", "key")), *orders)])
+    group = members.groupBy("signature").agg(hubs.alias("hubs"), F.min("key").alias("low"), F.max("key").alias("high"))
+    hubs = group.filter("low <> high").select("signature", F.explode(F.array_distinct("hubs")).alias("hub"))
+    met = members.join(hubs, "signature").filter("key <> hub.key").groupBy("key", "hub").agg(F.count("*").alias("common"), F.first("needs").alias("needs"))
+    chosen = met.filter("common >= needs").groupBy("key").agg(F.max("hub")["key"].alias("widest"), F.max(F.struct("common", "hub"))["hub"]["key"].alias("nearest"))
+    pairs = chosen.select("key", F.explode(F.array_distinct(F.array("widest", "nearest"))).alias("hub"))
+    return pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
+
+
 def _linked(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
     """The pairs (a, b) of keys whose sets are similar."""
-    size = int(comparable._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    sets = F.broadcast(comparable) if size <= BROADCAST_BYTES else comparable
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
+    side = lambda name: comparable.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * common >= SIMILAR * union).select("a", "b")
@@ -253,15 +266,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     comparable = _comparable(docs, sets, id_col, text_col)
     members = stored(_telling(stored(_members(comparable), "signature-members")), "telling-members")
 
-    # Each signature's group is compared with a few of its sets: the one that shares most signatures
-    # overall, and the first ones in some orders of the keys that are the same everywhere.
-    orders = [F.min(F.col("key").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in ORDERS]
-    group = members.groupBy("signature").agg(F.array(F.max(F.struct("n", "key"))["key"], *orders).alias("hubs"), F.min("key").alias("low"), F.max("key").alias("high"))
-    hubs = group.filter("low <> high").select("signature", F.explode(F.array_distinct("hubs")).alias("b"))
-    to_hub = members.join(hubs, "signature").filter("key <> b").withColumnRenamed("key", "a")
-    # A pair that is passed over here is met again below.
-    to_hub = to_hub.groupBy("a", "b").agg(F.count("*").alias("common"), F.first("needs").alias("needs")).filter("common >= needs")
-    links = stored(_linked(to_hub.select("a", "b"), comparable), "links")
+    links = stored(_linked(_hub_pairs(members), comparable), "links")
     grouped = connected_components(links)
 
     apart = _sets_apart(members, grouped, comparable)

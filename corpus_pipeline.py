@@ -20,8 +20,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with a sufficient quality score."""
-    return quality_classifier.keep_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """The documents with a sufficient quality score.
+
+    It is learned from the whole documents table, as the rules leave hardly any poor examples.
+    """
+    known = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return quality_classifier.keep_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), known=known)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

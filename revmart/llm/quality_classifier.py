@@ -176,7 +176,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def keep_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
-    """The documents whose score reaches THRESHOLD, with all their columns."""
-    model = train(describe(docs, id_col, text_col), labels, id_col, label_col)
+def keep_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", known: DataFrame | None = None) -> DataFrame:
+    """The documents whose score reaches THRESHOLD, with all their columns.
+
+    known holds the documents to learn from where docs lack some of the labelled ones, as after a
+    filter that has removed most poor documents.
+    """
+    model = train(describe(docs if known is None else known, id_col, text_col), labels, id_col, label_col)
     return docs.filter(score_column(model, text_statistics(F.col(text_col))) >= THRESHOLD)

@@ -1,9 +1,10 @@
 """Removal of lines that recur across documents, found as templates of a fixed-depth log tree.
 
 As log parsers do, every line walks a tree of fixed depth: its number of words, then its first three
-words, with words that hold a digit read as a variable field.  Lines of one leaf that agree in at least
-half of their places form the leaf's template, whose other places are variable fields too; a line
-that doesn't fit it is a template of its own.  A template found in three or more documents is dropped
+words, with words that hold a digit read as a variable field.  Lines of one leaf that agree in enough
+of the places behind these words form the leaf's template, whose other places are variable fields too;
+a line that doesn't fit it is a template of its own.  Half of the places are enough in long lines, short
+ones need four in five, and lines of up to seven words must be equal.  A template found in three or more documents is dropped
 from all of them but the one with the smallest id.
 
 Everything is counted by pre-aggregated groups of hashes, so a leaf or a template may hold any share of
@@ -18,13 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmart.llm.blocks import CLASS_OF, DIGIT, WORD_WEIGHT, mixed, text_blocks
 from revmart.llm.work import stored
 
 LEADING_WORDS = 3
+#: Lines with fewer places behind the leading words than this must agree in all of them.
+FREE_PLACES = 5
 MIN_DOCUMENTS = 3
 
 
@@ -58,8 +61,15 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, text_col).mapInArrow(parsed, f"id {kind}, number int, leaf long, line long, words int")
 
 
+def _enough(words: Column) -> Column:
+    """How many places behind the leading words must agree in lines of so many words."""
+    places = words - LEADING_WORDS
+    return F.greatest(F.ceil(places / 2), F.least(F.ceil(places * 4 / 5), F.lit(8)))
+
+
 def _general_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """line and template of the lines that fit the template of a leaf with several lines."""
+    lines = lines.filter(F.col("words") >= LEADING_WORDS + FREE_PLACES)
     distinct = lines.groupBy("leaf", "line").agg(F.min(F.struct("id", "number")).alias("at"), F.first("words").alias("words"))
     several = distinct.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1")
     chosen = stored(distinct.join(several, "leaf").select("leaf", "line", "lines", "words", F.col("at.id").alias("id"), F.col("at.number").alias("number")), "leaf-lines")
@@ -68,11 +78,11 @@ def _general_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str
     words = F.filter(F.split("content", r"[ \t\x0B\f\r]+"), lambda w: w != "")
     word = F.when(F.col("word").rlike("[0-9]"), "0").otherwise(F.col("word"))
     places = chosen.join(texts, ["id", "number"]).select("leaf", "line", "lines", "words", F.posexplode(words).alias("place", "word"))
-    places = stored(places.withColumn("word", F.xxhash64(word)), "leaf-places")
+    places = stored(places.filter(F.col("place") >= LEADING_WORDS).withColumn("word", F.xxhash64(word)), "leaf-places")
     fixed = places.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"), F.first("lines").alias("lines")).filter("2 * n > lines")
     constants = fixed.groupBy("leaf").agg(F.count("*").alias("constants"))
     met = places.join(fixed.select("leaf", "place", "word"), ["leaf", "place", "word"]).groupBy("leaf", "line", "words").agg(F.count("*").alias("met"))
-    return met.join(constants, "leaf").filter("met = constants and 2 * constants >= words").select("line", F.col("leaf").alias("template"))
+    return met.join(constants, "leaf").filter((F.col("met") == F.col("constants")) & (F.col("met") >= _enough(F.col("words")))).select("line", F.col("leaf").alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:

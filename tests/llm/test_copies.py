@@ -113,6 +113,17 @@ def test_recurring_lines_go_from_all_but_the_first_document(spark, odd_docs, no_
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def dropped(spark, texts: list[str]) -> list[int]:
+    """Lines that each text loses."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.dropped_lines for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_short_lines_with_equal_beginnings_stay(spark):
+    ends = ["dog", "house", "long story", "very old song", "rather quiet little town"]
+    assert dropped(spark, [f"It is a {end}\nIt is a {other}" for end, other in zip(ends, "cat tree bird fish lamp".split(), strict=True)]) == [0] * 5
+
+
 def test_shards_have_equal_rows_and_mixture(spark, odd_docs, no_docs):
     sources = ["hot"] * 700 + [f"s{k % 9}" for k in range(300)] + [None] * 50 + [f"only{k}" for k in range(90)]
     docs = spark.createDataFrame([(k, "é" * (k % 7), s) for k, s in enumerate(sources)], "doc_id long, text string, source string")

@@ -4,7 +4,7 @@ As log parsers do, every line walks a tree of fixed depth: its number of words,
 words, with words that hold a digit read as a variable field.  Lines of one leaf that agree in enough
 of the places behind these words form the leaf's template, whose other places are variable fields too;
 a line that doesn't fit it is a template of its own.  Half of the places are enough in long lines, short
-ones need four in five, and lines of up to seven words must be equal.  A template found in three or more documents is dropped
+ones need four in five, and lines of up to seven words must be equal.  A template found in two or more documents is dropped
 from all of them but the one with the smallest id.
 
 Everything is counted by pre-aggregated groups of hashes, so a leaf or a template may hold any share of
@@ -28,7 +28,7 @@ from revmart.llm.work import stored
 LEADING_WORDS = 3
 #: Lines with fewer places behind the leading words than this must agree in all of them.
 FREE_PLACES = 5
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 2
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

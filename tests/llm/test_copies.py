@@ -124,6 +124,11 @@ def test_short_lines_with_equal_beginnings_stay(spark):
     assert dropped(spark, [f"It is a {end}\nIt is a {other}" for end, other in zip(ends, "cat tree bird fish lamp".split(), strict=True)]) == [0] * 5
 
 
+def test_a_line_of_two_documents_stays_in_the_first_only(spark):
+    passage = " ".join(f"passage{'abcdefgh'[k % 8]}" for k in range(60))
+    assert dropped(spark, [f"first\n{passage}", "second", f"third\n{passage}"]) == [0, 0, 1]
+
+
 def test_shards_have_equal_rows_and_mixture(spark, odd_docs, no_docs):
     sources = ["hot"] * 700 + [f"s{k % 9}" for k in range(300)] + [None] * 50 + [f"only{k}" for k in range(90)]
     docs = spark.createDataFrame([(k, "é" * (k % 7), s) for k, s in enumerate(sources)], "doc_id long, text string, source string")

@@ -129,6 +129,16 @@ def test_a_line_of_two_documents_stays_in_the_first_only(spark):
     assert dropped(spark, [f"first\n{passage}", "second", f"third\n{passage}"]) == [0, 0, 1]
 
 
+def test_a_leaf_has_several_templates(spark):
+    draw = random.Random(4)
+    line = lambda: [f"w{''.join(draw.choices('abcdefgh', k=6))}" for _ in range(12)]
+    # Made-up lines that all begin alike: two rare templates among many lines without any.
+    rare = [line(), line()]
+    changed = [[*words[:k], "other", *words[k + 1 :]] for words in rare for k in (2, 7, 11)]
+    texts = [" ".join(["This", "is", "the", *words]) for words in [*(line() for _ in range(60)), *changed]]
+    assert dropped(spark, texts) == [0] * 60 + [0, 1, 1] * 2
+
+
 def test_shards_have_equal_rows_and_mixture(spark, odd_docs, no_docs):
     sources = ["hot"] * 700 + [f"s{k % 9}" for k in range(300)] + [None] * 50 + [f"only{k}" for k in range(90)]
     docs = spark.createDataFrame([(k, "é" * (k % 7), s) for k, s in enumerate(sources)], "doc_id long, text string, source string")

@@ -14,7 +14,7 @@ from all of them but the one with the smallest id.
 
 Everything is counted by pre-aggregated groups of hashes, so a leaf or a template may hold any share of
 the lines.  A null text stays null, blank lines are kept, and a line's repeats within one document count
-once.  Rows that repeat an id count as one document and lose the same lines; rows with a null id are
+once.  Rows that repeat an id count as one document, and each loses the recurring lines of its own text; rows with a null id are
 returned as they are.  An empty table gives an empty result.  All other columns are kept.
 """
 
@@ -44,7 +44,8 @@ def _masked_words(block: Block) -> np.ndarray:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, number, leaf, line (hash of its masked words) and words of every line with words."""
+    """id, version (hash of the text), number, leaf, line (hash of its masked words) and words of every
+    line with words."""
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,15 +62,15 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     leaf[longer] += word[first[longer] + k] * WORD_WEIGHT[k]
                 doc = block.line_doc[lines]
                 columns = [
-                    batch.column(0)[rows].take(pa.array(doc)),
+                    *(batch.column(k)[rows].take(pa.array(doc)) for k in (0, 2)),
                     pa.array((lines - block.first_line[doc]).astype(np.int32)),
                     *(pa.array(mixed(x).view(np.int64)) for x in (leaf, whole)),
                     pa.array(count.astype(np.int32)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "number", "leaf", "line", "words"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "version", "number", "leaf", "line", "words"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(parsed, f"id {kind}, number int, leaf long, line long, words int")
+    return docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(parsed, f"id {kind}, version long, number int, leaf long, line long, words int")
 
 
 def _enough(places: Column) -> Column:
@@ -79,9 +80,9 @@ def _enough(places: Column) -> Column:
 
 def _places(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """line, leaf and the words behind the leading ones of the distinct lines that may have a template."""
-    distinct = lines.filter(F.col("words") >= LEADING_WORDS + FREE_PLACES).groupBy("leaf", "line").agg(F.min(F.struct("id", "number")).alias("at"))
+    distinct = lines.filter(F.col("words") >= LEADING_WORDS + FREE_PLACES).groupBy("leaf", "line").agg(F.min(F.struct("id", "version", "number")).alias("at"))
     several = distinct.groupBy("leaf").agg(F.count("*").alias("lines")).filter("lines > 1")
-    chosen = distinct.join(several, "leaf").groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("at.number", "leaf", "line")).alias("chosen"))
+    chosen = distinct.join(several, "leaf").groupBy("at.id", "at.version").agg(F.collect_list(F.struct("at.number", "leaf", "line")).alias("chosen"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +97,8 @@ def _places(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> Da
                 words = pa.ListArray.from_arrays(np.append(0, end).astype(np.int32), word.view(np.int64))
                 yield pa.RecordBatch.from_arrays([line, leaf, words], ["line", "leaf", "words"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").groupBy("id")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    texts = texts.join(chosen, ["id", "version"]).groupBy("id", "version")
     texts = texts.agg(F.first("text").alias("text"), F.first("chosen").alias("chosen")).select("text", "chosen")
     return texts.mapInArrow(listed, "line long, leaf long, words array<long>")
 
@@ -145,12 +147,12 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """docs without the lines of recurring templates, and dropped_lines, the number of lines gone."""
     lines = stored(_lines(docs, id_col, text_col).filter("id is not null"), "document-lines")
     general = stored(_general_lines(docs, lines, id_col, text_col), "general-lines")
-    named = lines.join(general, "line", "left").select("id", "number", F.coalesce("template", "line").alias("template"))
+    named = lines.join(general, "line", "left").select("id", "version", "number", F.coalesce("template", "line").alias("template"))
     recurring = named.select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("documents"), F.min("id").alias("first_id"))
     gone = named.join(recurring.filter(F.col("documents") >= min_documents), "template").filter("id > first_id")
-    gone = gone.groupBy(F.col("id").alias("losing_id")).agg(F.collect_set("number").alias("gone"))
+    gone = gone.groupBy(F.col("id").alias("losing_id"), "version").agg(F.collect_set("number").alias("gone"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"))
-    rows = rows.join(gone, F.col("own_id") == F.col("losing_id"), "left")
+    rows = rows.join(gone, (F.col("own_id") == F.col("losing_id")) & (F.xxhash64("own_text") == F.col("version")), "left")
     left = F.filter(F.split("own_text", "\n"), lambda _, k: ~F.array_contains("gone", k))
     text = F.when(F.col("gone").isNull(), F.col("own_text")).otherwise(F.array_join(left, "\n"))
     columns = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "dropped_lines"]

@@ -139,6 +139,11 @@ def test_a_leaf_has_several_templates(spark):
     assert dropped(spark, texts) == [0] * 60 + [0, 1, 1] * 2
 
 
+def test_texts_of_one_id_lose_their_own_lines_only(spark):
+    docs = spark.createDataFrame([(1, "common line"), (2, "common line\nfirst own"), (2, "second own\ncommon line")], "doc_id long, text string")
+    assert {r.text for r in line_templates.drop_recurring_lines(docs).collect()} == {"common line", "first own", "second own"}
+
+
 def test_shards_have_equal_rows_and_mixture(spark, odd_docs, no_docs):
     sources = ["hot"] * 700 + [f"s{k % 9}" for k in range(300)] + [None] * 50 + [f"only{k}" for k in range(90)]
     docs = spark.createDataFrame([(k, "é" * (k % 7), s) for k, s in enumerate(sources)], "doc_id long, text string, source string")

@@ -2,8 +2,9 @@
 
 Paragraphs are a text's lines.  A multinomial logistic regression on single words and word pairs tells
 licence families from ordinary paragraphs.  It is trained on licence notices, whole and in parts, and on a
-bounded sample of the corpus.  The sample's other half sets the probability that a family needs: one
-that at most one in a thousand ordinary paragraphs reaches, and 0.5 at least.  Below it a paragraph that is
+bounded sample of the corpus.  All other paragraphs set the probability that a family needs: one that at
+most one in a thousand ordinary ones reaches, and 0.5 at least.  Paragraphs that name a licence or
+rights, or whose word pairs mostly stand in notices, don't count as ordinary.  Below it a paragraph that is
 hardly ordinary either is of "unknown" family.  Findings are confirmed when most of their words stand in one notice of
 their family.
 
@@ -28,11 +29,14 @@ from revmart.llm.work import stored
 
 #: Documents whose paragraphs stand for ordinary text in training.
 SAMPLE_DOCUMENTS = 1000
-#: Share of the sample's paragraphs beyond which a word is too common to tell a licence.
+#: Share of the ordinary paragraphs beyond which a word is too common to tell a licence.
 COMMON = 0.005
 FALSE_ALARMS = 0.001
 MIN_PROBABILITY = 0.5
 CONFIRMED = 0.6
+#: Word pairs of notices that a paragraph without telling words needs to count as one.
+QUOTED_PAIRS = 3
+TELLING = ("license", "licensed", "copyright", "reserved")
 FAMILIES = ["none", *LICENSE_NOTICES]
 
 
@@ -58,17 +62,36 @@ def _notices(spark: SparkSession) -> DataFrame:
     return rows.select("label", _words(F.col("text")).alias("words"))
 
 
+def _with_hits(paragraphs: DataFrame, terms: list[str]) -> DataFrame:
+    """paragraphs with hits, their distinct terms that notices use, and ordinary, false for notices."""
+    held = F.array_distinct(F.filter(_terms(F.col("words")), lambda t: t.isin(terms)))
+    pairs = F.size(F.filter("hits", lambda t: F.contains(t, F.lit(" "))))
+    quoted = (pairs >= QUOTED_PAIRS) & (pairs >= CONFIRMED * (F.size("words") - 1))
+    telling = F.arrays_overlap("words", F.array(*map(F.lit, TELLING)))
+    return paragraphs.withColumn("hits", held).withColumn("ordinary", ~telling & ~quoted & (F.size("words") > 0))
+
+
 class LicenseModel:
-    """The trained classifier with its features and the probability that a finding needs."""
+    """The trained classifier with its features, the terms of all notices, the number of ordinary
+    paragraphs and those (id, paragraph) that it was trained on."""
 
-    def __init__(self, features: list[str], classifier: LogisticRegressionModel, least: float) -> None:
-        self.features, self.classifier, self.least = features, classifier, least
+    def __init__(self, features: list[str], classifier: LogisticRegressionModel, terms: list[str], ordinary: int, seen: DataFrame) -> None:
+        self.features, self.classifier, self.terms, self.ordinary, self.seen = features, classifier, terms, ordinary, seen
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """rows (words and any more) with the probability of each family."""
         counted = _vectors(rows.withColumn("terms", _terms(F.col("words"))), self.features)
         return self.classifier.transform(counted).withColumn("chances", vector_to_array("probability")).select(*rows.columns, "chances")
 
+    def least(self, scored: DataFrame) -> float:
+        """The probability that a finding needs, from all scored paragraphs that are hardly ordinary."""
+        alarms = _with_hits(scored, self.terms).filter("ordinary").join(self.seen, ["id", "paragraph"], "left_anti").select("probability")
+        allowed, found = FALSE_ALARMS * (self.ordinary - self.seen.count()), alarms.count()
+        if found <= allowed:
+            return MIN_PROBABILITY
+        reached = alarms.agg(F.percentile_approx("probability", 1 - max(allowed, 0) / found, 10000)).first()[0]
+        return max(MIN_PROBABILITY, reached)
+
 
 def _vectors(rows: DataFrame, features: list[str]) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(features, inputCol="terms", outputCol="counts", binary=True).transform(rows)
@@ -78,32 +101,28 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Li
     """Learns families from notices and ordinary text from a sample of docs."""
     spark = docs.sparkSession
     notices = _notices(spark)
-    chosen = docs.select(id_col, text_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
-    # A notice in the sample must not count as ordinary: its paragraph names a licence or rights.
-    telling = F.arrays_overlap("words", F.array(*map(F.lit, ("license", "licensed", "copyright", "reserved"))))
-    ordinary = stored(_paragraphs(chosen, id_col, text_col).filter(~telling & (F.size("words") > 0)), "ordinary-paragraphs")
-    total = ordinary.count()
-    terms = notices.select(F.explode(_terms(F.col("words"))).alias("term")).distinct()
-    common = ordinary.select(F.explode(F.array_distinct(_terms(F.col("words")))).alias("term")).groupBy("term").count()
-    common = common.filter(F.col("count") > COMMON * total)
-    short = F.length("term") < 3
-    features = sorted(r.term for r in terms.join(common, "term", "left_anti").filter(~short).collect())
+    terms = [r.term for r in notices.select(F.explode(_terms(F.col("words"))).alias("term")).distinct().collect()]
+    # The empty term stands in every ordinary paragraph and so counts them.
+    held = _with_hits(_paragraphs(docs, id_col, text_col), terms).filter("ordinary")
+    counts = held.select(F.explode(F.concat("hits", F.array(F.lit("")))).alias("term")).groupBy("term").count().collect()
+    known = {r.term: r["count"] for r in counts}
+    total = known.get("", 0)
+    features = sorted(t for t in terms if len(t) > 2 and known.get(t, 0) <= COMMON * total)
 
     # Parts of notices teach the fit to know them when they are cut or quoted.
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - 5, F.lit(1)), F.lit(3)))
     parts = notices.select("label", "words", start.alias("start")).select("label", F.slice("words", F.col("start"), F.lit(8)).alias("words"))
+    chosen = docs.select(id_col, text_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
     half = F.pmod(F.xxhash64("id", "paragraph"), F.lit(2)) == 0
-    plain = ordinary.filter(half).select(F.lit(0.0).alias("label"), "words").limit(5000)
+    sample = _with_hits(_paragraphs(chosen, id_col, text_col), terms).filter(F.col("ordinary") & half)
+    sample = stored(sample.select("id", "paragraph", "words").limit(5000), "ordinary-paragraphs")
+    plain = sample.select(F.lit(0.0).alias("label"), "words")
     empty = spark.range(20).select(F.lit(0.0).alias("label"), F.array(F.lit("none")).alias("words"))
     rows = reduce(DataFrame.unionByName, [notices, parts, plain, empty]).withColumn("terms", _terms(F.col("words")))
     weights = rows.groupBy("label").agg((1 / F.count("*")).alias("weight"))
     training = stored(rows.join(F.broadcast(weights), "label").select("label", "weight", "terms"), "license-training").coalesce(1)
     fit = LogisticRegression(labelCol="label", featuresCol="counts", weightCol="weight", regParam=0.002, elasticNetParam=0.0, maxIter=50, family="multinomial")
-    model = LicenseModel(features, fit.fit(_vectors(training, features)), MIN_PROBABILITY)
-    alarm = model.probabilities(ordinary.filter(~half)).select(F.array_max(F.slice("chances", 2, len(FAMILIES))).alias("chance"))
-    reached = alarm.agg(F.percentile_approx("chance", 1 - FALSE_ALARMS, 10000)).first()[0]
-    model.least = max(MIN_PROBABILITY, reached or 0.0)
-    return model
+    return LicenseModel(features, fit.fit(_vectors(training, features)), terms, total, sample.select("id", "paragraph"))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,12 +135,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     families = F.slice("chances", 2, len(FAMILIES))
     best = F.array_position(families, F.array_max(families)).cast("int")
     scored = scored.select("id", "paragraph", "words", best.alias("best"), F.array_max(families).alias("probability"))
+    scored = stored(scored, "license-candidates")
     name = F.element_at(F.array(*map(F.lit, FAMILIES[1:])), F.col("best"))
     alike = F.lit(0.0)
     for label, texts in enumerate(LICENSE_NOTICES.values(), 1):
         shares = [F.size(F.array_intersect("words", _words(F.lit(t)))) / F.size(F.array_distinct("words")) for t in texts]
         alike = F.when(F.col("best") == label, F.greatest(*shares)).otherwise(alike)
-    sure = F.col("probability") >= model.least
+    sure = F.col("probability") >= model.least(scored)
     return scored.select(
         "id", "paragraph", F.when(sure, name).otherwise("unknown").alias("family"), "probability",
         alike.alias("similarity"), (sure & (alike >= CONFIRMED)).alias("confirmed"),

@@ -91,3 +91,13 @@ def test_licence_notices_are_named(spark, labelled, odd_docs, no_docs):
     assert all(found[1000 + k].confirmed and found[1000 + k].paragraph == 1 for k in range(4))
     assert not any(r.confirmed for k, r in found.items() if k < 1000)
     assert license_scan.scan(odd_docs).filter("confirmed").count() == license_scan.scan(no_docs).count() == 0
+
+
+def test_frequent_licence_notices_without_telling_words_are_found(spark, labelled):
+    quotes = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    ]
+    docs = labelled[0].unionByName(spark.createDataFrame([(1000 + k, quotes[k % 2]) for k in range(200)], "doc_id long, text string"))
+    found = {r.id: r.family for r in license_scan.scan(docs).filter("confirmed").collect()}
+    assert found == {1000 + k: ("MIT", "BSD")[k % 2] for k in range(200)}

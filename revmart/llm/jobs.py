@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.llm import exact_dedup, license_scan, line_templates, ngram_join, packing, quality_classifier, quality_rules, sentencepiece_codec, sharding, token_counts
+from revmart.llm import exact_dedup, license_scan, line_templates, ngram_join, packing, quality_classifier, quality_rules, sentencepiece_codec, sharding, token_alignment, token_counts
 
 TOKEN_LIMIT = 512
 SHARDS = 24
@@ -86,3 +86,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies."""
     return ngram_join.near_duplicate_groups(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how common its links are."""
+    found = token_alignment.alignment_counts(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")

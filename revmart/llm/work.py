@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from revmart.sources.storage import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """df written once as Parquet in the shared checkpoint folder and read back.
 
     It cuts the lineage: a lost executor costs a re-read, not the steps before, and a result that
     several steps use is computed once.  The files stay until the folder is cleaned.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,8 +29,9 @@ from revmart.llm.work import stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
-#: Text chunks whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_CHUNKS = 1_500_000
+#: Bytes of text chunks and their ids that a Python worker remembers (about ten times that in memory);
+#: the memory is emptied when full.
+REMEMBERED_BYTES = 8 << 20
 #: The split pattern of this family of vocabularies.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -46,7 +47,11 @@ class ChunkIds:
 
     def __init__(self, path: str) -> None:
         self.path, self.merges = path, Merges(path, word_end="</w>")
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
+        self.known_bytes = 0
 
     @classmethod
     def of(cls, path: str) -> ChunkIds:
@@ -75,13 +80,15 @@ class ChunkIds:
         whole = {k: t for k, t in enumerate(texts) if "<|" in t}  # may hold a special string
         plain = ("" if k in whole else unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for k, t in enumerate(texts))
         chunks = [t.replace("\n", " ").split(" ") for t in plain]
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known = {"": b""}
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.forget()
         new = list(set().union(*chunks).difference(self.known))
         words = [(c,) if c.isalpha() else WORD.findall(c) for c in new]
         distinct = list(set().union(*words))
         found = dict(zip(distinct, self.encode_words(distinct), strict=True))
-        self.known.update((c, found[w[0]] if len(w) == 1 else b"".join(map(found.__getitem__, w))) for c, w in zip(new, words, strict=True))
+        ids = [found[w[0]] if len(w) == 1 else b"".join(map(found.__getitem__, w)) for w in words]
+        self.known.update(zip(new, ids, strict=True))
+        self.known_bytes += sum(map(len, new)) + sum(map(len, ids))
         out = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
         if whole:
             for k, ids in zip(whole, self.by_library(list(whole.values())), strict=True):

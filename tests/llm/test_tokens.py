@@ -67,3 +67,12 @@ def test_best_fit_takes_the_tightest_open_sequence():
         room[k:k + 1] = [(room[k] if fits else 100) - size]
         bins.append(k)
     assert len(set(packing.best_fit(lengths, 100)[0])) == len(room)
+
+
+def test_remembered_chunks_stay_under_their_limit(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 4000)
+    chunks = packing.ChunkIds(vocabulary("word_bpe_49k.json"))
+    for k in range(50):
+        text = " ".join(f"w{j}x" for j in range(40 * k, 40 * k + 40))
+        assert chunks.ids([text]) == chunks.by_library([text])
+        assert sum(len(c) + len(ids) for c, ids in chunks.known.items()) == chunks.known_bytes < 6000

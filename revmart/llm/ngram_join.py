@@ -44,6 +44,12 @@ LEAST_SEGMENTS = 64
 POPULAR_SETS = 16
 #: Size classes for each factor of e in size; a set is only paired with classes that can hold partners.
 SIZE_CLASSES = 16
+#: Texts whose signatures are counted together before the shuffle.
+SIGNED_TEXTS = 2500
+#: Bits of the filter that picks the texts of comparable sets (16 MB for every executor, whatever the corpus).
+FILTER_BITS = 1 << 27
+#: Where the filter takes its two places from in a key, which is a hash.
+FILTER_SHIFTS = (0, 32)
 #: Masks that put keys, which are hashes, into different orders.
 ORDERS = [int(x) >> 1 for x in mixed(np.arange(1, 3, dtype=np.uint64))]
 
@@ -120,7 +126,7 @@ def _may_link(docs: DataFrame, text_col: str) -> DataFrame:
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part.slice(k, SIGNED_TEXTS) for part in batches for k in range(0, len(part), SIGNED_TEXTS)):
             parts = []
             for _, block in text_blocks(batch.column(0), lower=True):
                 values, size = block.shingle_sets()
@@ -152,21 +158,51 @@ def _may_link(docs: DataFrame, text_col: str) -> DataFrame:
     return counted.filter("n >= least").select("key", "n")
 
 
-def _comparable(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """key, n (shared signatures) and shingles of each distinct set that may have a partner."""
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A Bloom filter of keys: every key has its two bits set, most other keys don't.
+
+    The bits are combined on the executors; the driver gets FILTER_BITS at most.
+    """
+    bit = F.explode(F.array(*[F.shiftrightunsigned("key", shift).bitwiseAND(FILTER_BITS - 1) for shift in FILTER_SHIFTS]))
+    words = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+    words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+    found = np.zeros(FILTER_BITS >> 6, np.int64)
+    found[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return found
+
+
+def _maybe_in(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Marks the keys that the filter can't rule out."""
+    out = np.ones(len(keys), bool)
+    for shift in FILTER_SHIFTS:
+        bit = (keys.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & (FILTER_BITS - 1)
+        out &= found[bit >> 6] >> (bit & 63) & 1 > 0
+    return out
+
+
+def _comparable(docs: DataFrame, text_col: str) -> DataFrame:
+    """key, n (shared signatures) and shingles of each distinct set that may have a partner.
+
+    Shingles are made again where the texts are read and leave there for keys in the filter only, once
+    for each batch; the join by key then drops the few that the filter let through.
+    """
     few = stored(_may_link(docs, text_col), "shared-signatures")
-    one = stored(sets.join(few, "key").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n")), "comparable-ids")
+    wanted = docs.sparkSession.sparkContext.broadcast(_key_filter(few))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, block in text_blocks(batch.column(2), lower=True):
+            seen = np.zeros(0, np.int64)
+            for _, block in text_blocks(batch.column(0), lower=True):
                 values, size = block.shingle_sets()
-                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(size)).astype(np.int32), values.view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], batch.column(1)[rows], lists], ["key", "n", "shingles"])
+                keys = _keys(values, size)
+                chosen = (size > 0) & _maybe_in(wanted.value, keys) & first_of_equal(keys.view(np.uint64)) & ~np.isin(keys, seen)
+                seen = np.append(seen, keys[chosen])
+                ends = np.append(0, np.cumsum(size[chosen])).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, values[np.repeat(chosen, size)].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen]), lists], ["key", "shingles"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(one, "id").select("key", "n", "text")
-    found = texts.mapInArrow(listed, "key long, n long, shingles array<long>")
-    return stored(found.dropDuplicates(["key"]), "comparable-sets")
+    found = docs.select(text_col).mapInArrow(listed, "key long, shingles array<long>")
+    return stored(found.join(few, "key").dropDuplicates(["key"]).select("key", "n", "shingles"), "comparable-sets")
 
 
 def _members(comparable: DataFrame) -> DataFrame:
@@ -263,7 +299,7 @@ def _pairs_apart(apart: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles and component_id, the smallest id that links reach."""
     sets = stored(shingle_sets(docs, id_col, text_col), "shingle-sets")
-    comparable = _comparable(docs, sets, id_col, text_col)
+    comparable = _comparable(docs, text_col)
     members = stored(_telling(stored(_members(comparable), "signature-members")), "telling-members")
 
     links = stored(_linked(_hub_pairs(members), comparable), "links")

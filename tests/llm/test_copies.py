@@ -83,6 +83,18 @@ def test_near_copies_equal_brute_force(spark, odd_docs, no_docs):
     assert ngram_join.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_near_copies_with_repeated_and_null_ids(spark):
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join(words), " ".join([*words, "end"]), " ".join(reversed(words)), " ".join([*reversed(words), "end"])]
+    # The first id has two unlike texts; the second text's only near copies have no id or another one.
+    rows = [(1, texts[0]), (1, texts[2]), (5, texts[1]), (None, texts[3]), (7, "of its own")]
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id or 0, r.n_shingles, r.component_id) for r in found) == [(0, 37, 1), (1, 36, 1), (1, 36, 1), (5, 37, 1), (7, 1, 7)]
+    alone = [(None, texts[0]), (None, texts[1]), (3, texts[1])]
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(alone, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [3] * 3
+
+
 def test_similar_sets_always_share_enough_signatures():
     draw = np.random.default_rng(7)
     for size in [*range(1, 40), 60, 100, 333, 1500]:

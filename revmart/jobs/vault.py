@@ -136,6 +136,18 @@ def vault_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return vault_store.run_vault_load(spark, landing(spark, source_dir), f"{run}/warehouse", "load-1")
 
 
+def vault_mart_replace(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """What readers find in the ARR mart before, after a failed, and after a successful replacement."""
+    run = storage.new_run_dir(spark, "vault_mart")
+    return vault_store.replace_mart_through_failure(spark, landing(spark, source_dir), f"{run}/warehouse", cutoff)
+
+
+def vault_seed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Creates the vault's namespaces and typed tables and reloads the raw one from the landing rows."""
+    run = storage.new_run_dir(spark, "vault_seed")
+    return vault_store.reload_raw(spark, landing(spark, source_dir), f"{run}/warehouse")
+
+
 def vault_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stops the stored vault job at every step in turn, resumes it, and compares the tables."""
     run = storage.new_run_dir(spark, "vault_resume")

@@ -9,7 +9,9 @@ Layout under a warehouse folder (namespaces are folders):
     vault/fct_subscription_events          upserted on (id, event date, event
                                            type), stored by event month; only
                                            months the batch touches are rewritten
-    mart/mart_arr                          replaced from the fact
+    mart/mart_arr                          replaced from the fact in one step
+    raw/billing_subscriptions              load records, stored by load month and
+                                           reloaded in one step
 
 Every step reads the tables the previous steps wrote, so lineage is cut at
 each table and a lost executor only repeats the current step.  Steps record
@@ -22,6 +24,7 @@ waits for both.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ from pyspark.sql import types as T
 from revmart.operators.sequences import with_previous
 from revmart.plans import vault, vault_reports
 from revmart.sources import storage
+from revmart.sources.published import PublishedTable
+from revmart.sources.tables import LOADS_SCHEMA
 
 BATCH_COL = "load_batch"
 
@@ -63,8 +68,17 @@ FACT_SCHEMA = T.StructType([
     T.StructField("arr_amount", T.DecimalType(18, 2)),
     T.StructField("is_churn", T.BooleanType()),
     T.StructField("is_new_business", T.BooleanType()),
+    T.StructField(BATCH_COL, T.StringType()),
     T.StructField("event_month", T.IntegerType()),
 ])
+MART_SCHEMA = T.StructType([
+    T.StructField("year_key", T.IntegerType()),
+    T.StructField("plan_key", T.StringType()),
+    T.StructField("country_code", T.StringType()),
+    T.StructField("arr", T.DecimalType(28, 2)),
+    T.StructField("active_annual_subscriptions", T.LongType()),
+])
+RAW_SCHEMA = T.StructType([*[LOADS_SCHEMA[c] for c in vault.STAGING_COLUMNS], T.StructField("load_month", T.IntegerType())])
 
 
 class JobStopped(RuntimeError):
@@ -81,7 +95,7 @@ class VaultWarehouse:
         self.sat = f"{self.root}/vault/sat_subscription_status"
         self.fact = f"{self.root}/vault/fct_subscription_events"
         self.mart = f"{self.root}/mart/mart_arr"
-        self.raw = f"{self.root}/raw"
+        self.raw = f"{self.root}/raw/billing_subscriptions"
 
     def progress(self, batch_id: str, step: str) -> str:
         return f"{self.root}/_progress/{batch_id}/{step}.done"
@@ -92,11 +106,26 @@ class VaultWarehouse:
 
 def ensure_tables(spark: SparkSession, wh: VaultWarehouse) -> None:
     """Creates the namespaces and empty typed tables that are missing."""
+    for namespace in ("raw", "vault", "mart"):
+        storage.ensure_folder(spark, f"{wh.root}/{namespace}")
     storage.ensure_table(spark, wh.hub, HUB_SCHEMA)
     storage.ensure_table(spark, wh.sat, SAT_SCHEMA, ["load_month"])
     storage.ensure_table(spark, wh.fact, FACT_SCHEMA, ["event_month"])
-    if not storage.path_exists(spark, wh.raw):
-        storage.write_marker(spark, f"{wh.raw}/_namespace", "raw")
+    PublishedTable(spark, wh.raw).ensure(RAW_SCHEMA, ["load_month"])
+    PublishedTable(spark, wh.mart).ensure(MART_SCHEMA)
+
+
+def reload_raw(spark: SparkSession, landing: DataFrame, warehouse: str) -> DataFrame:
+    """Replaces all rows of the raw table by the landing rows and returns them as stored.
+
+    Values pass unchanged, without the arrival time.  The table is created if it is missing; its columns
+    and types never follow the input.
+    """
+    wh = VaultWarehouse(warehouse)
+    ensure_tables(spark, wh)
+    raw = PublishedTable(spark, wh.raw)
+    raw.replace(landing.withColumn("load_month", storage.month_of("load_dts")), ["load_month"])
+    return raw.read().select(*vault.STAGING_COLUMNS)
 
 
 def read_hub(spark: SparkSession, wh: VaultWarehouse) -> DataFrame:
@@ -116,7 +145,7 @@ def read_fact(spark: SparkSession, wh: VaultWarehouse) -> DataFrame:
 
 def read_mart(spark: SparkSession, wh: VaultWarehouse) -> DataFrame:
     """The stored ARR mart."""
-    return spark.read.parquet(wh.mart).select(*vault.MART_COLUMNS)
+    return PublishedTable(spark, wh.mart).read()
 
 
 def _load_staging(spark: SparkSession, wh: VaultWarehouse, landing: DataFrame, batch_id: str) -> None:
@@ -175,18 +204,56 @@ def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str, changes_on
 
 
 def _load_fact(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
-    """Upsert with NULL-equal keys, rewriting only the event months touched."""
+    """Upsert by plain key equality, rewriting only the event months touched."""
     stg = spark.read.parquet(wh.staging)
     candidates = wh.scratch(batch_id, "fact_candidates")
-    storage.replace_table(vault.vault_fact(stg).withColumn("event_month", storage.month_of("event_date")), candidates)
+    rows = vault.vault_fact(stg).withColumns({BATCH_COL: F.lit(batch_id), "event_month": storage.month_of("event_date")})
+    storage.replace_table(rows, candidates)
     source = spark.read.parquet(candidates)
     storage.upsert_partitions(
-        spark, wh.fact, source, vault.FACT_KEYS, "event_month", null_safe=True, target_schema=FACT_SCHEMA,
+        spark, wh.fact, source, vault.FACT_KEYS, "event_month", target_schema=FACT_SCHEMA, batch=(BATCH_COL, batch_id),
     )
 
 
 def _load_mart(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
-    storage.replace_table(vault.vault_mart_arr(read_fact(spark, wh)), wh.mart)
+    PublishedTable(spark, wh.mart).replace(vault.vault_mart_arr(read_fact(spark, wh)))
+
+
+WRITE_BROKEN_OFF = "the write of the mart was broken off"
+
+
+def _breaking_off(rows: DataFrame) -> DataFrame:
+    """The rows, and behind them one that makes the task fail that has written them."""
+    first, *rest = rows.schema.fields
+    broken = rows.sparkSession.range(1).select(
+        F.raise_error(F.lit(WRITE_BROKEN_OFF)).cast(first.dataType).alias(first.name),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest],
+    )
+    return rows.unionByName(broken).coalesce(1)  # a mart has one row per year, plan and country
+
+
+def replace_mart_through_failure(spark: SparkSession, landing: DataFrame, warehouse: str, cutoff: str) -> DataFrame:
+    """Publishes the mart of the rows that arrived before cutoff, then replaces it by that of all rows.
+
+    The first attempt to replace it fails in the middle of its write, the second one succeeds.  Returns what
+    readers find after each phase: 'published', 'after_failure' and 'after_retry'.
+    """
+    wh = VaultWarehouse(warehouse)
+    table = PublishedTable(spark, wh.mart).ensure(MART_SCHEMA)
+    mart = lambda loads: vault.vault_mart_arr(vault.vault_fact(vault.vault_staging(loads)))
+    table.replace(mart(landing.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"))))
+    found = {"published": table.read()}
+    try:
+        table.replace(_breaking_off(mart(landing)))
+    except Exception as failure:
+        if WRITE_BROKEN_OFF not in str(failure):
+            raise
+    else:
+        raise RuntimeError("the rehearsed failure didn't occur")
+    found["after_failure"] = table.read()
+    table.replace(mart(landing))
+    found["after_retry"] = table.read()
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(phase).alias("phase"), "*") for phase, rows in found.items()])
 
 
 def run_vault_load(
@@ -277,15 +344,13 @@ def resume_after_stop(spark: SparkSession, landing: DataFrame, work_dir: str) ->
 def validate_landing(spark: SparkSession, landing: DataFrame, warehouse: str, batch_id: str) -> DataFrame:
     """Splits a landing batch into a quarantine table and the rows passed on.
 
-    Broken rows go to quarantine/batch=<id> with one row per broken rule;
-    rows that break none go to valid/batch=<id>, ready for staging.  Both are
-    replaced when the same batch runs again.  Returns the quarantine rows.
+    Broken rows go to quarantine/batch=<id> with one row per broken rule, replaced when
+    the same batch runs again; rows that break none are staged.  Returns the quarantine rows.
     """
     wh = VaultWarehouse(warehouse)
     quarantine = f"{wh.root}/quarantine/batch={batch_id}"
-    valid = f"{wh.root}/valid/batch={batch_id}"
     storage.replace_table(vault_reports.vault_invalid_rows(landing), quarantine)
-    storage.replace_table(vault_reports.vault_valid_rows(landing), valid)
+    storage.replace_table(vault.vault_staging(vault_reports.vault_valid_rows(landing)), wh.staging)
     return spark.read.parquet(quarantine)
 
 

@@ -69,6 +69,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in path; [] when path is missing."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Creates a folder, such as a namespace of tables, if it is missing."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Creates a small marker file (progress records for resumable jobs)."""
     fs, jpath = _fs(spark, path)
@@ -295,8 +309,8 @@ def upsert_partitions(
     source: DataFrame,
     keys: list[str],
     partition_col: str,
-    null_safe: bool = False,
     target_schema: T.StructType | None = None,
+    batch: tuple[str, str] | None = None,
 ) -> None:
     """Replaces target rows that match source keys and inserts the rest.
 
@@ -306,9 +320,10 @@ def upsert_partitions(
     scan is pruned to those folders.  Spark writes the new files to a job
     staging folder and swaps the touched partitions in only when the job
     commits, after every read of the old files has finished, so a failed run
-    leaves the table as it was and a rerun gives the same result.  Keys match
-    with SQL equality (NULL never matches) or, with null_safe, NULL equal to
-    NULL.  The partition value must be a function of the key, so a row never
+    leaves the table as it was.  Keys match with SQL equality, so a row whose key
+    has a NULL part is added by every batch.  batch (column, value) names the
+    batch that the source rows carry: rows that an earlier attempt of the same batch
+    stored are replaced, so a repeated attempt gives the same result.  The partition value must be a function of the key, so a row never
     moves between partitions.  The source is read several times; pass a
     stored table, not an expensive query.
     """
@@ -323,11 +338,10 @@ def upsert_partitions(
         if len(present) < len(values):
             cond = cond | F.col(partition_col).isNull()
         in_touched = target.where(cond)
+    if batch:
+        in_touched = in_touched.where(~F.col(batch[0]).eqNullSafe(F.lit(batch[1])))
     src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    if null_safe:
-        cond = reduce(lambda a, b: a & b, [in_touched[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys])
-    else:
-        cond = reduce(lambda a, b: a & b, [in_touched[k] == src_keys[f"_k_{k}"] for k in keys])
+    cond = reduce(lambda a, b: a & b, [in_touched[k] == src_keys[f"_k_{k}"] for k in keys])
     kept = in_touched.join(src_keys, cond, "left_anti")
     merged = kept.unionByName(source.select(*target.columns))
     (for_partitioned_write(merged, [partition_col]).write.mode("overwrite")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from revmart.jobs import vault_store as vs
 from revmart.jobs.star_build import run_star_build
-from revmart.plans import vault
+from revmart.plans import vault, vault_reports
 from revmart.sources import storage
+from revmart.sources.published import PublishedTable
 from revmart.sources.tables import LOADS_SCHEMA, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
 
 
@@ -95,3 +97,57 @@ def test_satellite_changes_only(spark, scratch):
     kept = sorted((r.load_dts, r.status) for r in vs.read_sat(spark, changes).collect())
     assert kept == [(t - dt.timedelta(days=5), "cancelled"), (t, "active"),
                     (t + dt.timedelta(days=2), "cancelled")]
+
+
+def test_second_load_adds_only_rows_with_null_key_parts(spark, scratch, odd_dir):
+    landing = read_table(spark, odd_dir, "raw_subscription_loads")
+    wh = vs.VaultWarehouse(f"{scratch}/wh")
+    vs.run_vault_load(spark, landing, wh.root, "one")
+    hub, sat, fact, mart = (reader(spark, wh).collect() for reader in (vs.read_hub, vs.read_sat, vs.read_fact, vs.read_mart))
+    # The second load stops behind the fact's write and resumes, which must not add its rows twice.
+    with pytest.raises(vs.JobStopped):
+        vs.run_vault_load(spark, landing, wh.root, "two", stop_at=("fact", "written"))
+    vs.run_vault_load(spark, landing, wh.root, "two")
+    rows = lambda found: Counter(map(tuple, found))
+    assert rows(vs.read_hub(spark, wh).collect()) == rows(hub) and rows(vs.read_mart(spark, wh).collect()) == rows(mart)
+    assert rows(vs.read_sat(spark, wh).collect()) - rows(sat) == rows(r for r in sat if r.load_dts is None)
+    untyped = rows(r for r in fact if r.event_type is None)
+    assert untyped and rows(vs.read_fact(spark, wh).collect()) == rows(fact) + untyped
+
+
+def test_a_failed_replacement_leaves_the_old_mart(spark, scratch, odd_dir):
+    landing = read_table(spark, odd_dir, "raw_subscription_loads")
+    rows = vs.replace_mart_through_failure(spark, landing, f"{scratch}/wh", "2024-01-01 00:00:00").collect()
+    phase = lambda name: Counter(tuple(r)[1:] for r in rows if r.phase == name)
+    mart = lambda loads: Counter(map(tuple, vault.vault_mart_arr(vault.vault_fact(vault.vault_staging(loads))).collect()))
+    assert phase("published") == phase("after_failure") == mart(landing.where("ingested_at < timestamp_ntz '2024-01-01'"))
+    assert phase("after_retry") == mart(landing) != phase("published")
+    nothing = vs.replace_mart_through_failure(spark, landing.limit(0), f"{scratch}/none", "2024-01-01 00:00:00")
+    assert nothing.count() == 0
+
+
+def test_readers_keep_their_version_and_types(spark, scratch):
+    table = PublishedTable(spark, f"{scratch}/t").ensure(spark.createDataFrame([], "k string, v double, m int").schema, ["m"])
+    assert table.read().count() == 0
+    table.replace(spark.createDataFrame([(1, "2.5", 7), (2, None, None)], "k int, v string, m int"), ["m"])
+    before = table.read()
+    table.replace(spark.createDataFrame([("x", 1, 8)], "k string, v int, m int"), ["m"])
+    assert sorted(map(tuple, before.collect())) == [("1", 2.5, 7), ("2", None, None)]
+    assert list(map(tuple, table.read().collect())) == [("x", 1.0, 8)]
+    assert table.ensure(spark.createDataFrame([], "other int").schema).read().count() == 1
+
+
+def test_raw_table_holds_the_last_reload_only(spark, scratch, odd_dir):
+    landing = read_table(spark, odd_dir, "raw_subscription_loads")
+    want = lambda loads: Counter(map(tuple, loads.select(*vault.STAGING_COLUMNS).collect()))
+    for loads in (landing, landing, landing.where("hash(subscription_id) % 2 = 0")):
+        stored = vs.reload_raw(spark, loads, f"{scratch}/wh")
+        assert Counter(map(tuple, stored.collect())) == want(loads)
+        assert dict(stored.dtypes)["mrr_amount"] == "double" and dict(stored.dtypes)["load_dts"] == "timestamp_ntz"
+
+
+def test_only_valid_rows_are_staged(spark, scratch, odd_dir):
+    landing = read_table(spark, odd_dir, "raw_subscription_loads")
+    vs.validate_landing(spark, landing, f"{scratch}/wh", "b1")
+    staged = spark.read.parquet(vs.VaultWarehouse(f"{scratch}/wh").staging)
+    assert same(staged, vault.vault_staging(vault_reports.vault_valid_rows(landing))) and 0 < staged.count() < landing.count()

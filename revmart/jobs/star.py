@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revmart.jobs import customers as customer_jobs
 from revmart.jobs import star_build
-from revmart.plans import customers, quality, snapshots, star_reports
+from revmart.plans import customers, dashboard, quality, snapshots, star_reports
 from revmart.sources import storage
 from revmart.plans.star import StarModel
 from revmart.sources.tables import CUSTOMER_UPDATES, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
@@ -239,3 +239,14 @@ def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of the customer dimension from the change feed."""
     m = star_model(spark, source_dir)
     return customers.scd2_history(m.dim_customers, read_table(spark, source_dir, CUSTOMER_UPDATES))
+
+
+def revenue_dashboard_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked subscriptions, MRR and ARR for every slice and subtotal that the dashboard shows."""
+    return dashboard.revenue_dashboard_feed(star_model(spark, source_dir).fct_subscription_events)
+
+
+def revenue_summary_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly booked revenue by the country and segment that customers had when they subscribed."""
+    updates = read_table(spark, source_dir, CUSTOMER_UPDATES)
+    return dashboard.revenue_summary_as_was(star_model(spark, source_dir).fct_subscription_events, updates)

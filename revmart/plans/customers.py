@@ -12,8 +12,8 @@ ATTRIBUTES = ["customer_name", "country_code", "customer_segment", "industry"]
 MERGED_COLUMNS = ["customer_id", *ATTRIBUTES, "updated_at"]
 
 
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """Per customer, the newest change (a full image of the attributes).
+def latest_changes(updates: DataFrame, keys: tuple[str, ...] | list[str] = ("customer_id",)) -> DataFrame:
+    """Per customer (or other keys), the newest change (a full image of the attributes).
 
     Newest is the greatest updated_at, ties to the greatest change_source,
     then country, segment, industry and name (NULL lowest).  Changes without
@@ -22,9 +22,9 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     changes is never gathered in one place.
     """
     order = ["updated_at", "change_source", "country_code", "customer_segment", "industry", "customer_name"]
-    return updates.where(F.col("updated_at").isNotNull()).groupBy("customer_id").agg(
+    return updates.where(F.col("updated_at").isNotNull()).groupBy(*keys).agg(
         F.max(F.struct(*order)).alias("c")
-    ).select("customer_id", *[F.col(f"c.{a}").alias(a) for a in ATTRIBUTES], F.col("c.updated_at").alias("updated_at"))
+    ).select(*keys, *[F.col(f"c.{a}").alias(a) for a in ATTRIBUTES], F.col("c.updated_at").alias("updated_at"))
 
 
 def scd1_merge(dim: DataFrame, updates: DataFrame) -> DataFrame:

@@ -142,6 +142,12 @@ def vault_mart_replace(spark: SparkSession, source_dir: str, cutoff: str = "2025
     return vault_store.replace_mart_through_failure(spark, landing(spark, source_dir), f"{run}/warehouse", cutoff)
 
 
+def vault_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the vault job once per landing day and reports what each run added, replaced and left."""
+    run = storage.new_run_dir(spark, "vault_daily")
+    return vault_store.run_daily_loads(spark, landing(spark, source_dir), f"{run}/warehouse")
+
+
 def vault_seed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Creates the vault's namespaces and typed tables and reloads the raw one from the landing rows."""
     run = storage.new_run_dir(spark, "vault_seed")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revmart.operators.sequences import with_previous
-from revmart.plans import vault, vault_reports
+from revmart.plans import vault, vault_replay, vault_reports
 from revmart.sources import storage
 from revmart.sources.published import PublishedTable
 from revmart.sources.tables import LOADS_SCHEMA
@@ -307,6 +307,40 @@ def run_vault_load(
     return read_mart(spark, wh)
 
 
+def run_daily_loads(spark: SparkSession, landing: DataFrame, warehouse: str) -> DataFrame:
+    """Loads the landing rows day by day into a new warehouse and returns one report row per day.
+
+    The tables are written once, as they stand after the last day; each row carries the day that wrote it
+    as its batch.  So later loads can go on from there, and the report counts what is stored.
+    """
+    wh = VaultWarehouse(warehouse)
+    ensure_tables(spark, wh)
+    staged_path, writes_path = wh.scratch("daily", "staged"), wh.scratch("daily", "fact_writes")
+    storage.replace_table(vault_replay.staged_batches(landing), staged_path)
+    staged = spark.read.parquet(staged_path)
+    storage.replace_table(vault_replay.fact_batches(staged), writes_path)
+    writes = spark.read.parquet(writes_path)
+
+    batch = F.col(vault_replay.BATCH).cast("string")
+    tables = {
+        wh.hub: (vault_replay.hub_batches(staged), None, None),
+        wh.sat: (vault_replay.satellite_batches(staged), "load_month", "load_dts"),
+        wh.fact: (vault_replay.fact_after_last(writes), "event_month", "event_date"),
+    }
+    for path, (rows, month, time) in tables.items():
+        rows = rows.withColumn(BATCH_COL, batch).drop(vault_replay.BATCH)
+        if month:
+            rows = rows.withColumn(month, storage.month_of(time))
+        storage.replace_table(rows, path, [month] if month else [])
+    _load_mart(spark, wh, "daily")
+
+    added = lambda path: spark.read.schema(f"{BATCH_COL} string").parquet(path).select(F.col(BATCH_COL).cast("date").alias(vault_replay.BATCH))
+    report = PublishedTable(spark, f"{wh.root}/mart/load_report")
+    rows = vault_replay.daily_report(landing, added(wh.hub), added(wh.sat), writes)
+    report.ensure(rows.schema).replace(rows)
+    return report.read()
+
+
 STOP_POINTS = [
     ("staging", "written"), ("hub", "recorded"), ("satellite", "written"),
     ("satellite", "recorded"), ("fact", "written"), ("mart", "written"),

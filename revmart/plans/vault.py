@@ -54,7 +54,8 @@ def hub_first_load(stg: DataFrame, extra_order: list[str] = ()) -> DataFrame:
     """One row per id: earliest non-NULL load time and the smallest source at it.
 
     With no load time at all the smallest source is taken.  extra_order puts
-    columns ahead of the load time in the choice (the replay uses the batch).
+    columns ahead of the load time in the choice and behind the others in the
+    result (the replay uses the batch).
     """
     best = F.min(F.struct(
         *[F.col(c) for c in extra_order],
@@ -67,6 +68,7 @@ def hub_first_load(stg: DataFrame, extra_order: list[str] = ()) -> DataFrame:
         F.col("subscription_id").alias("subscription_bk"),
         F.col("first.load_dts").alias("load_dts"),
         F.col("first.record_source").alias("record_source"),
+        *[F.col(f"first.{c}").alias(c) for c in extra_order],
     )
 
 

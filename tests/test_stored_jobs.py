@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from revmart.jobs import vault_store as vs
 from revmart.jobs.star_build import run_star_build
-from revmart.plans import vault, vault_reports
+from revmart.plans import vault, vault_replay, vault_reports
 from revmart.sources import storage
 from revmart.sources.published import PublishedTable
 from revmart.sources.tables import LOADS_SCHEMA, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
@@ -151,3 +152,32 @@ def test_only_valid_rows_are_staged(spark, scratch, odd_dir):
     vs.validate_landing(spark, landing, f"{scratch}/wh", "b1")
     staged = spark.read.parquet(vs.VaultWarehouse(f"{scratch}/wh").staging)
     assert same(staged, vault.vault_staging(vault_reports.vault_valid_rows(landing))) and 0 < staged.count() < landing.count()
+
+
+def test_daily_report_equals_loading_each_day(spark, scratch, odd_dir):
+    landing = read_table(spark, odd_dir, "raw_subscription_loads")
+    report = vs.run_daily_loads(spark, landing, f"{scratch}/wh").collect()
+    wh = vs.VaultWarehouse(f"{scratch}/wh")
+    rows = lambda found: Counter(map(tuple, found.collect()))
+    stored = [reader(spark, wh) for reader in (vs.read_hub, vs.read_sat, vs.read_fact, vs.read_mart)]
+    replayed = [replay(landing) for replay in (vault_replay.replay_hub, vault_replay.replay_satellite, vault_replay.replay_fact)]
+    assert [rows(t) for t in stored] == [*map(rows, replayed), rows(vault.vault_mart_arr(replayed[2]))]
+
+    # The same upserts, one day after another in plain Python.
+    writes = vault_replay.fact_batches(vault_replay.staged_batches(landing)).collect()
+    landed = Counter(r.ingested_at.date() for r in landing.collect())
+    assert sorted(r.batch_date for r in report) == sorted(landed)
+    fact, untyped = {}, Decimal(0)
+    for r in sorted(report, key=lambda r: r.batch_date):
+        added = replaced = 0
+        for w in (w for w in writes if w.batch_date == r.batch_date):
+            arr = w.arr_amount if w.is_churn is False and w.arr_amount is not None else Decimal(0)
+            key = (w.subscription_id, w.event_date, w.event_type)
+            if w.event_type is None:
+                added, untyped = added + 1, untyped + arr
+            else:
+                added, replaced = added + (key not in fact), replaced + (key in fact)
+                fact[key] = arr
+        assert (r.landed_rows, r.fact_added, r.fact_replaced, r.mart_arr_usd) == (landed[r.batch_date], added, replaced, sum(fact.values()) + untyped)
+    sums = [sum(r[name] for r in report) for name in ("hub_added", "satellite_added", "fact_added")]
+    assert sums == [t.count() for t in stored[:3]]

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revmart.jobs import vault_store
-from revmart.plans import vault, vault_replay, vault_reports
+from revmart.plans import vault, vault_replay, vault_reports, vault_revenue
 from revmart.sources import storage
-from revmart.sources.tables import SUBSCRIPTION_LOADS, read_table
+from revmart.sources.tables import PLAN_CHANGE_LOADS, PLAN_PRICES, SUBSCRIPTION_LOADS, read_table
 
 
 def landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,3 +163,32 @@ def vault_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
 def vault_mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, expansion, contraction and churned MRR per month from the satellite history."""
     return vault_reports.vault_mrr_movements(sat_subscription_status(spark, source_dir))
+
+
+def all_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load records of billing and of the customer portal, which keep subscriptions of their own."""
+    return landing(spark, source_dir).unionByName(read_table(spark, source_dir, PLAN_CHANGE_LOADS))
+
+
+def vault_mrr_restatement(
+    spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
+) -> DataFrame:
+    """Month-end MRR as known when each month closed, against the figure known now."""
+    return vault_revenue.mrr_restatement(landing(spark, source_dir), first_month, last_month)
+
+
+def net_revenue_retention(
+    spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
+) -> DataFrame:
+    """Expansion, contraction and churn of each monthly cohort against its starting MRR."""
+    return vault_revenue.net_revenue_retention(all_loads(spark, source_dir), first_month, last_month)
+
+
+def vault_list_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR of active subscriptions against the list price in force, by plan and billing cycle."""
+    return vault_revenue.list_price_variance(all_loads(spark, source_dir), read_table(spark, source_dir, PLAN_PRICES))
+
+
+def vault_plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan and price changes of every subscription, with plan and MRR before and after."""
+    return vault_revenue.plan_changes(all_loads(spark, source_dir))

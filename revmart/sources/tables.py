@@ -13,6 +13,8 @@ RAW_SUBSCRIPTIONS = "raw_billing_subscriptions"
 RAW_CUSTOMERS = "raw_customers"
 RAW_PLANS = "raw_plans"
 SUBSCRIPTION_LOADS = "raw_subscription_loads"
+PLAN_CHANGE_LOADS = "raw_plan_change_loads"
+PLAN_PRICES = "plan_price_list"
 CUSTOMER_UPDATES = "customer_updates"
 
 # Column lists of the three star exports, in file order.

@@ -118,14 +118,15 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str], require_rows: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str], require_rows: bool = True, line_breaks: bool = True) -> DataFrame:
     """Reads headed CSV with a fixed column list, every column as text.
 
     A blank field reads as '' (the exports never hold NULL).  With
-    require_rows, a file holding only a header is rejected.
+    require_rows, a file holding only a header is rejected.  One task reads a whole
+    file, as fields may hold line breaks; where none does, line_breaks=False lets many tasks share a large file.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", line_breaks).schema(schema).csv(path)
     df = df.na.fill("", subset=columns)
     if require_rows and df.isEmpty():
         raise EmptyInputError(f"{path} has no data rows")
@@ -187,6 +188,18 @@ def write_by_month(df: DataFrame, path: str, time_col: str, month_col: str, mode
     for_partitioned_write(out, [month_col]).write.mode(mode).partitionBy(month_col).parquet(path)
 
 
+def stored_months(spark: SparkSession, path: str, month_col: str) -> list[int]:
+    """Months that a table stored by month has folders for (rows without a month aside)."""
+    values = [name.removeprefix(f"{month_col}=") for name in list_dirs(spark, path)]
+    return [int(v) for v in values if v.isdecimal()]
+
+
+def replace_months(df: DataFrame, path: str, month_col: str) -> None:
+    """Replaces the months that df has rows of, and leaves the other months' files alone."""
+    (for_partitioned_write(df, [month_col]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(path))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Iterable[str] = ()) -> None:
     """Creates an empty typed table when none exists (namespaces are folders)."""
     if path_exists(spark, path):

@@ -45,6 +45,11 @@ def changes_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/changes"
 
 
+def batch_path(out_dir: str, batch_id: int) -> str:
+    """Folder of one batch's changes."""
+    return f"{changes_path(out_dir)}/{BATCH_ID}={batch_id}"
+
+
 def checkpoint_path(out_dir: str) -> str:
     """Folder of the stream's checkpoint."""
     return f"{out_dir.rstrip('/')}/_checkpoint"
@@ -92,7 +97,7 @@ def log_writer(out_dir: str, partition_by: Iterable[str] = ()) -> Callable[[Data
     parts = list(partition_by)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{changes_path(out_dir)}/{BATCH_ID}={batch_id}"
+        path = batch_path(out_dir, batch_id)
         writer = storage.for_partitioned_write(batch, parts).write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)

@@ -132,20 +132,37 @@ def run_fact_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ):
-    """Fact rows stored by event month; the newest load time wins whenever it arrives."""
+    """The fact, stored by event month; the newest load time wins whenever it arrives.
+
+    Each batch logs its changes and then rebuilds the months that they touch from the log.  So a batch that
+    is repeated after a failure, even in the middle of a write, leaves the same table.
+    """
+    log = changelog.log_writer(out_dir, ["event_month"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        log(batch, batch_id)
+        months = storage.stored_months(spark, changelog.batch_path(out_dir, batch_id), "event_month")
+        if months:
+            changes = changelog.read_log(spark, out_dir, FACT_STATE_SCHEMA).where(F.col("event_month").isin(*months))
+            storage.replace_months(changelog.latest_per_key(changes, vault.FACT_KEYS), fact_path(out_dir), "event_month")
+
     stream = _staged(changelog.landing_stream(spark, landing_dir, max_files_per_trigger))
     state = vault.latest_candidate(vault.fact_candidates(stream), vault.FACT_KEYS).withColumn(
         "event_month", storage.month_of("event_date")
     )
-    changelog.run_until_caught_up(
-        state, out_dir, changelog.log_writer(out_dir, ["event_month"]), state_partitions=state_partitions
-    )
+    changelog.run_until_caught_up(state, out_dir, merge, state_partitions=state_partitions)
+
+
+def fact_path(out_dir: str) -> str:
+    """Folder of the stored fact."""
+    return f"{out_dir.rstrip('/')}/fact"
 
 
 def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     """The event fact as the stream has built it so far."""
-    log = changelog.read_log(spark, out_dir, FACT_STATE_SCHEMA)
-    return changelog.latest_per_key(log, vault.FACT_KEYS).select(*vault.FACT_COLUMNS)
+    if not storage.list_dirs(spark, fact_path(out_dir)):
+        return spark.createDataFrame([], FACT_STATE_SCHEMA).select(*vault.FACT_COLUMNS)
+    return spark.read.schema(FACT_STATE_SCHEMA).parquet(fact_path(out_dir)).select(*vault.FACT_COLUMNS)
 
 
 # De-duplicated landing records: first arrival of each distinct record.
@@ -250,24 +267,18 @@ def run_load_day_totals_stream(
     ])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("load_month", storage.month_of("load_dts"))
-        storage.for_partitioned_write(new, ["load_month"]).write.mode("overwrite").partitionBy(
-            "load_month"
-        ).parquet(f"{records_path}/{changelog.BATCH_ID}={batch_id}")
-        records = spark.read.schema(record_schema).parquet(records_path)
-        months = storage.touched_partitions(new, "load_month")
-        if months is None:
-            month_rows = records.join(new.select("load_month").distinct(), "load_month", "left_semi")
-        else:
-            month_rows = records.where(F.col("load_month").isin(*months))
+        new_path = f"{records_path}/{changelog.BATCH_ID}={batch_id}"
+        storage.replace_table(batch.withColumn("load_month", storage.month_of("load_dts")), new_path, ["load_month"])
+        months = storage.stored_months(spark, new_path, "load_month")
+        if not months:
+            return
+        month_rows = spark.read.schema(record_schema).parquet(records_path).where(F.col("load_month").isin(*months))
         totals = month_rows.groupBy(F.to_date("load_dts").alias("load_date"), "load_month").agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct("subscription_id").alias("subscriptions"),
             F.sum("mrr_amount").alias("mrr_usd"),
         ).select(*TOTALS_SCHEMA.fieldNames())
-        storage.for_partitioned_write(totals, ["load_month"]).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("load_month").parquet(totals_path)
+        storage.replace_months(totals, totals_path, "load_month")
 
     stream = changelog.landing_stream(spark, landing_dir, max_files_per_trigger).where(
         F.col("load_dts").isNotNull()

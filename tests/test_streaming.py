@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +105,18 @@ def test_compaction_keeps_the_current_table(spark, scratch, landing):
     assert same(vs.read_fact(spark, out), vault.vault_fact(vault.vault_staging(df)))
     changelog.compact(spark, out, vs.FACT_STATE_SCHEMA, vault.FACT_KEYS)
     assert same(vs.read_fact(spark, out), vault.vault_fact(vault.vault_staging(df)))
+
+
+def test_a_damaged_month_is_rebuilt_when_its_batch_runs_again(spark, scratch, landing):
+    df, path, chunks = landing
+    out = f"{scratch}/fact"
+    write_files(spark, path, chunks)
+    vs.run_fact_stream(spark, path, out, 4)
+    stored = spark.read.parquet(vs.fact_path(out))
+    assert stored.count() == vault.vault_fact(vault.vault_staging(df)).count()
+    # A stop in the middle of the write: the month is empty and the batch isn't committed yet.
+    shutil.rmtree(f"{vs.fact_path(out)}/event_month=202312")
+    for name in ("0", ".0.crc"):
+        os.remove(f"{out}/_checkpoint/commits/{name}")
+    vs.run_fact_stream(spark, path, out, 4)
+    assert same(vs.read_fact(spark, out), vault.vault_fact(vault.vault_staging(df)))

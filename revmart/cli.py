@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     sb.add_argument("--export", required=True)
     sb.add_argument("--loaded-at", default=None, help="run-wide load time, YYYY-MM-DD HH:MM:SS")
 
+    sb.add_argument("--no-line-breaks", action="store_true", help="no field holds a line break, so large files can be split")
+
     vl = sub.add_parser("vault-load", help="load a landing folder into the stored vault")
     vl.add_argument("--landing", required=True)
     vl.add_argument("--warehouse", required=True)
@@ -60,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "star-build":
         result = run_star_build(spark, args.subscriptions, args.customers, args.plans,
-                                args.warehouse, args.export, args.loaded_at)
+                                args.warehouse, args.export, args.loaded_at, not args.no_line_breaks)
         result.report.show(truncate=False)
         return 0 if result.passed else 1
     if args.command == "vault-load":

@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from revmart.jobs import customers as customer_jobs
-from revmart.jobs import star_build
-from revmart.plans import customers, dashboard, quality, snapshots, star_reports
+from revmart.jobs import star_build, star_clean
+from revmart.plans import customers, dashboard, quality, recognition, snapshots, star_reports
 from revmart.sources import storage
 from revmart.plans.star import StarModel
 from revmart.sources.tables import CUSTOMER_UPDATES, RAW_CUSTOMERS, RAW_PLANS, RAW_SUBSCRIPTIONS, read_table
@@ -250,3 +250,18 @@ def revenue_summary_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly booked revenue by the country and segment that customers had when they subscribed."""
     updates = read_table(spark, source_dir, CUSTOMER_UPDATES)
     return dashboard.revenue_summary_as_was(star_model(spark, source_dir).fct_subscription_events, updates)
+
+
+def revenue_recognition_monthly(
+    spark: SparkSession, source_dir: str, first_month: str = "2021-01", last_month: str = "2025-12"
+) -> DataFrame:
+    """Billed, recognised and deferred revenue per month; annual bills are earned over twelve months."""
+    return recognition.revenue_recognition_monthly(star_model(spark, source_dir).dim_subscriptions, first_month, last_month)
+
+
+def star_clean_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue from clean rows only, published once all sixteen assertions pass."""
+    raw = [read_table(spark, source_dir, name) for name in (RAW_SUBSCRIPTIONS, RAW_CUSTOMERS, RAW_PLANS)]
+    warehouse = f"{storage.new_run_dir(spark, 'star_clean')}/warehouse"
+    star_clean.publish_clean_star(spark, *raw, warehouse)
+    return star_clean.read_clean_star(spark, warehouse, "mart_revenue_summary")

@@ -12,6 +12,7 @@ line exits with status 1).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,60 +30,73 @@ class StarBuild:
     passed: bool
 
 
-def run_star_build(
+def store_star(
     spark: SparkSession,
-    subscriptions_csv: str,
-    customers_csv: str,
-    plans_csv: str,
+    raw_subscriptions: DataFrame,
+    raw_customers: DataFrame,
+    raw_plans: DataFrame,
     warehouse: str,
-    export_dir: str,
     loaded_at: dt.datetime | str | None = None,
-) -> StarBuild:
-    """Runs the whole CSV star job; see the module docstring."""
+    summarise: Callable[[DataFrame], DataFrame] = star.mart_revenue_summary,
+) -> dict[str, DataFrame]:
+    """Writes the nine star tables, each from the stored ones before it; independent tables at the same time."""
     if loaded_at is None:
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    raw_subs = storage.read_csv_text(spark, subscriptions_csv, RAW_SUBSCRIPTION_COLUMNS)
-    raw_cust = storage.read_csv_text(spark, customers_csv, RAW_CUSTOMER_COLUMNS)
-    raw_plan = storage.read_csv_text(spark, plans_csv, RAW_PLAN_COLUMNS)
-
-    paths: dict[str, str] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{warehouse.rstrip('/')}/{name}"
         storage.replace_table(df, path)
-        paths[name] = path
         return spark.read.parquet(path)
 
-    def store_all(pool: ThreadPoolExecutor, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Writes independent tables as concurrent Spark jobs."""
-        futures = {name: pool.submit(store, name, df) for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
-
     with ThreadPoolExecutor(max_workers=4) as pool:
-        stored = store_all(pool, {
-            "stg_billing_subscriptions": star.stg_billing_subscriptions(raw_subs, loaded_at),
-            "stg_customers": star.stg_customers(raw_cust, loaded_at),
-            "stg_plans": star.stg_plans(raw_plan, loaded_at),
+        def store_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            futures = {name: pool.submit(store, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+        stored = store_all({
+            "stg_billing_subscriptions": star.stg_billing_subscriptions(raw_subscriptions, loaded_at),
+            "stg_customers": star.stg_customers(raw_customers, loaded_at),
+            "stg_plans": star.stg_plans(raw_plans, loaded_at),
         })
-        stored |= store_all(pool, {
+        stored |= store_all({
             "dim_subscriptions": star.dim_subscriptions(stored["stg_billing_subscriptions"]),
             "dim_customers": star.dim_customers(stored["stg_customers"]),
             "dim_plans": star.dim_plans(stored["stg_plans"]),
         })
-        fct = store("fct_subscription_events", star.fct_subscription_events(
+        fct = stored["fct_subscription_events"] = store("fct_subscription_events", star.fct_subscription_events(
             stored["stg_billing_subscriptions"], stored["dim_subscriptions"],
             stored["dim_customers"], stored["dim_plans"],
         ))
-        stored["fct_subscription_events"] = fct
-        stored |= store_all(pool, {"mart_arr": star.mart_arr(fct), "mart_revenue_summary": star.mart_revenue_summary(fct)})
-        exports = [pool.submit(storage.export_csv, df, f"{export_dir.rstrip('/')}/{name}")
-                   for name, df in stored.items()]
+        return stored | store_all({"mart_arr": star.mart_arr(fct), "mart_revenue_summary": summarise(fct)})
+
+
+def run_star_build(
+    spark: SparkSession,
+    subscriptions_csv: str,
+    customers_csv: str,
+    plans_csv: str,
+    warehouse: str,
+    export_dir: str,
+    loaded_at: dt.datetime | str | None = None,
+    line_breaks: bool = True,
+) -> StarBuild:
+    """Runs the whole CSV star job; see the module docstring.
+
+    With line_breaks=False no field may hold a line break, and many tasks share each large file.
+    """
+    raw = [storage.read_csv_text(spark, path, columns, line_breaks=line_breaks) for path, columns in (
+        (subscriptions_csv, RAW_SUBSCRIPTION_COLUMNS), (customers_csv, RAW_CUSTOMER_COLUMNS), (plans_csv, RAW_PLAN_COLUMNS),
+    )]
+    stored = store_star(spark, *raw, warehouse, loaded_at)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        exports = [pool.submit(storage.export_csv, df, f"{export_dir.rstrip('/')}/{name}") for name, df in stored.items()]
         for f in exports:
             f.result()
 
-    report = store("quality_report", quality.quality_report(stored))
-    passed = report.where("NOT passed").isEmpty()
-    return StarBuild(paths, report, passed)
+    paths = {name: f"{warehouse.rstrip('/')}/{name}" for name in [*stored, "quality_report"]}
+    storage.replace_table(quality.quality_report(stored), paths["quality_report"])
+    report = spark.read.parquet(paths["quality_report"])
+    return StarBuild(paths, report, report.where("NOT passed").isEmpty())
 
 
 def csv_round_trip(spark: SparkSession, table: DataFrame, work_dir: str) -> DataFrame:

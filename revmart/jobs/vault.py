@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmart.jobs import vault_store
+from revmart.jobs import satellite_upgrade, vault_store
 from revmart.plans import vault, vault_replay, vault_reports, vault_revenue
 from revmart.sources import storage
 from revmart.sources.tables import PLAN_CHANGE_LOADS, PLAN_PRICES, SUBSCRIPTION_LOADS, read_table
@@ -154,6 +154,12 @@ def vault_seed(spark: SparkSession, source_dir: str) -> DataFrame:
     return vault_store.reload_raw(spark, landing(spark, source_dir), f"{run}/warehouse")
 
 
+def vault_satellite_upgrade(spark: SparkSession, source_dir: str, cutoff: str = "2024-03-01 00:00:00") -> DataFrame:
+    """The satellite after billing columns were added to its stored history and later loads went on."""
+    run = storage.new_run_dir(spark, "satellite_upgrade")
+    return satellite_upgrade.upgrade_satellite(spark, landing(spark, source_dir), f"{run}/satellite", cutoff)
+
+
 def vault_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stops the stored vault job at every step in turn, resumes it, and compares the tables."""
     run = storage.new_run_dir(spark, "vault_resume")

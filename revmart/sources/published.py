@@ -24,6 +24,19 @@ from pyspark.sql import types as T
 from revmart.sources import storage
 
 
+def in_force(spark: SparkSession, path: str) -> str | None:
+    """Name of the version that readers of a folder follow."""
+    last = max(storage.list_files(spark, f"{path.rstrip('/')}/published"), default=None)
+    return last and last.split("-")[1]
+
+
+def put_in_force(spark: SparkSession, path: str, name: str) -> None:
+    """Makes readers follow a complete version from now on."""
+    markers = f"{path.rstrip('/')}/published"
+    last = max(storage.list_files(spark, markers), default="0-")
+    storage.write_marker(spark, f"{markers}/{int(last.split('-')[0]) + 1:012d}-{name}")
+
+
 class PublishedTable:
     """A table whose definition outlives every reload of its rows."""
 
@@ -34,7 +47,7 @@ class PublishedTable:
         """Creates the empty table if it is missing; an existing one keeps its definition and rows."""
         if not storage.path_exists(self.spark, f"{self.path}/definition/_SUCCESS"):
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path}/definition")
-        if self._in_force() is None:
+        if in_force(self.spark, self.path) is None:
             self.replace(self.spark.createDataFrame([], self.schema), partition_by)
         return self
 
@@ -47,16 +60,11 @@ class PublishedTable:
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         name = uuid.uuid4().hex
         storage.replace_table(typed, f"{self.path}/versions/{name}", partition_by)
-        last = self._in_force()
-        number = int(last.split("-")[0]) + 1 if last else 1
-        storage.write_marker(self.spark, f"{self.path}/published/{number:012d}-{name}")
+        put_in_force(self.spark, self.path, name)
 
     def read(self) -> DataFrame:
         """The rows in force now."""
-        last = self._in_force()
-        if last is None:
+        name = in_force(self.spark, self.path)
+        if name is None:
             raise FileNotFoundError(f"{self.path} holds no published table")
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{last.split('-')[1]}")
-
-    def _in_force(self) -> str | None:
-        return max(storage.list_files(self.spark, f"{self.path}/published"), default=None)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/versions/{name}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from collections import Counter
 from decimal import Decimal
@@ -10,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from revmart.jobs import satellite_upgrade
 from revmart.jobs import vault_store as vs
 from revmart.jobs.star_build import run_star_build
 from revmart.plans import vault, vault_replay, vault_reports
@@ -181,3 +183,34 @@ def test_daily_report_equals_loading_each_day(spark, scratch, odd_dir):
         assert (r.landed_rows, r.fact_added, r.fact_replaced, r.mart_arr_usd) == (landed[r.batch_date], added, replaced, sum(fact.values()) + untyped)
     sums = [sum(r[name] for r in report) for name in ("hub_added", "satellite_added", "fact_added")]
     assert sums == [t.count() for t in stored[:3]]
+
+
+def test_columns_are_added_to_a_satellite_with_history(spark, scratch, odd_dir):
+    landing = read_table(spark, odd_dir, "raw_subscription_loads")
+    found = satellite_upgrade.upgrade_satellite(spark, landing, f"{scratch}/sat", "2024-03-01 00:00:00").collect()
+    early = landing.where("ingested_at < timestamp_ntz '2024-03-01'")
+    rows = lambda loads: vault.satellite_rows(vault.vault_staging(loads)).collect()
+    want, stored = Counter(), set()
+    for r in rows(early):
+        text = "|".join(str(v) for v in (r.status, r.mrr_amount) if v is not None)
+        want[(*r[:2], hashlib.sha256(text.encode()).hexdigest(), *r[3:7], None, None)] += 1
+        stored.add((r.subscription_hk, r.load_dts))
+    want.update(tuple(r) for r in rows(landing.exceptAll(early)) if r.load_dts is None or (r.subscription_hk, r.load_dts) not in stored)
+    assert Counter(map(tuple, found)) == want and 0 < len(stored) < len(found)
+
+    table = satellite_upgrade.GrowingSatellite(spark, f"{scratch}/sat")
+    table.add_columns(satellite_upgrade.BILLING_COLUMNS)  # an upgraded table stays as it is
+    assert Counter(map(tuple, table.read().select(*vault.SAT_COLUMNS).collect())) == want
+
+
+def test_large_csv_files_are_shared_by_tasks(spark, scratch, sf0001):
+    table = read_table(spark, sf0001, RAW_PLANS).crossJoin(spark.range(300).select()).coalesce(1)
+    storage.write_csv_text(table, f"{scratch}/csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, split = (storage.read_csv_text(spark, f"{scratch}/csv", table.columns, line_breaks=kept) for kept in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert same(whole, split) and split.count() == table.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revmart.jobs import satellite_upgrade, vault_store
-from revmart.plans import vault, vault_replay, vault_reports, vault_revenue
+from revmart.plans import churn_risk, vault, vault_replay, vault_reports, vault_revenue
 from revmart.sources import storage
 from revmart.sources.tables import PLAN_CHANGE_LOADS, PLAN_PRICES, SUBSCRIPTION_LOADS, read_table
 
@@ -198,3 +198,8 @@ def vault_list_price_variance(spark: SparkSession, source_dir: str) -> DataFrame
 def vault_plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan and price changes of every subscription, with plan and MRR before and after."""
     return vault_revenue.plan_changes(all_loads(spark, source_dir))
+
+
+def churn_risk_scores(spark: SparkSession, source_dir: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Probability that each active subscription is cancelled within 90 days, learned from the load history."""
+    return churn_risk.churn_risk_scores(all_loads(spark, source_dir), as_of)

@@ -1,7 +1,7 @@
 """Vault model: staging, subscription hub, status satellite, event fact, ARR mart.
 
 The builders here are pure DataFrame functions over the landing table; the
-job in revmart.plans.vault_job stores their results with insert-only and
+job in revmart.jobs.vault_store stores their results with insert-only and
 upsert merges.
 
 Choices where a row must be picked deterministically use max/min over a

@@ -10,7 +10,8 @@ equal.
 Lines meet by what they have in common: runs of 2, 4, 8 and more places, and the whole line but one
 place.  Each is compared with two lines of every such part at most, so the work grows with the text and
 not with a leaf's pairs, and lines that differ in one word always meet.  A template found in two or more documents is dropped
-from all of them but the one with the smallest id.
+from all of them but the one with the smallest id.  Lines of up to seven words also recur by chance, the
+more often the larger the corpus, so they must stand in one of 200 documents as well.
 
 Everything is counted by pre-aggregated groups of hashes, so a leaf or a template may hold any share of
 the lines.  A null text stays null, blank lines are kept, and a line's repeats within one document count
@@ -20,6 +21,7 @@ returned as they are.  An empty table gives an empty result.  All other columns
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,8 @@ LEADING_WORDS = 3
 #: Lines with fewer places behind the leading words than this must agree in all of them.
 FREE_PLACES = 5
 MIN_DOCUMENTS = 2
+#: Share of all documents that such short lines must stand in to count as recurring.
+SHORT_LINE_SHARE = 0.005
 
 
 def _masked_words(block: Block) -> np.ndarray:
@@ -143,13 +147,16 @@ def _general_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str
     return connected_components(stored(links, "line-links")).select(F.col("node").alias("line"), F.col("component").alias("template"))
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """docs without the lines of recurring templates, and dropped_lines, the number of lines gone."""
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = MIN_DOCUMENTS, short_line_share: float = SHORT_LINE_SHARE) -> DataFrame:
+    """docs without the lines of recurring templates, and dropped_lines, the number of lines gone, which
+    takes the place of a column of that name."""
     lines = stored(_lines(docs, id_col, text_col).filter("id is not null"), "document-lines")
     general = stored(_general_lines(docs, lines, id_col, text_col), "general-lines")
-    named = lines.join(general, "line", "left").select("id", "version", "number", F.coalesce("template", "line").alias("template"))
-    recurring = named.select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("documents"), F.min("id").alias("first_id"))
-    gone = named.join(recurring.filter(F.col("documents") >= min_documents), "template").filter("id > first_id")
+    short = (F.col("words") < LEADING_WORDS + FREE_PLACES).alias("short")
+    named = lines.join(general, "line", "left").select("id", "version", "number", short, F.coalesce("template", "line").alias("template"))
+    recurring = named.select("template", "short", "id").distinct().groupBy("template", "short").agg(F.count("*").alias("documents"), F.min("id").alias("first_id"))
+    least = F.when(F.col("short"), max(min_documents, math.ceil(short_line_share * docs.count()))).otherwise(min_documents)
+    gone = named.join(recurring.filter(F.col("documents") >= least).drop("short"), "template").filter("id > first_id")
     gone = gone.groupBy(F.col("id").alias("losing_id"), "version").agg(F.collect_set("number").alias("gone"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"))
     rows = rows.join(gone, (F.col("own_id") == F.col("losing_id")) & (F.xxhash64("own_text") == F.col("version")), "left")

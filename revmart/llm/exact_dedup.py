@@ -3,8 +3,8 @@
 Texts are equal when they are identical after lower-casing A-Z.  Misra-Gries summaries of each task
 find the digests that hold more than a small share of all rows; one exact, pre-aggregated count
 verifies them and picks their surviving row.  Those few winners are broadcast, and the losing rows
-of the heavy groups are settled where they are read.  Only the other digests, whose groups are small
-by construction, are shuffled.
+of the heavy groups are settled where they are read.  Only the other digests are shuffled.  Their
+groups are reduced to one row per task first and joined back, so none has to fit into one task.
 
 Of equal texts the row with the largest id stays; a null id is smaller than any other.  Rows that
 repeat an id and a text are copies like any others, and exactly one of them stays.  A null text
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,8 +44,19 @@ def misra_gries(counts: dict[bytes, int], slots: int) -> dict[bytes, int]:
     return {key: n - cut for key, n in counts.items() if n > cut}
 
 
+def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """id, digest and row, a number that tells rows with equal ids apart."""
+    digest = text_digest(F.col(text_col)).alias("digest")
+    return stored(docs.select(F.col(id_col).alias("id"), digest, F.monotonically_increasing_id().alias("row")), "text-digests")
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """digest, winner (id and row of the one that stays) and copies."""
+    return rows.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("winner"), F.count("*").alias("copies"))
+
+
 def heavy_groups(rows: DataFrame, slots: int = HEAVY_SLOTS) -> DataFrame:
-    """digest, winner and copies of the most frequent digests of rows (id, digest), at most slots.
+    """The groups of the most frequent digests of rows (id, digest, row), at most slots.
 
     Any digest on more than 2 / slots of the rows is among them.
     """
@@ -64,37 +75,39 @@ def heavy_groups(rows: DataFrame, slots: int = HEAVY_SLOTS) -> DataFrame:
         .groupBy("digest").agg(F.sum("seen").alias("seen"))
         .filter("seen > 1").orderBy(F.desc("seen"), "digest").limit(slots).select("digest")
     )
-    verified = rows.join(F.broadcast(candidates), "digest", "left_semi").groupBy("digest")
-    return stored(verified.agg(F.max("id").alias("winner"), F.count("*").alias("copies")), "heavy-copies")
+    return stored(_groups(rows.join(F.broadcast(candidates), "digest", "left_semi")), "heavy-copies")
 
 
-def _loses() -> Column:
-    """True for the rows of a heavy group that stand behind its winner."""
-    return F.coalesce(F.col("id") < F.col("winner"), F.col("id").isNull() & F.col("winner").isNotNull())
+def _placed(rows: DataFrame) -> DataFrame:
+    """rows with the winner and copies of their groups, in the columns of find_copies."""
+    alone = F.col("copies").isNull()
+    return rows.select(
+        "id",
+        F.when(alone, F.col("id")).otherwise(F.col("winner.id")).alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).alias("group_size"),
+        (alone | (F.col("row") == F.col("winner.row"))).alias("kept"),
+        "digest",
+    )
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = HEAVY_SLOTS) -> DataFrame:
     """One row per document: id, keep_id (the row that stays), group_size, kept and the text's digest."""
-    rows = stored(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")), "text-digests")
-    marked = rows.join(F.broadcast(heavy_groups(rows, slots)), "digest", "left")
-    settled = marked.filter(_loses()).select("id", F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"), F.lit(False).alias("kept"), "digest")
-    group = Window.partitionBy("digest")
-    ranked = group.orderBy(F.desc_nulls_last("id"))
-    rest = marked.filter(~_loses()).select(
-        "id",
-        F.first("id").over(ranked).alias("keep_id"),
-        F.coalesce("copies", F.count("*").over(group)).alias("group_size"),
-        (F.row_number().over(ranked) == 1).alias("kept"),
-        "digest",
-    )
-    return settled.unionByName(rest)
+    rows = _digests(docs, id_col, text_col)
+    heavy = heavy_groups(rows, slots)
+    rest = rows.join(F.broadcast(heavy), "digest", "left_anti")
+    several = _groups(rest).filter("copies > 1")
+    return _placed(rows.join(F.broadcast(heavy), "digest")).unionByName(_placed(rest.join(several, "digest", "left")))
+
+
+def _loses() -> Column:
+    """True for the rows of a heavy group whose id stands behind its winner's."""
+    return F.coalesce(F.col("id") < F.col("winner.id"), F.col("id").isNull() & F.col("winner.id").isNotNull())
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = HEAVY_SLOTS) -> DataFrame:
     """The documents that stay, with all their columns."""
-    digest = text_digest(F.col(text_col)).alias("digest")
-    heavy = heavy_groups(stored(docs.select(F.col(id_col).alias("id"), digest), "text-digests"), slots)
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), digest)
+    heavy = heavy_groups(_digests(docs, id_col, text_col), slots)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
     left = rows.join(F.broadcast(heavy), "digest", "left").filter(~_loses())
-    rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc_nulls_last("id")))
-    return left.withColumn("rank", rank).filter("rank = 1").select("doc.*")
+    # The order by a struct lets a null id win where all are null.
+    return left.groupBy("digest").agg(F.max_by("doc", F.struct("id")).alias("doc")).select("doc.*")

@@ -43,6 +43,14 @@ def test_frequent_digests_survive_the_summary():
     assert list(exact_dedup.misra_gries(counts, 8)) == [b"hot"]
 
 
+def test_large_groups_of_copies_are_spread_over_tasks(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'copy', concat('own ', id)) as text")
+    for found in (exact_dedup.find_copies(docs), exact_dedup.drop_copies(docs)):
+        assert "Window" not in found._jdf.queryExecution().toString()
+    rows = exact_dedup.find_copies(docs, slots=1).filter("group_size > 1").collect()
+    assert {(r.keep_id, r.group_size) for r in rows} == {(2997, 1000)} and [r.id for r in rows if r.kept] == [2997]
+
+
 def shingles(text: str | None) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
     return frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
@@ -141,6 +149,25 @@ def test_a_line_of_two_documents_stays_in_the_first_only(spark):
     assert dropped(spark, [f"first\n{passage}", "second", f"third\n{passage}"]) == [0, 0, 1]
 
 
+def test_recurring_lines_equal_brute_force(spark):
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choices("abcdefghijkl", k=7))
+    # Made-up lines, short and long, with numbers in some; no two long ones are alike.
+    pool = [" ".join(word() if draw.random() < 0.9 else "7" for _ in range(size)) for size in (1, 2, 4, 7, 8, 9, 15, 40) for _ in range(30)]
+    texts = ["\n".join(draw.choice(pool[: draw.choice((20, 120, 240))]).replace("7", str(draw.randrange(99))) for _ in range(6)) for _ in range(700)]
+    masked = lambda line: " ".join("0" if re.search("[0-9]", w) else w for w in line.split())
+    homes = defaultdict(set)
+    for k, text in enumerate(texts):
+        for line in text.split("\n"):
+            homes[masked(line)].add(k)
+    least = lambda line: 14 if len(line.split()) < 8 else 2
+    want = ["\n".join(x for x in text.split("\n") if len(homes[masked(x)]) < least(x) or min(homes[masked(x)]) == k) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = line_templates.drop_recurring_lines(docs, short_line_share=0.02).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == want
+    assert {least(x) for a, b in zip(texts, want, strict=True) for x in set(a.split("\n")) - set(b.split("\n"))} == {2, 14}
+
+
 def test_a_leaf_has_several_templates(spark):
     draw = random.Random(4)
     line = lambda: [f"w{''.join(draw.choices('abcdefgh', k=6))}" for _ in range(12)]

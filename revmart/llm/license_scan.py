@@ -1,14 +1,16 @@
 """A licence scan: a trained paragraph classifier whose findings templates confirm.
 
 Paragraphs are a text's lines.  A multinomial logistic regression on single words and word pairs tells
-licence families from ordinary paragraphs.  It is trained on licence notices, whole and in parts, and on a
-bounded sample of the corpus.  All other paragraphs set the probability that a family needs: one that at
-most one in a thousand ordinary ones reaches, and 0.5 at least.  Paragraphs that name a licence or
-rights, or whose word pairs mostly stand in notices, don't count as ordinary.  Below it a paragraph that is
-hardly ordinary either is of "unknown" family.  Findings are confirmed when most of their words stand in one notice of
-their family.
-
-Only words that notices use and ordinary paragraphs rarely do are features, so paragraphs without any
+licence families from ordinary paragraphs and from licences of no known family.  It is trained on licence texts, whole
+and in parts, on notices without the words that name their family, and on a bounded sample of the
+corpus.  All other paragraphs set the probability that a family needs: one that at most one in a thousand
+ordinary ones reaches, and 0.5 at least.  Below it a paragraph is of "unknown" family too.  Paragraphs
+that name a licence or rights, or whose word pairs mostly stand in notices, don't count as ordinary.
+
+Findings are confirmed by runs of three words that they share with their family's texts: either a whole short
+notice stands in the paragraph, or the paragraph has eight words or more and is a part of a licence.
+
+Words of notices that ordinary paragraphs rarely use are features, so paragraphs without any
 are passed by at once.  All steps are DataFrame operations and Spark ML.  Null and blank texts
 have no findings, repeated rows have theirs each, and an empty table gives an empty result.  Only the
 id and text columns are read.
@@ -16,7 +18,9 @@ id and text columns are read.
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+import re
+from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -24,31 +28,46 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.llm.license_texts import LICENSE_NOTICES
+from revmart.llm.license_texts import LICENSE_TEXTS, NOTICES, ORDINARY_USES
 from revmart.llm.work import stored
 
-#: Documents whose paragraphs stand for ordinary text in training.
+#: About so many documents, and at most so many of their paragraphs, stand for ordinary text in training.
 SAMPLE_DOCUMENTS = 1000
+SAMPLE_PARAGRAPHS = 5000
 #: Share of the ordinary paragraphs beyond which a word is too common to tell a licence.
 COMMON = 0.005
 FALSE_ALARMS = 0.001
 MIN_PROBABILITY = 0.5
-CONFIRMED = 0.6
-#: Word pairs of notices that a paragraph without telling words needs to count as one.
+#: Share of the runs of three words that a finding and its template must have in common.
+CONFIRMED = 0.75
+#: Words that a part of a licence needs to be told from a chance phrase.
+PART_WORDS = 8
+#: Word pairs of notices that a paragraph without telling words needs to count as one, and their share.
 QUOTED_PAIRS = 3
-TELLING = ("license", "licensed", "copyright", "reserved")
-FAMILIES = ["none", *LICENSE_NOTICES]
+QUOTED = 0.6
+TELLING = ("license", "licensed", "licence", "licenced", "copyright", "reserved", "unlicense")
+FAMILIES = ["none", "unknown", *NOTICES]
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def _terms(words: Column) -> Column:
-    """The words and the pairs of neighbouring words."""
+def _runs(words: Column, size: int) -> Column:
+    """All runs of so many neighbouring words."""
+    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
+    runs = F.transform(starts, lambda k: F.array_join(F.slice(words, k, size), " "))
+    return F.when(F.size(words) >= size, runs).otherwise(F.array().cast("array<string>"))
+
+
+def _pairs(words: Column) -> Column:
     following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, F.filter(pairs, lambda p: F.contains(p, F.lit(" "))))
+    return F.filter(F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)), lambda p: F.contains(p, F.lit(" ")))
+
+
+def _held(terms: str, wanted: Iterable[str]) -> Column:
+    """The terms of an array column that are wanted; all of them are letters, digits and spaces."""
+    return F.expr(f"filter({terms}, t -> t in ({', '.join(map(repr, wanted))}))")
 
 
 def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -56,36 +75,57 @@ def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("id", "paragraph", _words(F.col("content")).alias("words"))
 
 
-def _notices(spark: SparkSession) -> DataFrame:
-    rows = [(FAMILIES.index(family), text) for family, texts in LICENSE_NOTICES.items() for text in texts]
-    rows = reduce(DataFrame.unionAll, [spark.range(1).select(F.lit(float(k)).alias("label"), F.lit(t).alias("text")) for k, t in rows])
-    return rows.select("label", _words(F.col("text")).alias("words"))
+def _plain_words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
 
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A small table of constants."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
-def _with_hits(paragraphs: DataFrame, terms: list[str]) -> DataFrame:
-    """paragraphs with hits, their distinct terms that notices use, and ordinary, false for notices."""
-    held = F.array_distinct(F.filter(_terms(F.col("words")), lambda t: t.isin(terms)))
-    pairs = F.size(F.filter("hits", lambda t: F.contains(t, F.lit(" "))))
-    quoted = (pairs >= QUOTED_PAIRS) & (pairs >= CONFIRMED * (F.size("words") - 1))
-    telling = F.arrays_overlap("words", F.array(*map(F.lit, TELLING)))
-    return paragraphs.withColumn("hits", held).withColumn("ordinary", ~telling & ~quoted & (F.size("words") > 0))
+
+def _examples() -> list[dict]:
+    """label and words of all notices, of parts of the licences, and of notices that name no family."""
+    rows = [{"label": 0, "words": _plain_words(text)} for text in [*ORDINARY_USES, "none"]]
+    homes: dict[str, set[str]] = {}
+    for family, texts in NOTICES.items():
+        for word in _plain_words(" ".join(texts)):
+            homes.setdefault(word, set()).add(family)
+    for family, texts in NOTICES.items():
+        label = FAMILIES.index(family)
+        for words in map(_plain_words, texts):
+            rows.append({"label": label, "words": words})
+            nameless = [w for w in words if len(homes[w]) > 1]
+            if 3 <= len(nameless) < len(words):
+                rows.append({"label": FAMILIES.index("unknown"), "words": nameless})
+        for words in map(_plain_words, LICENSE_TEXTS[family].split("\n")):
+            rows += [{"label": label, "words": part} for part in [words, *(words[k : k + 10] for k in range(0, len(words) - 5, 5))]]
+    return rows
+
+
+def _ordinary(known_words: Iterable[str], known_pairs: Iterable[str]) -> Column:
+    """True for a paragraph (words and hits, those that notices use) that is no notice by its words."""
+    pairs = F.size(F.filter(_pairs(F.col("words")), lambda p: p.isin(*known_pairs)))
+    quoted = (pairs >= QUOTED_PAIRS) & (pairs >= QUOTED * (F.size("words") - 1))
+    telling = F.arrays_overlap("hits", F.array(*map(F.lit, TELLING)))
+    # Pairs are only built where most words are known.
+    return (F.size("words") > 0) & ~telling & ~F.when(F.size("hits") >= QUOTED * F.size("words"), quoted).otherwise(False)
 
 
 class LicenseModel:
-    """The trained classifier with its features, the terms of all notices, the number of ordinary
-    paragraphs and those (id, paragraph) that it was trained on."""
+    """The trained classifier with its features, the number of ordinary paragraphs and those
+    (id, paragraph) that it was trained on."""
 
-    def __init__(self, features: list[str], classifier: LogisticRegressionModel, terms: list[str], ordinary: int, seen: DataFrame) -> None:
-        self.features, self.classifier, self.terms, self.ordinary, self.seen = features, classifier, terms, ordinary, seen
+    def __init__(self, features: list[str], classifier: LogisticRegressionModel, ordinary: int, seen: DataFrame) -> None:
+        self.features, self.classifier, self.ordinary, self.seen = features, classifier, ordinary, seen
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """rows (words and any more) with the probability of each family."""
-        counted = _vectors(rows.withColumn("terms", _terms(F.col("words"))), self.features)
-        return self.classifier.transform(counted).withColumn("chances", vector_to_array("probability")).select(*rows.columns, "chances")
+        return self.classifier.transform(_vectors(rows, self.features)).withColumn("chances", vector_to_array("probability")).select(*rows.columns, "chances")
 
     def least(self, scored: DataFrame) -> float:
-        """The probability that a finding needs, from all scored paragraphs that are hardly ordinary."""
-        alarms = _with_hits(scored, self.terms).filter("ordinary").join(self.seen, ["id", "paragraph"], "left_anti").select("probability")
+        """The probability that a family needs, from all scored paragraphs that count as ordinary."""
+        alarms = scored.filter("ordinary").join(self.seen, ["id", "paragraph"], "left_anti").select("probability")
         allowed, found = FALSE_ALARMS * (self.ordinary - self.seen.count()), alarms.count()
         if found <= allowed:
             return MIN_PROBABILITY
@@ -94,55 +134,70 @@ class LicenseModel:
 
 
 def _vectors(rows: DataFrame, features: list[str]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(features, inputCol="terms", outputCol="counts", binary=True).transform(rows)
+    terms = rows.withColumn("terms", F.concat("words", _pairs(F.col("words"))))
+    return CountVectorizerModel.from_vocabulary(features, inputCol="terms", outputCol="counts", binary=True).transform(terms)
+
+
+def _notice_terms() -> tuple[list[str], list[str]]:
+    """The words and the word pairs of all notices and licences."""
+    rows = [row["words"] for row in _examples() if row["label"] > 1]
+    return sorted({w for words in rows for w in words} | set(TELLING)), sorted({f"{a} {b}" for words in rows for a, b in zip(words, words[1:], strict=False)})
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenseModel:
     """Learns families from notices and ordinary text from a sample of docs."""
     spark = docs.sparkSession
-    notices = _notices(spark)
-    terms = [r.term for r in notices.select(F.explode(_terms(F.col("words"))).alias("term")).distinct().collect()]
+    words, pairs = _notice_terms()
+    ordinary = _ordinary(words, pairs)
     # The empty term stands in every ordinary paragraph and so counts them.
-    held = _with_hits(_paragraphs(docs, id_col, text_col), terms).filter("ordinary")
-    counts = held.select(F.explode(F.concat("hits", F.array(F.lit("")))).alias("term")).groupBy("term").count().collect()
-    known = {r.term: r["count"] for r in counts}
+    found = _paragraphs(docs, id_col, text_col).withColumn("hits", _held("words", words))
+    terms = found.select(F.when(ordinary, F.concat(F.array_distinct("hits"), F.array(F.lit("")))).alias("terms"))
+    known = {r.term: r["count"] for r in terms.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
     total = known.get("", 0)
-    features = sorted(t for t in terms if len(t) > 2 and known.get(t, 0) <= COMMON * total)
+    rare = {w for w in words if known.get(w, 0) <= COMMON * total}
+    features = sorted(w for w in rare if len(w) > 1 and not w.isdigit()) + [p for p in pairs if not rare.isdisjoint(p.split())]
 
-    # Parts of notices teach the fit to know them when they are cut or quoted.
-    start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - 5, F.lit(1)), F.lit(3)))
-    parts = notices.select("label", "words", start.alias("start")).select("label", F.slice("words", F.col("start"), F.lit(8)).alias("words"))
-    chosen = docs.select(id_col, text_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
+    share = SAMPLE_DOCUMENTS / max(docs.count(), SAMPLE_DOCUMENTS)
+    chosen = docs.filter(F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 40)) < int(share * (1 << 40)))
     half = F.pmod(F.xxhash64("id", "paragraph"), F.lit(2)) == 0
-    sample = _with_hits(_paragraphs(chosen, id_col, text_col), terms).filter(F.col("ordinary") & half)
-    sample = stored(sample.select("id", "paragraph", "words").limit(5000), "ordinary-paragraphs")
-    plain = sample.select(F.lit(0.0).alias("label"), "words")
-    empty = spark.range(20).select(F.lit(0.0).alias("label"), F.array(F.lit("none")).alias("words"))
-    rows = reduce(DataFrame.unionByName, [notices, parts, plain, empty]).withColumn("terms", _terms(F.col("words")))
+    sample = _paragraphs(chosen, id_col, text_col).filter(half).withColumn("hits", _held("words", words)).filter(ordinary)
+    sample = sample.select("id", "paragraph", "words").distinct().orderBy(F.xxhash64("id", "paragraph", "words")).limit(SAMPLE_PARAGRAPHS)
+    sample = stored(sample, "ordinary-paragraphs")
+    rows = _table(spark, _examples(), "label: double, words: array<string>").unionByName(sample.select(F.lit(0.0).alias("label"), "words"))
     weights = rows.groupBy("label").agg((1 / F.count("*")).alias("weight"))
-    training = stored(rows.join(F.broadcast(weights), "label").select("label", "weight", "terms"), "license-training").coalesce(1)
-    fit = LogisticRegression(labelCol="label", featuresCol="counts", weightCol="weight", regParam=0.002, elasticNetParam=0.0, maxIter=50, family="multinomial")
-    return LicenseModel(features, fit.fit(_vectors(training, features)), terms, total, sample.select("id", "paragraph"))
+    training = stored(rows.join(F.broadcast(weights), "label"), "license-training").coalesce(1)
+    fit = LogisticRegression(labelCol="label", featuresCol="counts", weightCol="weight", regParam=0.0005, elasticNetParam=0.0, maxIter=60, family="multinomial")
+    return LicenseModel(features, fit.fit(_vectors(training, features)), total, sample.select("id", "paragraph"))
+
+
+def _templates(spark: SparkSession) -> DataFrame:
+    """family, the runs of three words of each of its notices, and those of its whole texts."""
+    rows = [{"family": f, "notices": [_plain_words(t) for t in texts], "lines": [_plain_words(t) for t in LICENSE_TEXTS[f].split("\n")]} for f, texts in NOTICES.items()]
+    table = _table(spark, rows, "family: string, notices: array<array<string>>, lines: array<array<string>>")
+    runs = lambda texts: F.transform(texts, lambda words: F.array_distinct(_runs(words, 3)))
+    return table.select("family", runs("notices").alias("notices"), F.array_distinct(F.flatten(runs("lines"))).alias("parts"))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every paragraph that is no ordinary text: id, paragraph (line from 0), family, probability,
-    similarity (share of its words in the family's nearest notice) and confirmed."""
+    similarity (share of its runs of words in its family's texts, or of a notice's in it) and confirmed."""
     model = train(docs, id_col, text_col)
-    singles = [f for f in model.features if " " not in f]
-    found = _paragraphs(docs, id_col, text_col).filter(F.arrays_overlap("words", F.array(*map(F.lit, singles))))
-    scored = model.probabilities(found).filter(F.element_at("chances", 1) < 0.5)
-    families = F.slice("chances", 2, len(FAMILIES))
-    best = F.array_position(families, F.array_max(families)).cast("int")
-    scored = scored.select("id", "paragraph", "words", best.alias("best"), F.array_max(families).alias("probability"))
+    words, pairs = _notice_terms()
+    singles = ", ".join(repr(f) for f in model.features if " " not in f)
+    found = _paragraphs(docs, id_col, text_col).filter(F.expr(f"exists(words, w -> w in ({singles or repr('')}))"))
+    scored = model.probabilities(found).filter(F.element_at("chances", 1) < MIN_PROBABILITY)
+    others = F.slice("chances", 2, len(FAMILIES))
+    best = F.element_at(F.array(*map(F.lit, FAMILIES[1:])), F.array_position(others, F.array_max(others)).cast("int"))
+    scored = scored.select("id", "paragraph", "words", best.alias("best"), F.array_max(others).alias("probability"))
+    scored = scored.withColumn("hits", _held("words", words)).withColumn("ordinary", _ordinary(words, pairs)).drop("hits")
     scored = stored(scored, "license-candidates")
-    name = F.element_at(F.array(*map(F.lit, FAMILIES[1:])), F.col("best"))
-    alike = F.lit(0.0)
-    for label, texts in enumerate(LICENSE_NOTICES.values(), 1):
-        shares = [F.size(F.array_intersect("words", _words(F.lit(t)))) / F.size(F.array_distinct("words")) for t in texts]
-        alike = F.when(F.col("best") == label, F.greatest(*shares)).otherwise(alike)
-    sure = F.col("probability") >= model.least(scored)
-    return scored.select(
-        "id", "paragraph", F.when(sure, name).otherwise("unknown").alias("family"), "probability",
+    runs = F.array_distinct(_runs(F.col("words"), 3)).alias("runs")
+    compared = scored.select("*", runs).join(F.broadcast(_templates(docs.sparkSession)), F.col("best") == F.col("family"), "left")
+    notice = F.array_max(F.transform("notices", lambda own: F.size(F.array_intersect(own, "runs")) / F.size(own)))
+    part = F.when(F.size("words") >= PART_WORDS, F.size(F.array_intersect("runs", "parts")) / F.size("runs"))
+    alike = F.coalesce(F.greatest(notice, part), F.lit(0.0))
+    sure = (F.col("best") != "unknown") & (F.col("probability") >= model.least(scored))
+    return compared.select(
+        "id", "paragraph", F.when(sure, F.col("best")).otherwise("unknown").alias("family"), "probability",
         alike.alias("similarity"), (sure & (alike >= CONFIRMED)).alias("confirmed"),
     )

@@ -1,38 +1,113 @@
-"""Wording of common licence notices, by family: public texts that the licence scan learns from."""
+"""Wording of common licences, by family: public texts that the licence scan learns from and compares with.
 
-LICENSE_NOTICES = {
+NOTICES holds short notices that name a licence, LICENSE_TEXTS what else its holders paste into files: whole short
+licences and the standard headers of long ones.  ORDINARY_USES are sentences that speak of licences or
+rights without granting any.
+"""
+
+NOTICES = {
     "Apache": [
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        "This project is released under the Apache License 2.0.",
+        "Licensed under the Apache License, Version 2.0",
+        "Released under the Apache License 2.0",
+        "Apache Software License",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
-        "Released under the MIT License.",
-        "This software is distributed under the terms of the MIT license.",
+        "Released under the MIT License",
+        "Distributed under the terms of the MIT license",
+        "Licensed under the MIT license",
+        "SPDX-License-Identifier: MIT",
     ],
     "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
-        "Use of this source code is governed by a BSD-style license.",
-        "Licensed under the BSD 3-Clause License.",
+        "Governed by a BSD-style license",
+        "Licensed under the BSD 3-Clause License",
+        "Released under the BSD license",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC license", "SPDX-License-Identifier: ISC"],
+    "Zlib": ["Released under the zlib license", "Licensed under the zlib/libpng license", "SPDX-License-Identifier: Zlib"],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0", "SPDX-License-Identifier: BSL-1.0"],
+    "Unlicense": ["Released into the public domain under the Unlicense", "Licensed under the Unlicense", "SPDX-License-Identifier: Unlicense"],
     "GPL": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-        "This work is licensed under the GNU General Public License, version 3.",
-        "You should have received a copy of the GNU General Public License along with this program.",
+        "Licensed under the GNU General Public License",
+        "Released under the GNU GPL",
+        "Licensed under the GPL version 2",
+        "SPDX-License-Identifier: GPL-2.0",
+        "SPDX-License-Identifier: GPL-3.0",
     ],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License, version 2.0.",
+    "LGPL": [
+        "Licensed under the GNU Lesser General Public License",
+        "Released under the GNU LGPL",
+        "SPDX-License-Identifier: LGPL-2.1",
+        "SPDX-License-Identifier: LGPL-3.0",
     ],
+    "AGPL": ["Licensed under the GNU Affero General Public License", "Released under the GNU AGPL", "SPDX-License-Identifier: AGPL-3.0"],
+    "MPL": ["Licensed under the Mozilla Public License, version 2.0", "Subject to the Mozilla Public License", "SPDX-License-Identifier: MPL-2.0"],
+    "EPL": ["Made available under the terms of the Eclipse Public License", "Licensed under the Eclipse Public License", "SPDX-License-Identifier: EPL-2.0"],
     "Creative Commons": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "Published under CC BY-SA 4.0.",
-    ],
-    "Reserved": [
-        "All rights reserved.",
-        "Copyright, all rights reserved. No part of this publication may be reproduced without prior written permission.",
-        "Unauthorized copying of this file is strictly prohibited. Proprietary and confidential.",
+        "Licensed under a Creative Commons Attribution 4.0 International License",
+        "Available under the Creative Commons Attribution-ShareAlike License",
+        "Licensed under CC BY 4.0",
+        "Licensed under CC BY-SA 4.0",
+        "Licensed under CC BY-NC 4.0",
+        "Licensed under CC BY-ND 4.0",
+        "Published under CC BY-SA 4.0",
+        "Dedicated to the public domain under CC0 1.0",
+        "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
+    "Reserved": ["All rights reserved", "Proprietary and confidential", "Unauthorized copying of this file is strictly prohibited"],
 }
+
+LICENSE_TEXTS = {
+    "Apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and limitations under the License.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+This notice may not be removed or altered from any source distribution.""",
+    "Boost": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:
+The copyright notices in the Software and this entire statement, including the above license grant, this restriction and the following disclaimer, must be included in all copies of the Software, in whole or in part, and all derivative works of the Software, unless such copies or derivative works are solely in the form of machine-executable object code generated by a source language processor.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright interest in the software to the public domain.""",
+    "GPL": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+You should have received a copy of the GNU General Public License along with this program. If not, see https://www.gnu.org/licenses/.""",
+    "LGPL": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.
+You should have received a copy of the GNU Lesser General Public License along with this library.""",
+    "AGPL": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+You should have received a copy of the GNU Affero General Public License along with this program.""",
+    "MPL": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "EPL": """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "Creative Commons": """This work is licensed under a Creative Commons Attribution 4.0 International License.
+To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/ or send a letter to Creative Commons.""",
+    "Reserved": """No part of this publication may be reproduced, distributed, or transmitted in any form or by any means, including photocopying, recording, or other electronic or mechanical methods, without the prior written permission of the publisher.""",
+}
+
+ORDINARY_USES = [
+    "She renewed her driving license last week.",
+    "The city will license twelve new taxis this year.",
+    "He lost his fishing licence near the lake.",
+    "A license costs twenty dollars a month for each user.",
+    "The court heard a case about copyright in popular music.",
+    "Copyright law differs between countries.",
+    "The table was reserved for six people.",
+    "They fought for equal rights and free speech.",
+    "The software is easy to use and runs on any computer.",
+]

@@ -101,3 +101,20 @@ def test_frequent_licence_notices_without_telling_words_are_found(spark, labelle
     docs = labelled[0].unionByName(spark.createDataFrame([(1000 + k, quotes[k % 2]) for k in range(200)], "doc_id long, text string"))
     found = {r.id: r.family for r in license_scan.scan(docs).filter("confirmed").collect()}
     assert found == {1000 + k: ("MIT", "BSD")[k % 2] for k in range(200)}
+
+
+def test_fragments_and_unknown_licences_are_not_confirmed(spark, labelled):
+    lines = {
+        "All rights.": None, "you may not use this software": None, "SPDX-License-Identifier: ISC": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under the Fair Trade Source License, version 7.": "unknown", "Released under the Quibble license": "unknown",
+        "Copyright 2020 Some Body. All rights reserved.": "Reserved", "of this software and associated documentation files (the Software), to deal": "MIT",
+        "it under the terms of the GNU Lesser General Public License as published by": "LGPL", "Licensed under CC BY-NC 4.0.": "Creative Commons",
+    }
+    docs = labelled[0].unionByName(spark.createDataFrame([(1000 + k, t) for k, t in enumerate(lines)], "doc_id long, text string"))
+    found = {r.id: r for r in license_scan.scan(docs).collect()}
+    for k, (line, family) in enumerate(lines.items(), 1000):
+        if family is None:
+            assert k not in found or not found[k].confirmed, line
+        else:
+            assert (found[k].family, found[k].confirmed) == (family, family != "unknown"), (line, found[k])

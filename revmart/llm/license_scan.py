@@ -5,7 +5,8 @@ licence families from ordinary paragraphs and from licences of no known family.
 and in parts, on notices without the words that name their family, and on a bounded sample of the
 corpus.  All other paragraphs set the probability that a family needs: one that at most one in a thousand
 ordinary ones reaches, and 0.5 at least.  Below it a paragraph is of "unknown" family too.  Paragraphs
-that name a licence or rights, or whose word pairs mostly stand in notices, don't count as ordinary.
+that name a licence or rights, or whose word pairs mostly stand in notices, don't count as ordinary; the
+others are findings only when a template confirms them.
 
 Findings are confirmed by runs of three words that they share with their family's texts: either a whole short
 notice stands in the paragraph, or the paragraph has eight words or more and is a part of a licence.
@@ -197,7 +198,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     part = F.when(F.size("words") >= PART_WORDS, F.size(F.array_intersect("runs", "parts")) / F.size("runs"))
     alike = F.coalesce(F.greatest(notice, part), F.lit(0.0))
     sure = (F.col("best") != "unknown") & (F.col("probability") >= model.least(scored))
-    return compared.select(
+    found = compared.select(
         "id", "paragraph", F.when(sure, F.col("best")).otherwise("unknown").alias("family"), "probability",
-        alike.alias("similarity"), (sure & (alike >= CONFIRMED)).alias("confirmed"),
+        alike.alias("similarity"), (sure & (alike >= CONFIRMED)).alias("confirmed"), "ordinary",
     )
+    return found.filter("confirmed or not ordinary").drop("ordinary")

@@ -105,6 +105,7 @@ def test_frequent_licence_notices_without_telling_words_are_found(spark, labelle
 
 def test_fragments_and_unknown_licences_are_not_confirmed(spark, labelled):
     lines = {
+        "Wir fahren mit dem Zug im Sommer": "none", "The software is free for any person": "none",
         "All rights.": None, "you may not use this software": None, "SPDX-License-Identifier: ISC": "ISC",
         "This is free and unencumbered software released into the public domain.": "Unlicense",
         "Licensed under the Fair Trade Source License, version 7.": "unknown", "Released under the Quibble license": "unknown",
@@ -116,5 +117,7 @@ def test_fragments_and_unknown_licences_are_not_confirmed(spark, labelled):
     for k, (line, family) in enumerate(lines.items(), 1000):
         if family is None:
             assert k not in found or not found[k].confirmed, line
+        elif family == "none":
+            assert k not in found, line
         else:
             assert (found[k].family, found[k].confirmed) == (family, family != "unknown"), (line, found[k])

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revmart.functions.revenue import hash_key
 from revmart.operators.sequences import with_previous
 from revmart.plans import vault, vault_replay, vault_reports
 from revmart.sources import storage
@@ -185,22 +186,28 @@ def _load_sat(spark: SparkSession, wh: VaultWarehouse, batch_id: str, changes_on
     With changes_only, a row is inserted only when its hash differs from the
     previous state of its subscription (stored or in the batch).
     """
+    sat = spark.read.schema(SAT_SCHEMA).parquet(wh.sat)
+    if not sat.where(F.col(BATCH_COL) == F.lit(batch_id)).isEmpty():
+        return  # an append commits all its files or none
     stg = spark.read.parquet(wh.staging)
-    rows = vault.satellite_rows(stg).withColumn("load_month", storage.month_of("load_dts"))
-    stored = spark.read.schema(SAT_SCHEMA).parquet(wh.sat).where(F.col(BATCH_COL) != F.lit(batch_id))
-    months = storage.touched_partitions(rows.where(F.col("load_month").isNotNull()), "load_month")
+    staged = stg.withColumns({"subscription_hk": hash_key("subscription_id"), "load_month": storage.month_of("load_dts")})
+    stored = sat
+    months = None if sat.isEmpty() else storage.touched_partitions(staged.where(F.col("load_month").isNotNull()), "load_month")
     if months is not None:
         # a key holds its load time, so a stored match can only sit in one of the batch's load months
-        stored = stored.where(F.col("load_month").isin(*months))
-    known = storage.existing_keys(stored, rows, ["subscription_hk", "load_dts"])
-    new_rows = rows.join(known, ["subscription_hk", "load_dts"], "left_anti")
+        stored = sat.where(F.col("load_month").isin(*months))
+    staged = storage.without_stored_keys(stored, staged, ["subscription_hk", "load_dts"])
     if changes_only:
-        history = spark.read.schema(SAT_SCHEMA).parquet(wh.sat).where(F.col(BATCH_COL) != F.lit(batch_id))
-        new_rows = _real_changes(history, new_rows)
-    delta_path = wh.scratch(batch_id, "sat_delta")
-    storage.replace_table(new_rows, delta_path)
-    delta = spark.read.parquet(delta_path)
-    storage.append_once(spark, wh.sat, delta, BATCH_COL, batch_id, ["load_month"], target_schema=SAT_SCHEMA)
+        rows = storage.for_partitioned_write(_real_changes(sat, vault.satellite_rows(staged, carry=["load_month"])), ["load_month"])
+    else:
+        rows = _satellite_by_month(staged)
+    storage.write_rows(rows.withColumn(BATCH_COL, F.lit(batch_id)), wh.sat, ["load_month"])
+
+
+def _satellite_by_month(staged: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Satellite rows laid out by load month; the long hashes are worked out behind the shuffle, not carried through it."""
+    dated = staged.withColumn("load_month", storage.month_of("load_dts"))
+    return vault.satellite_rows(storage.for_partitioned_write(dated, ["load_month"]), carry=["load_month", *carry])
 
 
 def _load_fact(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:

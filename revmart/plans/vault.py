@@ -83,19 +83,23 @@ def satellite_rows(stg: DataFrame, carry: list[str] = ()) -> DataFrame:
     )
 
 
+def event_measures() -> dict[str, Column]:
+    """The fact columns that follow from a candidate's amounts, cycle and status."""
+    return {
+        "mrr_delta": F.col("mrr_amount"),
+        "arr_amount": F.when(is_annual("billing_cycle"), F.col("annual_price_usd")),
+        "is_churn": F.col("status") == "cancelled",
+        "is_new_business": F.col("status") == "active",
+    }
+
+
 def fact_candidates(stg: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Each staged row with a start date mapped to a status event."""
-    status = F.col("status")
     return stg.where(F.col("start_date").isNotNull()).select(
         "subscription_id", "plan_code", "country_code",
         F.col("start_date").alias("event_date"),
-        vault_event_type(status).alias("event_type"),
-        "mrr_amount",
-        F.col("mrr_amount").alias("mrr_delta"),
-        F.when(is_annual("billing_cycle"), F.col("annual_price_usd")).alias("arr_amount"),
-        (status == "cancelled").alias("is_churn"),
-        (status == "active").alias("is_new_business"),
-        "load_dts", "annual_price_usd", "billing_cycle", "status",
+        vault_event_type(F.col("status")).alias("event_type"),
+        "mrr_amount", "load_dts", "annual_price_usd", "billing_cycle", "status",
         *carry,
     )
 
@@ -104,14 +108,13 @@ def latest_candidate(candidates: DataFrame, keys: list[str]) -> DataFrame:
     """Per key (NULL equal to NULL), the candidate with the newest load time.
 
     Ties go to the greatest MRR, then annual price, cycle, plan and country,
-    NULL lowest (struct ordering puts NULL first).
+    NULL lowest (struct ordering puts NULL first).  The other fact columns follow
+    from these, so they are worked out for the chosen rows only.
     """
     order = ["load_dts", "mrr_amount", "annual_price_usd", "billing_cycle", "plan_code", "country_code", "status"]
-    payload = [c for c in FACT_COLUMNS if c not in keys]
-    best = F.max(F.struct(*[F.col(c).alias(f"o_{c}") for c in order], *[F.col(c) for c in payload])).alias("best")
-    return candidates.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"best.{c}").alias(c) for c in payload]
-    )
+    best = candidates.groupBy(*keys).agg(F.max(F.struct(*order)).alias("best")).select(*keys, "best.*")
+    measures = event_measures()
+    return best.select(*keys, *[measures.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS if c not in keys])
 
 
 def vault_fact(stg: DataFrame) -> DataFrame:

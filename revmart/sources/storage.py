@@ -159,12 +159,18 @@ def for_partitioned_write(df: DataFrame, partition_by: Iterable[str]) -> DataFra
     return df.hint("rebalance", *cols) if cols else df
 
 
+# Stored tables hold hashes as hex text, which the default codec keeps at nearly full length; this one halves it.
+COMPRESSION = "zstd"
+
+
+def write_rows(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "append") -> None:
+    """Writes rows as they are laid out, in folders by the partition columns if there are any."""
+    df.write.mode(mode).option("compression", COMPRESSION).parquet(path, partitionBy=list(partition_by) or None)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Rebuilds a table from a query, replacing earlier contents."""
-    writer = for_partitioned_write(df, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_rows(for_partitioned_write(df, partition_by), path, partition_by, "overwrite")
 
 
 def reload_table(df: DataFrame, path: str, schema: T.StructType, partition_by: Iterable[str] = ()) -> None:
@@ -196,7 +202,7 @@ def stored_months(spark: SparkSession, path: str, month_col: str) -> list[int]:
 
 def replace_months(df: DataFrame, path: str, month_col: str) -> None:
     """Replaces the months that df has rows of, and leaves the other months' files alone."""
-    (for_partitioned_write(df, [month_col]).write.mode("overwrite")
+    (for_partitioned_write(df, [month_col]).write.mode("overwrite").option("compression", COMPRESSION)
      .option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(path))
 
 
@@ -254,6 +260,11 @@ def existing_keys(
     return target.select(*keys).where(not_null).join(batch_keys, keys, "left_semi")
 
 
+def without_stored_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Source rows whose key the target lacks; with a target that has no rows nothing is compared."""
+    return source if target.isEmpty() else source.join(existing_keys(target, source, keys), keys, "left_anti")
+
+
 def insert_missing(
     spark: SparkSession,
     target_path: str,
@@ -269,36 +280,7 @@ def insert_missing(
     nothing else; a run that failed before its commit left no files.
     """
     target = read_stored(spark, target_path, target_schema)
-    new_rows = for_partitioned_write(source.join(existing_keys(target, source, keys), keys, "left_anti"), partition_by)
-    writer = new_rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target_path)
-
-
-def append_once(
-    spark: SparkSession,
-    target_path: str,
-    rows: DataFrame,
-    batch_col: str,
-    batch_id: str,
-    partition_by: Iterable[str] = (),
-    target_schema: T.StructType | None = None,
-) -> bool:
-    """Appends rows tagged with batch_id unless that batch is already stored.
-
-    An append commits all its files or none, so checking for the tag makes
-    the step safe to repeat after a failure at any point.  Returns True when
-    rows were written.
-    """
-    stored = read_stored(spark, target_path, target_schema)
-    if not stored.where(F.col(batch_col) == F.lit(batch_id)).limit(1).isEmpty():
-        return False
-    writer = for_partitioned_write(rows.withColumn(batch_col, F.lit(batch_id)), partition_by).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target_path)
-    return True
+    write_rows(for_partitioned_write(without_stored_keys(target, source, keys), partition_by), target_path, partition_by)
 
 
 # Most partition values a batch may touch for the target to be pruned by a
@@ -333,7 +315,8 @@ def upsert_partitions(
     scan is pruned to those folders.  Spark writes the new files to a job
     staging folder and swaps the touched partitions in only when the job
     commits, after every read of the old files has finished, so a failed run
-    leaves the table as it was.  Keys match with SQL equality, so a row whose key
+    leaves the table as it was.  Where no other rows are stored, the source is written
+    without any comparison.  Keys match with SQL equality, so a row whose key
     has a NULL part is added by every batch.  batch (column, value) names the
     batch that the source rows carry: rows that an earlier attempt of the same batch
     stored are replaced, so a repeated attempt gives the same result.  The partition value must be a function of the key, so a row never
@@ -341,22 +324,22 @@ def upsert_partitions(
     stored table, not an expensive query.
     """
     target = read_stored(spark, target_path, target_schema)
+    others = target.where(~F.col(batch[0]).eqNullSafe(F.lit(batch[1]))) if batch else target
+    if others.isEmpty():
+        replace_months(source.select(*target.columns), target_path, partition_col)
+        return
     values = touched_partitions(source, partition_col)
     if values is None:
         touched = source.select(partition_col).distinct()
-        in_touched = target.join(touched, partition_col, "left_semi")
+        in_touched = others.join(touched, partition_col, "left_semi")
     else:
         present = [v for v in values if v is not None]
         cond = F.col(partition_col).isin(*present) if present else F.lit(False)
         if len(present) < len(values):
             cond = cond | F.col(partition_col).isNull()
-        in_touched = target.where(cond)
-    if batch:
-        in_touched = in_touched.where(~F.col(batch[0]).eqNullSafe(F.lit(batch[1])))
+        in_touched = others.where(cond)
     src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     cond = reduce(lambda a, b: a & b, [in_touched[k] == src_keys[f"_k_{k}"] for k in keys])
     kept = in_touched.join(src_keys, cond, "left_anti")
     merged = kept.unionByName(source.select(*target.columns))
-    (for_partitioned_write(merged, [partition_col]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target_path))
+    replace_months(merged, target_path, partition_col)

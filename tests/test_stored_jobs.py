@@ -185,6 +185,15 @@ def test_daily_report_equals_loading_each_day(spark, scratch, odd_dir):
     assert sums == [t.count() for t in stored[:3]]
 
 
+def test_a_load_stores_each_satellite_row_once(spark, scratch):
+    # made-up load records
+    t = dt.datetime(2024, 1, 10, 8)
+    wh = vs.VaultWarehouse(f"{scratch}/wh")
+    vs.run_vault_load(spark, spark.createDataFrame([load_row("SUB-1", "active", 99.0, t, t)], LOADS_SCHEMA), wh.root, "b1")
+    assert vs.read_sat(spark, wh).count() == 1
+    assert not [name for name in os.listdir(f"{wh.root}/_scratch/b1") if "sat" in name]
+
+
 def test_columns_are_added_to_a_satellite_with_history(spark, scratch, odd_dir):
     landing = read_table(spark, odd_dir, "raw_subscription_loads")
     found = satellite_upgrade.upgrade_satellite(spark, landing, f"{scratch}/sat", "2024-03-01 00:00:00").collect()

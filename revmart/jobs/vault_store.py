@@ -329,16 +329,12 @@ def run_daily_loads(spark: SparkSession, landing: DataFrame, warehouse: str) ->
     writes = spark.read.parquet(writes_path)
 
     batch = F.col(vault_replay.BATCH).cast("string")
-    tables = {
-        wh.hub: (vault_replay.hub_batches(staged), None, None),
-        wh.sat: (vault_replay.satellite_batches(staged), "load_month", "load_dts"),
-        wh.fact: (vault_replay.fact_after_last(writes), "event_month", "event_date"),
-    }
-    for path, (rows, month, time) in tables.items():
-        rows = rows.withColumn(BATCH_COL, batch).drop(vault_replay.BATCH)
-        if month:
-            rows = rows.withColumn(month, storage.month_of(time))
-        storage.replace_table(rows, path, [month] if month else [])
+    added_by = lambda rows: rows.withColumn(BATCH_COL, batch).drop(vault_replay.BATCH)
+    storage.replace_table(added_by(vault_replay.hub_batches(staged)), wh.hub)
+    satellite = _satellite_by_month(vault_replay.satellite_batches(staged), carry=[vault_replay.BATCH])
+    storage.write_rows(added_by(satellite), wh.sat, ["load_month"], "overwrite")
+    fact = added_by(vault_replay.fact_after_last(writes)).withColumn("event_month", storage.month_of("event_date"))
+    storage.replace_table(fact, wh.fact, ["event_month"])
     _load_mart(spark, wh, "daily")
 
     added = lambda path: spark.read.schema(f"{BATCH_COL} string").parquet(path).select(F.col(BATCH_COL).cast("date").alias(vault_replay.BATCH))

@@ -16,7 +16,6 @@ from revmart.plans.vault import (
     FACT_COLUMNS,
     FACT_KEYS,
     HUB_COLUMNS,
-    SAT_COLUMNS,
     SUM28,
     fact_candidates,
     hub_first_load,
@@ -45,17 +44,18 @@ def hub_batches(staged: DataFrame) -> DataFrame:
 
 
 def satellite_batches(staged: DataFrame) -> DataFrame:
-    """Satellite after daily insert-only loads on (hash key, load time), with each row's batch.
+    """Staged rows that daily insert-only loads on (id, load time) add to the satellite, with their batch.
 
     A non-NULL key is inserted by the first batch that carries it (every
     row of that batch with the key, repeats included); later batches skip
     it.  Rows with a NULL load time never match and are always inserted.
     """
-    sat = satellite_rows(staged, carry=[BATCH])
-    keyed = sat.where(F.col("load_dts").isNotNull())
-    first_batch = keyed.groupBy("subscription_hk", "load_dts").agg(F.min(BATCH).alias(BATCH))
-    inserted = keyed.join(first_batch, ["subscription_hk", "load_dts", BATCH], "left_semi")
-    return inserted.unionByName(sat.where(F.col("load_dts").isNull()))
+    keys = ["subscription_id", "load_dts"]
+    keyed = staged.where(F.col("load_dts").isNotNull())
+    first = keyed.groupBy(*keys).agg(F.min(BATCH).alias("first_batch"))
+    # No batch is before the first one.  As an equality this would be a third join key, and both sides be shuffled again.
+    inserted = keyed.join(first, keys).where(F.col(BATCH) <= F.col("first_batch")).select(*staged.columns)
+    return inserted.unionByName(staged.where(F.col("load_dts").isNull()))
 
 
 def fact_batches(staged: DataFrame) -> DataFrame:
@@ -69,9 +69,9 @@ def fact_after_last(per_batch: DataFrame) -> DataFrame:
     A key with a NULL part never matches an existing row, so each batch keeps its own row.
     """
     complete = per_batch.where(F.col("event_type").isNotNull())
-    last = complete.groupBy(*FACT_KEYS).agg(F.max(BATCH).alias(BATCH))
-    kept = complete.join(last, [*FACT_KEYS, BATCH], "left_semi")
-    return kept.unionByName(per_batch.where(F.col("event_type").isNull()))
+    values = [c for c in per_batch.columns if c not in FACT_KEYS and c != BATCH]
+    last = complete.groupBy(*FACT_KEYS).agg(F.max(F.struct(BATCH, *values)).alias("last")).select(*FACT_KEYS, "last.*")
+    return last.unionByName(per_batch.where(F.col("event_type").isNull()))
 
 
 def replay_hub(loads: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def replay_hub(loads: DataFrame) -> DataFrame:
 
 def replay_satellite(loads: DataFrame) -> DataFrame:
     """Satellite after loading the landing rows day by day."""
-    return satellite_batches(staged_batches(loads)).select(*SAT_COLUMNS)
+    return satellite_rows(satellite_batches(staged_batches(loads)))
 
 
 def replay_fact(loads: DataFrame) -> DataFrame:

@@ -194,6 +194,18 @@ def test_a_load_stores_each_satellite_row_once(spark, scratch):
     assert not [name for name in os.listdir(f"{wh.root}/_scratch/b1") if "sat" in name]
 
 
+def test_first_batches_are_found_with_one_shuffle_per_side(spark):
+    t = dt.datetime(2024, 1, 10, 8)
+    staged = vault_replay.staged_batches(spark.createDataFrame([load_row("SUB-1", "active", 99.0, t, t)], LOADS_SCHEMA))  # made-up
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = vault_replay.satellite_batches(staged)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_columns_are_added_to_a_satellite_with_history(spark, scratch, odd_dir):
     landing = read_table(spark, odd_dir, "raw_subscription_loads")
     found = satellite_upgrade.upgrade_satellite(spark, landing, f"{scratch}/sat", "2024-03-01 00:00:00").collect()

@@ -40,23 +40,27 @@ def mrr_restatement(loads: DataFrame, first_month: str = "2021-01", last_month:
     """
     first, last = month_index_of_key(first_month), month_index_of_key(last_month)
     staged = loads.where(F.col("subscription_id").isNotNull() & F.col("load_dts").isNotNull())
-    sat = satellite_rows(staged.select(*staged_columns(loads), "ingested_at"), carry=["ingested_at"])
-    state = F.struct("load_dts", "hash_diff", "cancelled_date", "start_date", "status", "mrr_amount")
+    sat = satellite_rows(staged.select(*staged_columns(loads), "ingested_at"), carry=["subscription_id", "ingested_at"])
+    # As bytes the hash has the same order and half the length.
+    state = F.struct("load_dts", F.unhex("hash_diff").alias("hash"), "cancelled_date", "start_date", "status", "mrr_amount")
     loaded = period_index(F.col("load_dts"), MONTH)
     known = F.greatest(loaded, period_index(F.col("ingested_at"), MONTH))
     never = F.lit(None).cast(sat.select(state.alias("s")).schema["s"].dataType)
     entry = lambda idx, current, reported: F.struct(idx.alias("idx"), current.alias("current"), reported.alias("reported"))
-    steps = sat.select("subscription_hk", F.inline(F.array(entry(loaded, state, never), entry(known, never, state))))
-    steps = steps.groupBy("subscription_hk", "idx").agg(F.max("current").alias("current"), F.max("reported").alias("reported"))
-
-    order = Window.partitionBy("subscription_hk").orderBy("idx")
-    so_far = [F.max(c).over(order).alias(c) for c in ("current", "reported")]
-    amounts = steps.select("subscription_hk", "idx", *so_far)
-    amounts = amounts.select("subscription_hk", "idx", *[_amount(F.col(f"{c}.status"), F.col(f"{c}.mrr_amount")).alias(c) for c in ("current", "reported")])
+    late = F.array(entry(loaded, state, never), entry(known, never, state))
+    steps = sat.select("subscription_id", F.inline(F.when(loaded == known, F.array(entry(loaded, state, state))).otherwise(late)))
+    steps = steps.groupBy("subscription_id", "idx").agg(F.max("current").alias("current"), F.max("reported").alias("reported"))
+
+    amount = lambda c: _amount(F.col(f"{c}.status"), F.col(f"{c}.mrr_amount"))
+    # A later month's loads are newer, so the current figure needs the amounts alone; a late arrival may be older.
+    steps = steps.withColumn("current", F.when(F.col("current").isNotNull(), amount("current")))
+    order = Window.partitionBy("subscription_id").orderBy("idx")
+    so_far = [F.last("current", ignorenulls=True).over(order).alias("current"), F.max("reported").over(order).alias("reported")]
+    amounts = steps.select("subscription_id", "idx", *so_far).withColumn("reported", amount("reported"))
     amounts = amounts.withColumn("restated", (F.col("current") != F.col("reported")).cast("bigint"))
     values = ["current", "reported", "restated"]
     nothing = loads.sparkSession.range(1).select(F.lit(first).alias("idx"), *[F.lit(0).alias(v) for v in values])
-    series = expand_running(_changes(amounts, "subscription_hk", values, []).unionByName(nothing), [], values, first, last)
+    series = expand_running(_changes(amounts, "subscription_id", values, []).unionByName(nothing), [], values, first, last)
     return series.select(
         month_key(F.col("idx")).alias("month_key"),
         F.col("reported").cast(SUM28).alias("reported_mrr_usd"), F.col("current").cast(SUM28).alias("current_mrr_usd"),

@@ -140,3 +140,8 @@ def test_plan_changes(spark, folder):
                 kind = "price_change" if before[0] == after[0] else {1: "plan_upgrade", -1: "plan_downgrade", 0: "plan_change"}[rise]
                 want.append((new.subscription_id, new.load_dts, kind, before[0], after[0], before[1], after[1]))
     assert sorted(map(tuple, vault.vault_plan_changes(spark, folder).collect())) == sorted(want) and want
+
+
+def test_restatement_shuffles_no_hash_keys(spark):
+    plan = mrr_restatement(spark.createDataFrame([], LOADS_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(subscription_id" in plan and "hashpartitioning(subscription_hk" not in plan

@@ -212,10 +212,11 @@ def _satellite_by_month(staged: DataFrame, carry: list[str] = ()) -> DataFrame:
 
 def _load_fact(spark: SparkSession, wh: VaultWarehouse, batch_id: str) -> None:
     """Upsert by plain key equality, rewriting only the event months touched."""
-    stg = spark.read.parquet(wh.staging)
     candidates = wh.scratch(batch_id, "fact_candidates")
-    rows = vault.vault_fact(stg).withColumns({BATCH_COL: F.lit(batch_id), "event_month": storage.month_of("event_date")})
-    storage.replace_table(rows, candidates)
+    if not storage.path_exists(spark, f"{candidates}/_SUCCESS"):  # else an earlier attempt of this batch has written them
+        rows = vault.vault_fact(spark.read.parquet(wh.staging))
+        rows = rows.withColumns({BATCH_COL: F.lit(batch_id), "event_month": storage.month_of("event_date")})
+        storage.replace_table(rows, candidates)
     source = spark.read.parquet(candidates)
     storage.upsert_partitions(
         spark, wh.fact, source, vault.FACT_KEYS, "event_month", target_schema=FACT_SCHEMA, batch=(BATCH_COL, batch_id),
@@ -344,6 +345,29 @@ def run_daily_loads(spark: SparkSession, landing: DataFrame, warehouse: str) ->
     return report.read()
 
 
+def _digest(rows: DataFrame) -> tuple:
+    """Number of rows and the sums of two independent 64-bit hashes of every row.
+
+    Tables with the same rows, repeats included, have the same sums in whatever order and files they are stored.
+    Every value of every row counts, and no row is moved.
+    """
+    values = [c for name in rows.columns for c in (F.isnull(name), F.col(name))]  # a hash alone passes over NULL
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in ("first", "second")]
+    return tuple(rows.agg(F.count("*"), *sums).first())
+
+
+READERS = {
+    "hub_subscription": read_hub, "sat_subscription_status": read_sat,
+    "fct_subscription_events": read_fact, "mart_arr": read_mart,
+}
+
+
+def _compare(spark: SparkSession, label: str, resumed: VaultWarehouse, expected: dict[str, tuple]) -> list[tuple]:
+    """One row per table: its number of rows, the expected one, and whether all rows are the same."""
+    found = {table: _digest(reader(spark, resumed)) for table, reader in READERS.items()}
+    return [(label, table, got[0], expected[table][0], got == expected[table]) for table, got in found.items()]
+
+
 STOP_POINTS = [
     ("staging", "written"), ("hub", "recorded"), ("satellite", "written"),
     ("satellite", "recorded"), ("fact", "written"), ("mart", "written"),
@@ -358,8 +382,7 @@ def resume_after_stop(spark: SparkSession, landing: DataFrame, work_dir: str) ->
     """
     clean = VaultWarehouse(f"{work_dir}/uninterrupted")
     run_vault_load(spark, landing, clean.root, "batch-1")
-    readers = {"hub_subscription": read_hub, "sat_subscription_status": read_sat,
-               "fct_subscription_events": read_fact, "mart_arr": read_mart}
+    expected = {table: _digest(reader(spark, clean)) for table, reader in READERS.items()}
     rows = []
     for step, phase in STOP_POINTS:
         wh = VaultWarehouse(f"{work_dir}/stop-{step}-{phase}")
@@ -368,11 +391,7 @@ def resume_after_stop(spark: SparkSession, landing: DataFrame, work_dir: str) ->
         except JobStopped:
             pass
         run_vault_load(spark, landing, wh.root, "batch-1")
-        for table, reader in readers.items():
-            got, want = reader(spark, wh), reader(spark, clean)
-            extra = got.exceptAll(want).limit(1).count()
-            missing = want.exceptAll(got).limit(1).count()
-            rows.append((f"{step}:{phase}", table, got.count(), want.count(), extra == 0 and missing == 0))
+        rows += _compare(spark, f"{step}:{phase}", wh, expected)
     return spark.createDataFrame(
         rows, "stop_point string, table_name string, resumed_rows bigint, expected_rows bigint, identical boolean"
     )
@@ -407,15 +426,8 @@ def resume_through_stops(spark: SparkSession, landing: DataFrame, work_dir: str)
         except JobStopped:
             pass
     run_vault_load(spark, landing, wh.root, "batch-1")
-    readers = {"hub_subscription": read_hub, "sat_subscription_status": read_sat,
-               "fct_subscription_events": read_fact, "mart_arr": read_mart}
-    path = " > ".join(f"{s}:{p}" for s, p in STOP_POINTS)
-    rows = []
-    for table, reader in readers.items():
-        got, want = reader(spark, wh), reader(spark, clean)
-        extra = got.exceptAll(want).limit(1).count()
-        missing = want.exceptAll(got).limit(1).count()
-        rows.append((path, table, got.count(), want.count(), extra == 0 and missing == 0))
+    expected = {table: _digest(reader(spark, clean)) for table, reader in READERS.items()}
+    rows = _compare(spark, " > ".join(f"{s}:{p}" for s, p in STOP_POINTS), wh, expected)
     return spark.createDataFrame(
         rows, "stop_point string, table_name string, resumed_rows bigint, expected_rows bigint, identical boolean"
     )

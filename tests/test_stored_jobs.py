@@ -206,6 +206,26 @@ def test_first_batches_are_found_with_one_shuffle_per_side(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_digests_tell_tables_apart(spark):
+    digest = lambda *rows: vs._digest(spark.createDataFrame(rows, "a string, b string, n int"))
+    rows = [("x", None, 1), (None, "x", 1), ("y", "", 2)]  # made-up rows
+    assert digest(*rows) == digest(*reversed(rows))
+    others = [[*rows, rows[0]], [rows[0], rows[0], rows[2]], rows[:2], [*rows[:2], ("y", None, 2)]]
+    assert all(digest(*rows) != digest(*other) for other in others)
+
+
+def test_a_resumed_load_keeps_its_fact_candidates(spark, scratch):
+    # made-up load records
+    t = dt.datetime(2024, 1, 10, 8)
+    landing = spark.createDataFrame([load_row("SUB-1", "active", 99.0, t, t)], LOADS_SCHEMA)
+    wh = vs.VaultWarehouse(f"{scratch}/wh")
+    with pytest.raises(vs.JobStopped):
+        vs.run_vault_load(spark, landing, wh.root, "b1", stop_at=("fact", "written"))
+    written = sorted(os.listdir(wh.scratch("b1", "fact_candidates")))
+    vs.run_vault_load(spark, landing, wh.root, "b1")
+    assert sorted(os.listdir(wh.scratch("b1", "fact_candidates"))) == written and vs.read_fact(spark, wh).count() == 1
+
+
 def test_columns_are_added_to_a_satellite_with_history(spark, scratch, odd_dir):
     landing = read_table(spark, odd_dir, "raw_subscription_loads")
     found = satellite_upgrade.upgrade_satellite(spark, landing, f"{scratch}/sat", "2024-03-01 00:00:00").collect()

@@ -41,6 +41,9 @@ from revmart.operators.joins import left_join_dimension
 
 DATE_COLUMNS = ["start_date", "cancelled_date", "trial_start_date", "trial_end_date"]
 
+#: Parts that the rows with a blank id are dealt into where a blank id counts as a value.
+BLANK_ID_PARTS = 256
+
 
 def loaded_at_literal(loaded_at: dt.datetime | str | None = None) -> Column:
     """One run-wide load time as timestamp_ntz (now, in UTC, when omitted)."""
@@ -160,6 +163,7 @@ def fct_subscription_events(
     dim_subs: DataFrame,
     dim_cust: DataFrame,
     dim_plan: DataFrame,
+    blank_ids: bool = False,
 ) -> DataFrame:
     """Start and cancellation events enriched with customer and plan attributes.
 
@@ -167,8 +171,17 @@ def fct_subscription_events(
     keys multiply rows; NULL keys never match).  The staged rows are scanned
     and joined once, and each joined row emits one or two events through a
     generator instead of a union of two join trees.
+
+    With blank_ids, rows may share the id ''.  Each of them matches all of them, so they are dealt into parts
+    that meet the same dimension rows, and many tasks make their events.
     """
-    rows = stg.join(_subscription_fanout(dim_subs), "subscription_id", "left").select(
+    fanout, keys, staged = _subscription_fanout(dim_subs), ["subscription_id"], stg
+    if blank_ids:
+        keys, blank = ["subscription_id", "part"], F.col("subscription_id") == F.lit("")
+        part = F.when(blank, F.pmod(F.xxhash64(*stg.columns), F.lit(BLANK_ID_PARTS)).cast("int")).otherwise(F.lit(0))
+        parts = F.when(blank, F.sequence(F.lit(0), F.lit(BLANK_ID_PARTS - 1))).otherwise(F.array(F.lit(0)))
+        staged, fanout = stg.withColumn("part", part), fanout.withColumn("part", F.explode(parts))
+    rows = staged.join(fanout, keys, "left").select(
         *stg.columns,
         F.col("dim_country"),
         F.coalesce(F.col("copies"), F.lit(1)).alias("copies"),
@@ -201,21 +214,16 @@ def fct_subscription_events(
         ),
     )
     events = F.filter(F.array(start, cancel), lambda e: e.isNotNull())
-    return (
-        rows.withColumn("mrr_amount", mrr_amount)
-        .select(
-            "*",
-            F.inline(F.flatten(F.array_repeat(events, F.col("copies").cast("int")))),
-        )
-        .select(
-            "event_id", "subscription_id", "customer_id", "plan_id", "event_date", "event_type",
-            "billing_cycle", "mrr_amount",
-            arr("billing_cycle", "annual_price_usd").alias("arr_amount"),
-            "mrr_delta",
-            F.coalesce(F.col("customer_country"), F.col("dim_country")).alias("country_code"),
-            "customer_segment", "plan_tier", "plan_category",
-        )
+    events = rows.withColumn("mrr_amount", mrr_amount).select("*", F.inline(events)).select(
+        "event_id", "subscription_id", "customer_id", "plan_id", "event_date", "event_type",
+        "billing_cycle", "mrr_amount",
+        arr("billing_cycle", "annual_price_usd").alias("arr_amount"),
+        "mrr_delta",
+        F.coalesce(F.col("customer_country"), F.col("dim_country")).alias("country_code"),
+        "customer_segment", "plan_tier", "plan_category", "copies",
     )
+    # Finished events are repeated last, by a list of numbers, so a very frequent id costs little work and memory per row.
+    return events.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies", "col")
 
 
 def _year_key(c: str = "event_date") -> Column:
@@ -315,7 +323,8 @@ class StarModel:
     @cached_property
     def fct_subscription_events(self) -> DataFrame:
         return fct_subscription_events(
-            self.stg_billing_subscriptions, self.dim_subscriptions, self.dim_customers, self.dim_plans
+            self.stg_billing_subscriptions, self.dim_subscriptions, self.dim_customers, self.dim_plans,
+            blank_ids=not self._blank_as_null,
         )
 
     @cached_property

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from revmart.jobs import star_clean
 from revmart.plans import star
@@ -76,3 +77,14 @@ def test_a_failed_assertion_keeps_the_version_before(spark, scratch, odd_dir, mo
     with pytest.raises(star_clean.AssertionsFailed, match="summary_grain_unique"):
         star_clean.publish_clean_star(spark, *raw, f"{scratch}/wh")
     assert star_clean.read_clean_star(spark, f"{scratch}/wh", "dim_plans").count() == before
+
+
+def test_copies_and_older_rows_of_an_id_are_set_aside(spark):
+    rows = [("a", "1", "x"), ("b", " 2", "x"), ("b", "2", "w"), ("b", "2", "w"), ("b", "1", "z"), ("c", "3", None), ("c", "3", None), ("", "9", "x"), ("", "9", "x")]
+    raw = spark.createDataFrame(rows, "id string, changed string, note string")
+    judged = star_clean.judged(raw, F.when(F.col("id") == "", "no id")).localCheckpoint()
+    kept = star_clean.newest_rows(judged, "id", "changed").localCheckpoint()
+    assert Counter(map(tuple, kept.collect())) == Counter([("a", "1", "x"), ("b", "2", "w"), ("c", "3", None)])
+    aside = {tuple(r) for r in star_clean.other_rows(judged, kept, "id").collect()}
+    newer = star_clean.REPLACED
+    assert aside == {("b", " 2", "x", 1, newer), ("b", "2", "w", 1, newer), ("b", "1", "z", 1, newer), ("c", "3", None, 1, newer), ("", "9", "x", 2, "no id")}

@@ -46,6 +46,9 @@ POPULAR_SETS = 16
 SIZE_CLASSES = 16
 #: Texts whose signatures are counted together before the shuffle.
 SIGNED_TEXTS = 2500
+#: Bytes of texts or shingles that a Python worker gets at a time, and rows of signatures that it returns at a time.
+BATCH_BYTES = 4 << 20
+RETURNED_ROWS = 1 << 16
 #: Bits of the filter that picks the texts of comparable sets (16 MB for every executor, whatever the corpus).
 FILTER_BITS = 1 << 27
 #: Where the filter takes its two places from in a key, which is a hash.
@@ -135,19 +138,21 @@ def _may_link(docs: DataFrame, text_col: str) -> DataFrame:
             if not parts:
                 continue
             signature, key, least = map(np.concatenate, zip(*parts, strict=True))
+            parts.clear()
             once = first_of_equal(signature + mixed(key.view(np.uint64)))
             signature, key, least = signature[once], key[once], least[once]
             alone, first = first_of_equal(signature, both=True), first_of_equal(signature)
             own, place, owner = np.unique(key, return_index=True, return_inverse=True)
             met = np.bincount(owner, ~alone).astype(np.int32)
             group = first & ~alone
-            yield _signed(signature[alone], key[alone], np.ones(alone.sum(), np.int32), None)
-            yield _signed(signature[group], np.zeros(group.sum(), np.int64), np.zeros(group.sum(), np.int32), None)
-            yield _signed(mixed(own.view(np.uint64)), own, -1 - met, np.minimum(least[place], 2**31 - 1))
+            yield from _signed(signature[alone], key[alone], np.ones(alone.sum(), np.int32), None)
+            yield from _signed(signature[group], np.zeros(group.sum(), np.int64), np.zeros(group.sum(), np.int32), None)
+            yield from _signed(mixed(own.view(np.uint64)), own, -1 - met, np.minimum(least[place], 2**31 - 1))
 
-    def _signed(signature, key, count, least) -> pa.RecordBatch:
+    def _signed(signature, key, count, least) -> Iterator[pa.RecordBatch]:
         least = np.zeros(len(key), np.int32) if least is None else least.astype(np.int32)
-        return pa.RecordBatch.from_arrays([*map(pa.array, (signature.view(np.int64), key, count, least))], ["signature", "key", "count", "least"])
+        rows = pa.RecordBatch.from_arrays([*map(pa.array, (signature.view(np.int64), key, count, least))], ["signature", "key", "count", "least"])
+        return (rows.slice(k, RETURNED_ROWS) for k in range(0, len(rows), RETURNED_ROWS))
 
     rows = docs.select(text_col).mapInArrow(signed, "signature long, key long, count int, least int")
     group = "over (partition by signature)"
@@ -186,7 +191,7 @@ def _comparable(docs: DataFrame, text_col: str) -> DataFrame:
     Shingles are made again where the texts are read and leave there for keys in the filter only, once
     for each batch; the join by key then drops the few that the filter let through.
     """
-    few = stored(_may_link(docs, text_col), "shared-signatures")
+    few = stored(_may_link(docs, text_col), "shared-signatures", batch_bytes=BATCH_BYTES)
     wanted = docs.sparkSession.sparkContext.broadcast(_key_filter(few))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +207,7 @@ def _comparable(docs: DataFrame, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[chosen]), lists], ["key", "shingles"])
 
     found = docs.select(text_col).mapInArrow(listed, "key long, shingles array<long>")
-    return stored(found.join(few, "key").dropDuplicates(["key"]).select("key", "n", "shingles"), "comparable-sets")
+    return stored(found.join(few, "key").dropDuplicates(["key"]).select("key", "n", "shingles"), "comparable-sets", batch_bytes=BATCH_BYTES)
 
 
 def _members(comparable: DataFrame) -> DataFrame:
@@ -298,9 +303,9 @@ def _pairs_apart(apart: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles and component_id, the smallest id that links reach."""
-    sets = stored(shingle_sets(docs, id_col, text_col), "shingle-sets")
+    sets = stored(shingle_sets(docs, id_col, text_col), "shingle-sets", batch_bytes=BATCH_BYTES)
     comparable = _comparable(docs, text_col)
-    members = stored(_telling(stored(_members(comparable), "signature-members")), "telling-members")
+    members = stored(_telling(stored(_members(comparable), "signature-members", batch_bytes=BATCH_BYTES)), "telling-members")
 
     links = stored(_linked(_hub_pairs(members), comparable), "links")
     grouped = connected_components(links)

@@ -7,8 +7,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from revmart.llm import exact_dedup, line_templates, ngram_join, sharding
+from revmart.llm import exact_dedup, line_templates, ngram_join, sharding, work
 from revmart.llm.components import connected_components
 from tests.llm.conftest import ODD_TEXTS
 
@@ -196,3 +198,16 @@ def test_shards_have_equal_rows_and_mixture(spark, odd_docs, no_docs):
         assert all(abs(mixture[source, k] - n / 24) < 3 + n / 100 for k in range(24))
     assert sharding.assign_shards(odd_docs, 3).count() == odd_docs.count()
     assert sharding.assign_shards(no_docs, 3).count() == 0
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes]), pa.array([len(batch)])], ["size", "rows"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+    before = spark.conf.get(work.BATCH_BYTES)
+    found = work.stored(texts.mapInArrow(sizes, "size long, rows long"), "batch-sizes", batch_bytes=1 << 20).collect()
+    assert sum(r.rows for r in found) == 3000
+    assert max(r["size"] for r in found) < 2 << 20
+    assert spark.conf.get(work.BATCH_BYTES) == before

@@ -34,6 +34,8 @@ FACT_COLUMNS = [
     "mrr_delta", "arr_amount", "is_churn", "is_new_business",
 ]
 FACT_KEYS = ["subscription_id", "event_date", "event_type"]
+#: What decides between candidates with the same key, most important first; the greatest wins.
+CANDIDATE_ORDER = ["load_dts", "mrr_amount", "annual_price_usd", "billing_cycle", "plan_code", "country_code", "status"]
 MART_COLUMNS = ["year_key", "plan_key", "country_code", "arr", "active_annual_subscriptions"]
 
 
@@ -111,8 +113,7 @@ def latest_candidate(candidates: DataFrame, keys: list[str]) -> DataFrame:
     NULL lowest (struct ordering puts NULL first).  The other fact columns follow
     from these, so they are worked out for the chosen rows only.
     """
-    order = ["load_dts", "mrr_amount", "annual_price_usd", "billing_cycle", "plan_code", "country_code", "status"]
-    best = candidates.groupBy(*keys).agg(F.max(F.struct(*order)).alias("best")).select(*keys, "best.*")
+    best = candidates.groupBy(*keys).agg(F.max(F.struct(*CANDIDATE_ORDER)).alias("best")).select(*keys, "best.*")
     measures = event_measures()
     return best.select(*keys, *[measures.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS if c not in keys])
 

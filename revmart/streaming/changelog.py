@@ -26,6 +26,8 @@ from revmart.sources import storage
 from revmart.sources.tables import LOADS_SCHEMA
 
 BATCH_ID = "batch_id"
+#: Column of logs whose rows don't replace each other by batch: of a key's rows, the one with the greatest version counts.
+VERSION = "version"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -163,8 +165,9 @@ def compact(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest logged version of every key (NULL key parts equal)."""
+    """Newest logged version of every key (NULL key parts equal): by the version column if there is one, else by batch."""
     values = [c for c in log.columns if c not in keys and c != BATCH_ID]
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v")).select(
+    newest = F.col(VERSION if VERSION in values else BATCH_ID)
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), newest).alias("v")).select(
         *keys, *[F.col(f"v.{c}").alias(c) for c in values]
     )

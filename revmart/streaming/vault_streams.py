@@ -113,7 +113,7 @@ def read_satellite(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Fact: newest load per (id, event date, event type).
 
-FACT_STATE_SCHEMA = T.StructType([
+FACT_SCHEMA = T.StructType([
     T.StructField("subscription_id", T.StringType()),
     T.StructField("event_date", T.DateType()),
     T.StructField("event_type", T.StringType()),
@@ -126,6 +126,22 @@ FACT_STATE_SCHEMA = T.StructType([
     T.StructField("is_new_business", T.BooleanType()),
     T.StructField("event_month", T.IntegerType()),
 ])
+#: Logged candidates; version holds what decides between them, in the order of vault.CANDIDATE_ORDER.
+FACT_STATE_SCHEMA = T.StructType([
+    T.StructField("subscription_id", T.StringType()),
+    T.StructField("event_date", T.DateType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField(changelog.VERSION, T.StructType([
+        T.StructField("load_dts", T.TimestampNTZType()),
+        T.StructField("mrr_amount", T.DecimalType(18, 2)),
+        T.StructField("annual_price_usd", T.DecimalType(18, 2)),
+        T.StructField("billing_cycle", T.StringType()),
+        T.StructField("plan_code", T.StringType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ])),
+    T.StructField("event_month", T.IntegerType()),
+])
 
 
 def run_fact_stream(
@@ -134,8 +150,9 @@ def run_fact_stream(
 ):
     """The fact, stored by event month; the newest load time wins whenever it arrives.
 
-    Each batch logs its changes and then rebuilds the months that they touch from the log.  So a batch that
-    is repeated after a failure, even in the middle of a write, leaves the same table.
+    Each batch logs its candidates and then rebuilds the months that they touch from the log.  So a batch that
+    is repeated after a failure, even in the middle of a write, leaves the same table.  The log holds what decides
+    between candidates, so the stream itself keeps no state.
     """
     log = changelog.log_writer(out_dir, ["event_month"])
 
@@ -143,14 +160,17 @@ def run_fact_stream(
         log(batch, batch_id)
         months = storage.stored_months(spark, changelog.batch_path(out_dir, batch_id), "event_month")
         if months:
-            changes = changelog.read_log(spark, out_dir, FACT_STATE_SCHEMA).where(F.col("event_month").isin(*months))
-            storage.replace_months(changelog.latest_per_key(changes, vault.FACT_KEYS), fact_path(out_dir), "event_month")
+            logged = changelog.read_log(spark, out_dir, FACT_STATE_SCHEMA).where(F.col("event_month").isin(*months))
+            keys = [*vault.FACT_KEYS, "event_month"]
+            fact = vault.latest_candidate(logged.select(*keys, f"{changelog.VERSION}.*"), keys)
+            storage.replace_months(fact, fact_path(out_dir), "event_month")
 
     stream = _staged(changelog.landing_stream(spark, landing_dir, max_files_per_trigger))
-    state = vault.latest_candidate(vault.fact_candidates(stream), vault.FACT_KEYS).withColumn(
-        "event_month", storage.month_of("event_date")
+    candidates = vault.fact_candidates(stream).select(
+        *vault.FACT_KEYS, F.struct(*vault.CANDIDATE_ORDER).alias(changelog.VERSION),
+        storage.month_of("event_date").alias("event_month"),
     )
-    changelog.run_until_caught_up(state, out_dir, merge, state_partitions=state_partitions)
+    changelog.run_until_caught_up(candidates, out_dir, merge, output_mode="append", state_partitions=state_partitions)
 
 
 def fact_path(out_dir: str) -> str:
@@ -161,8 +181,8 @@ def fact_path(out_dir: str) -> str:
 def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     """The event fact as the stream has built it so far."""
     if not storage.list_dirs(spark, fact_path(out_dir)):
-        return spark.createDataFrame([], FACT_STATE_SCHEMA).select(*vault.FACT_COLUMNS)
-    return spark.read.schema(FACT_STATE_SCHEMA).parquet(fact_path(out_dir)).select(*vault.FACT_COLUMNS)
+        return spark.createDataFrame([], FACT_SCHEMA).select(*vault.FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(fact_path(out_dir)).select(*vault.FACT_COLUMNS)
 
 
 # De-duplicated landing records: first arrival of each distinct record.

@@ -120,3 +120,18 @@ def test_a_damaged_month_is_rebuilt_when_its_batch_runs_again(spark, scratch, la
         os.remove(f"{out}/_checkpoint/commits/{name}")
     vs.run_fact_stream(spark, path, out, 4)
     assert same(vs.read_fact(spark, out), vault.vault_fact(vault.vault_staging(df)))
+
+
+def test_fact_stream_keeps_no_state_and_late_older_loads_lose(spark, scratch):
+    from revmart.streaming import changelog
+    newer, older = (list(made_up_loads()[0]) for _ in range(2))
+    newer[11], newer[6], older[6] = T0 + dt.timedelta(days=9), 50.0, 70.0
+    path, out = f"{scratch}/landing", f"{scratch}/out"
+    for row in (newer, older):
+        write_files(spark, path, [[tuple(row)]])
+        vs.run_fact_stream(spark, path, out, 1)
+        assert [float(r.mrr_amount) for r in vs.read_fact(spark, out).collect()] == [50.0]
+    assert not os.path.exists(f"{out}/_checkpoint/state")
+    changelog.compact(spark, out, vs.FACT_STATE_SCHEMA, vault.FACT_KEYS)
+    log = changelog.read_log(spark, out, vs.FACT_STATE_SCHEMA).collect()
+    assert [float(r.version.mrr_amount) for r in log] == [50.0]

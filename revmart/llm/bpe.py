@@ -62,8 +62,10 @@ class Merges:
     def apply(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts behind one another, and how many each part has."""
         encoded = [p.encode() for p in parts]
-        size = np.array([len(e) for e in encoded], np.int64)
-        data = np.frombuffer(b"".join(encoded), np.uint8)
+        return self.apply_bytes(np.frombuffer(b"".join(encoded), np.uint8), np.array([len(e) for e in encoded], np.int64))
+
+    def apply_bytes(self, data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts that lie behind one another in UTF-8 (size of each, at least 1)."""
         symbol, end = self.symbol_of[data], np.cumsum(size) - 1
         symbol[end] = self.last_symbol_of[data[end]]
         return merge(symbol, size, self)

@@ -14,8 +14,11 @@ are read.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +32,62 @@ from revmart.llm.work import stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8192
-#: Bytes of text chunks and their ids that a Python worker remembers (about ten times that in memory);
-#: the memory is emptied when full.
+#: Bytes of text chunks and their ids that a Python worker remembers; the memory is emptied when full.
 REMEMBERED_BYTES = 8 << 20
-#: The split pattern of this family of vocabularies.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Kinds of characters; a word holds characters of one kind, and a number is a word of its own.
+SPACE, LETTER, NUMBER, OTHER = range(4)
+#: Endings that are words of their own with the apostrophe before them, as in "it's" and "we'll".
+ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    every, kinds = "".join(map(chr, range(sys.maxunicode + 1))), np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for found in regex.finditer(pattern, every):
+            kinds[found.start() : found.end()] = kind
+    return kinds
+
+
+def split_words(data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of text chunks that lie behind one another in UTF-8 (size of each, at least 1), without
+    white space: their bytes, the size of each word, and the number of words in each chunk."""
+    letter = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    kind = character_kinds()[letter]
+    chunk = np.searchsorted(at, np.cumsum(size) - size)
+    # Three more places, so that endings can be looked for behind every apostrophe.
+    opens, letter = np.zeros(len(at) + 3, bool), np.append(letter, np.zeros(3, np.uint32))
+    opens[chunk] = opens[len(at) :] = True
+    new = opens.copy()
+    new[1 : len(at)] |= (kind[1:] != kind[:-1]) | (kind[1:] == NUMBER)
+    quote = np.flatnonzero((letter == ord("'")) & new)
+    for ending in ENDINGS:
+        places = [quote + k for k in range(1, len(ending) + 1)]
+        hit = np.logical_and.reduce([(letter[p] == ord(c)) & ~opens[p] for p, c in zip(places, ending, strict=True)])
+        for place in places:
+            new[place[hit]] = False
+        new[places[-1][hit] + 1] = True
+    start = np.flatnonzero(new[: len(at)])
+    length = np.diff(at[start], append=len(data))
+    words = kind[start] != SPACE
+    owner = np.searchsorted(chunk, start[words], "right") - 1
+    return data[np.repeat(words, length)], length[words], np.bincount(owner, minlength=len(size))
+
+
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a large string or binary array behind one another, and the size of each."""
+    ends = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)
+    return data[ends[0] : ends[-1]], np.diff(ends)
 
 
 class ChunkIds:
     """Ids of a lower-casing tokenizer that drops white space, as little-endian 32-bit bytes.
 
     Such a tokenizer never joins what white space separates, so a text's ids are those of its chunks.
-    Each distinct chunk is cut into words once, and the new words of a batch are merged together.
+    The distinct chunks of a batch that aren't remembered are cut into words and merged together.
     """
 
     _open: dict[str, ChunkIds] = {}
@@ -50,9 +97,14 @@ class ChunkIds:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, bytes] = {"": b""}
+        self.chunks, self.chunk_ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
         self.known_bytes = 0
 
+    @property
+    def known(self) -> dict[str, bytes]:
+        """The remembered chunks and their ids."""
+        return dict(zip(self.chunks.to_pylist(), self.chunk_ids.to_pylist(), strict=True))
+
     @classmethod
     def of(cls, path: str) -> ChunkIds:
         """One per worker process and file, so that later tasks find the chunks of earlier ones."""
@@ -67,29 +119,39 @@ class ChunkIds:
         tokenizer = Tokenizer.from_file(self.path)
         return [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of single words."""
-        if not words:
-            return []
-        ids, size = self.merges.apply(words)
-        joined, end = ids.astype("<u4").tobytes(), 4 * np.cumsum(size)
-        return [joined[a:b] for a, b in zip((end - 4 * size).tolist(), end.tolist(), strict=True)]
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Ids of chunks, none of them empty."""
+        data, size, words = split_words(*_bytes_of(chunks))
+        ids, size = self.merges.apply_bytes(data, size) if len(size) else (size, size)
+        ends = 4 * np.append(0, np.cumsum(size))[np.append(0, np.cumsum(words))]
+        return pa.Array.from_buffers(pa.large_binary(), len(chunks), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
+
+    def remember(self, chunks: pa.Array) -> None:
+        """Adds chunks that aren't known yet."""
+        ids = self.encode_chunks(chunks)
+        self.chunks, self.chunk_ids = pa.concat_arrays([self.chunks, chunks]), pa.concat_arrays([self.chunk_ids, ids])
+        self.known_bytes += sum(int(_bytes_of(x)[1].sum()) for x in (chunks, ids))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts."""
         whole = {k: t for k, t in enumerate(texts) if "<|" in t}  # may hold a special string
-        plain = ("" if k in whole else unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for k, t in enumerate(texts))
-        chunks = [t.replace("\n", " ").split(" ") for t in plain]
+        plain = ("" if k in whole else t if t.isascii() else unicodedata.normalize("NFC", t).replace("Σ", "σ") for k, t in enumerate(texts))
+        chunks = pc.split_pattern(pa.array([t.lower().replace("\n", " ") for t in plain], pa.large_string()), " ")
+        held = chunks.flatten().dictionary_encode()
         if self.known_bytes > REMEMBERED_BYTES:
             self.forget()
-        new = list(set().union(*chunks).difference(self.known))
-        words = [(c,) if c.isalpha() else WORD.findall(c) for c in new]
-        distinct = list(set().union(*words))
-        found = dict(zip(distinct, self.encode_words(distinct), strict=True))
-        ids = [found[w[0]] if len(w) == 1 else b"".join(map(found.__getitem__, w)) for w in words]
-        self.known.update(zip(new, ids, strict=True))
-        self.known_bytes += sum(map(len, new)) + sum(map(len, ids))
-        out = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+        place = pc.index_in(held.dictionary, self.chunks)
+        new = held.dictionary.filter(place.is_null())
+        if len(new):
+            place = place.to_numpy(zero_copy_only=False)
+            place[np.isnan(place)] = np.arange(len(self.chunks), len(self.chunks) + len(new))
+            place = pa.array(place.astype(np.int64))
+            self.remember(new)
+        found = self.chunk_ids.take(place.take(held.indices))
+        data, size = _bytes_of(found)
+        ends = np.append(0, np.cumsum(size))[chunks.offsets.to_numpy()].tolist()
+        data = data.tobytes()
+        out = [data[a:b] for a, b in pairwise(ends)]
         if whole:
             for k, ids in zip(whole, self.by_library(list(whole.values())), strict=True):
                 out[k] = ids

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
+import sys
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -76,3 +80,34 @@ def test_remembered_chunks_stay_under_their_limit(monkeypatch):
         text = " ".join(f"w{j}x" for j in range(40 * k, 40 * k + 40))
         assert chunks.ids([text]) == chunks.by_library([text])
         assert sum(len(c) + len(ids) for c, ids in chunks.known.items()) == chunks.known_bytes < 6000
+
+
+def test_chunks_are_split_into_words_like_the_library():
+    # Made up: apostrophes, endings, numbers and white space of several scripts in any order.
+    signs = ["'", "s", "t", "re", "ve", "ll", "m", "d", "r", "l", " ", "\n", "\t", "1", "½", "!", ".", "é", "日", "🙂", "\u3000", "\x1c", "\x85", "İ", "Σ", "e\u0301", "٣", "’", "\u200b"]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 25))) for _ in range(5000)]
+    chunks = packing.ChunkIds(vocabulary("word_bpe_49k.json"))
+    assert chunks.ids(texts) == chunks.by_library(texts)
+
+
+def test_new_chunks_are_encoded_together_and_remembered_compactly():
+    chunks = packing.ChunkIds(vocabulary("word_bpe_49k.json"))
+    chunks.ids(["warm up"])
+    text, calls = " ".join(f"chunk{k}." for k in range(50_000)), []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        chunks.ids([text])
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 10_000  # no call for each chunk
+
+    chunks.forget()
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        chunks.ids([text])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert chunks.known_bytes < held < 3 * chunks.known_bytes

@@ -1,6 +1,6 @@
 """Flat numpy views of text batches: words, lines, character classes and hashes.
 
-A batch of texts is cut into blocks of a few megabytes, so memory follows the block (or the longest
+A batch of texts is cut into blocks of half a megabyte, so memory follows the block (or the longest
 single text) and not the batch.  Words are runs of characters other than space, tab and the line and
 page breaks \\x0A-\\x0D; lines are what ``\\n`` separates.  A null text counts as empty.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 BLOCK_TEXTS = 1024
 NEWLINE = 10
 SHINGLE = 5

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from revmart.llm import exact_dedup, line_templates, ngram_join, sharding, work
+from revmart.llm import blocks, exact_dedup, line_templates, ngram_join, sharding, work
 from revmart.llm.components import connected_components
 from tests.llm.conftest import ODD_TEXTS
 
@@ -211,3 +212,16 @@ def test_workers_get_long_texts_in_small_batches(spark):
     assert sum(r.rows for r in found) == 3000
     assert max(r["size"] for r in found) < 2 << 20
     assert spark.conf.get(work.BATCH_BYTES) == before
+
+
+def test_shingles_of_many_texts_take_little_memory(monkeypatch):
+    monkeypatch.setattr(blocks, "_powers", {})
+    texts = pa.array([" ".join(f"w{j * k % 997}" for j in range(800)) for k in range(1000)])
+    assert texts.nbytes > 3 << 20
+    tracemalloc.start()
+    try:
+        for _, block in blocks.text_blocks(texts, lower=True):
+            block.shingle_sets()
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
